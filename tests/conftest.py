@@ -107,3 +107,28 @@ def assert_frames_match(actual: pd.DataFrame, expected: pd.DataFrame, ordered: b
 
 def assert_matches_sql(df, sql: str, data_dir: str, ordered: bool = False, rel: float = 1e-9) -> None:
     assert_frames_match(df.toPandas(), duck(sql, data_dir), ordered=ordered, rel=rel)
+
+
+def assert_same_bag(df, sql: str, data_dir: str, round_cols: tuple[str, ...] = (),
+                    digits: int = 9) -> None:
+    """Compare a large result with SQL as bags, inside DuckDB.
+
+    The Spark result is written to Parquet and both sides are compared with
+    EXCEPT ALL in each direction; float columns in ``round_cols`` are rounded.
+    """
+    out = tempfile.mkdtemp(prefix="quarry-bag-")
+    df.write.mode("overwrite").parquet(out + "/r")
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for name in os.listdir(data_dir):
+        if name.endswith(".parquet"):
+            con.execute(f"CREATE VIEW {name[:-8]} AS SELECT * FROM read_parquet('{data_dir}/{name}')")
+    cols = df.columns
+    sel = ", ".join(f"round({c}, {digits}) AS {c}" if c in round_cols else c for c in cols)
+    con.execute(f"CREATE TEMP TABLE a AS SELECT {sel} FROM read_parquet('{out}/r/*.parquet')")
+    con.execute(f"CREATE TEMP TABLE e AS SELECT {sel} FROM ({sql})")
+    n_a = con.execute("SELECT count(*) FROM a").fetchone()[0]
+    n_e = con.execute("SELECT count(*) FROM e").fetchone()[0]
+    extra = con.execute("SELECT * FROM (SELECT * FROM a EXCEPT ALL SELECT * FROM e) LIMIT 5").fetchall()
+    missing = con.execute("SELECT * FROM (SELECT * FROM e EXCEPT ALL SELECT * FROM a) LIMIT 5").fetchall()
+    assert n_a == n_e and not extra and not missing, (n_a, n_e, extra, missing)
