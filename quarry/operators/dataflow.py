@@ -9,7 +9,6 @@ as at most one partial value per partition.
 
 from __future__ import annotations
 
-import functools
 from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
@@ -47,7 +46,8 @@ def reduce_by_key(df: DataFrame, keys: Sequence[str], values: Sequence[str],
     ``combine`` takes two tuples of values and returns one.  Each partition
     first folds its own rows per key; the partial results are then shuffled
     by key and folded again, so no task ever holds more than one partial
-    value per partition for a key.
+    value per partition for a key.  Both steps fold whole partitions, so
+    there is no per-group Python overhead however many keys there are.
     """
     keys, values = list(keys), list(values)
     schema = df.select(*keys, *values).schema
@@ -67,13 +67,10 @@ def reduce_by_key(df: DataFrame, keys: Sequence[str], values: Sequence[str],
                 acc[k] = combine(acc[k], v) if k in acc else v
         yield pd.DataFrame([k + v for k, v in acc.items()], columns=keys + values)
 
-    def final(pdf: pd.DataFrame) -> pd.DataFrame:
-        rows = list(pdf[values].itertuples(index=False, name=None))
-        total = functools.reduce(combine, rows)
-        return pd.DataFrame([tuple(pdf[keys].iloc[0]) + tuple(total)], columns=keys + values)
-
     partials = df.select(*keys, *values).mapInPandas(partial, schema)
-    return partials.groupBy(*keys).applyInPandas(final, schema)
+    # After the shuffle a partition holds at most one partial per upstream
+    # partition for each of its keys; folding it again finishes every key.
+    return partials.repartition(*keys).mapInPandas(partial, schema)
 
 
 def _names(schema: StructType | str, df: DataFrame) -> list[str]:

@@ -77,3 +77,16 @@ def union_all(a: DataFrame, b: DataFrame) -> DataFrame:
 def intersect_distinct(a: DataFrame, b: DataFrame) -> DataFrame:
     """Set intersection; each common row appears once."""
     return a.intersect(b)
+
+
+def keep_valid(df: DataFrame, ok: Column, record: Sequence[Column], keep: Sequence[str] = ()
+               ) -> DataFrame:
+    """Rows whose parse succeeded, with the parsed ``record`` columns.
+
+    The record is generated only where ``ok`` holds.  A plain filter on a
+    computed flag would be pushed below the projection by the optimizer and
+    repeat the whole parse inside the predicate; generating an optional
+    record evaluates each row's parse once.
+    """
+    parsed = F.when(F.coalesce(ok, F.lit(False)), F.array(F.struct(*record))).otherwise(F.array())
+    return df.select(*keep, F.inline(parsed))

@@ -11,6 +11,7 @@ from quarry.functions.recode import indicator
 from quarry.operators import stats
 from quarry.operators.features import assemble, keyed_split
 from quarry.operators.metrics import confusion_matrix
+from quarry.operators.relational import keep_valid
 from quarry.session import fresh_dir
 from quarry.sources.files import write_with_quarantine
 from quarry.sources.tables import read_table
@@ -45,7 +46,7 @@ def parse_campaign(raw: DataFrame) -> DataFrame:
 
 
 def campaign_features(raw: DataFrame) -> DataFrame:
-    return parse_campaign(raw).where("ok").select(*COLUMNS)
+    return keep_valid(parse_campaign(raw), F.col("ok"), [F.col(c) for c in COLUMNS])
 
 
 def load_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,8 @@ from quarry.functions.numeric import INTEGER_PATTERN, is_numeric, numeric_or_zer
 from quarry.functions.text import split_keep_inner
 from quarry.operators import stats
 from quarry.operators.models import kmeans_segments
-from quarry.operators.relational import count_contains, filter_contains, shortest_value
+from quarry.operators.relational import (count_contains, filter_contains, keep_valid,
+                                         shortest_value)
 from quarry.session import fresh_dir
 from quarry.sources.files import write_text, write_with_quarantine
 from quarry.sources.tables import read_table
@@ -42,33 +43,36 @@ def field(c: str, i: int):
     return F.get(F.split(F.col(c), ","), i)
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Parse non-empty data lines; ``ok`` marks the well-formed ones.
+def _parse(lines: DataFrame):
+    """Split non-empty data lines once; return (rows, ok, typed fields).
 
     A well-formed line splits, after trailing commas are removed, into exactly
     twelve fields whose last five are integers, except that HP may be ``?``
     (read as null).
     """
-    parts = split_keep_inner("value", ",")
-    rows = data_lines(lines).where(F.col("value") != "").withColumn("_f", parts)
-    ints = {}
-    for i, name in enumerate(INT_FIELDS, start=7):
-        raw = F.get(F.col("_f"), i)
-        ints[name] = F.when(raw.rlike(INTEGER_PATTERN), raw.try_cast("int"))
-    hp_raw = F.get(F.col("_f"), 7)
-    ok = (F.size("_f") == 12) & (ints["hp"].isNotNull() | (hp_raw == "?"))
+    rows = data_lines(lines).where(F.col("value") != "").select(
+        "line_no", "value", F.split(F.regexp_replace("value", ",+$", ""), ",").alias("_f"))
+    f = F.col("_f")
+    ints = {n: F.when(F.get(f, i).rlike(INTEGER_PATTERN), F.get(f, i).try_cast("int"))
+            for i, n in enumerate(INT_FIELDS, start=7)}
+    ok = (F.size(f) == 12) & (ints["hp"].isNotNull() | (F.get(f, 7) == "?"))
     for name in INT_FIELDS[1:]:
         ok = ok & ints[name].isNotNull()
-    ok = F.coalesce(ok, F.lit(False))
-    return rows.select(
-        "line_no", "value", ok.alias("ok"),
-        *[F.when(ok, F.get(F.col("_f"), i)).alias(n) for i, n in enumerate(TEXT_FIELDS)],
-        *[F.when(ok, ints[n]).alias(n) for n in INT_FIELDS])
+    fields = ([F.get(f, i).alias(n) for i, n in enumerate(TEXT_FIELDS)] +
+              [ints[n].alias(n) for n in INT_FIELDS])
+    return rows, F.coalesce(ok, F.lit(False)), fields
+
+
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """Every non-empty data line with its typed fields and an ``ok`` flag."""
+    rows, ok, fields = _parse(lines)
+    return rows.select("line_no", "value", ok.alias("ok"), *fields)
 
 
 def typed_cars(lines: DataFrame) -> DataFrame:
     """The typed car table: well-formed data lines only, repeats included."""
-    return parse_lines(lines).where("ok").select("line_no", *TEXT_FIELDS, *INT_FIELDS)
+    rows, ok, fields = _parse(lines)
+    return keep_valid(rows, ok, fields, keep=["line_no"])
 
 
 def car_features(typed: DataFrame) -> DataFrame:
@@ -127,12 +131,12 @@ def car_line_tokens(spark: SparkSession, data_dir: str, needle: str = "sedan") -
 
 def car_line_cleanse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Doors as a digit and drive upper-cased, printed as ``[a, b, ...]``."""
-    fields = split_keep_inner("value", ",")
-    rows = data_lines(load_lines(spark, data_dir)).withColumn("_f", fields)
+    rows = data_lines(load_lines(spark, data_dir)).select(
+        "line_no", F.split(F.regexp_replace("value", ",+$", ""), ",").alias("_f"))
     fixed = F.transform("_f", lambda x, i: F.when(i == 3, F.when(x == "two", "2").otherwise("4"))
                         .when(i == 5, F.upper(x)).otherwise(x))
-    return rows.where(F.size("_f") >= 6).select(
-        "line_no", F.concat(F.lit("["), F.array_join(fixed, ", "), F.lit("]")).alias("cleansed"))
+    cleansed = F.concat(F.lit("["), F.array_join(fixed, ", "), F.lit("]")).alias("cleansed")
+    return keep_valid(rows, F.size("_f") >= 6, [cleansed], keep=["line_no"])
 
 
 def car_shortest_line(spark: SparkSession, data_dir: str) -> DataFrame:

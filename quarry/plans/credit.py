@@ -18,7 +18,7 @@ from quarry.functions.numeric import bucket_nearest, parse_number, round_half_up
 from quarry.operators import stats
 from quarry.operators.features import assemble, keyed_split
 from quarry.operators.models import kmeans_segments
-from quarry.operators.relational import rate_by_group
+from quarry.operators.relational import keep_valid, rate_by_group
 from quarry.session import fresh_dir
 from quarry.sources.files import write_with_quarantine
 from quarry.sources.tables import read_table
@@ -108,8 +108,10 @@ def _finish(decoded: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
 
 def credit_profile(raw: DataFrame) -> DataFrame:
     """Numeric profile rows of well-formed accounts with listed codes."""
-    parsed = parse_accounts(raw).where("ok").drop("ok", "raw_record")
-    return _finish(decode_lookups(parsed, lookup_tables(raw.sparkSession)))
+    parsed = parse_accounts(raw)
+    numeric = [c for c in parsed.columns if c not in ("ok", "raw_record")]
+    valid = keep_valid(parsed, F.col("ok"), [F.col(c) for c in numeric])
+    return _finish(decode_lookups(valid, lookup_tables(raw.sparkSession)))
 
 
 def load_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from quarry.operators import stats
 from quarry.operators.features import assemble, keyed_split
 from quarry.operators.metrics import r_squared
 from quarry.operators.models import least_squares
+from quarry.operators.relational import keep_valid
 from quarry.session import fresh_dir
 from quarry.sources.files import write_with_quarantine
 from quarry.sources.tables import read_table
@@ -35,7 +36,7 @@ def parse_records(raw: DataFrame) -> DataFrame:
 
 
 def clean_records(raw: DataFrame) -> DataFrame:
-    return parse_records(raw).where("ok").select(*COLUMNS)
+    return keep_valid(parse_records(raw), F.col("ok"), [F.col(c) for c in COLUMNS])
 
 
 def load_clean(spark: SparkSession, data_dir: str) -> DataFrame:

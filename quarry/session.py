@@ -15,12 +15,17 @@ def build_session(app_name: str = "quarry", master: str | None = None,
 
     On a cluster, leave ``master`` unset and size shuffle partitions with the
     data; adaptive execution coalesces small partitions and splits skewed ones.
+    Streaming state lives in RocksDB, on local disk with changelog
+    checkpoints, so large window state does not have to fit in memory.
     """
     builder = (SparkSession.builder.appName(app_name)
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.sql.session.timeZone", "UTC")
+               .config("spark.sql.streaming.stateStore.providerClass",
+                       "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+               .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
                .config("spark.ui.enabled", "false"))
     if master:
         builder = builder.master(master)

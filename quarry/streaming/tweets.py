@@ -94,11 +94,38 @@ def tweet_batch_word_counts(spark: SparkSession, data_dir: str | None, **run) ->
     return job.aggregate(counts, ["window_start", "window_end", "word"])
 
 
+def sliding_from_panes(panes: DataFrame, pane_seconds: int, panes_per_window: int,
+                       by: Sequence[str] = ("word",)) -> DataFrame:
+    """Sliding-window counts as sums of aligned tumbling panes.
+
+    A window of ``panes_per_window * pane_seconds`` starting every
+    ``pane_seconds`` is the union of that many consecutive panes, so each
+    pane count is added to the windows that start at it and at the panes
+    before it.  The stream then keeps one count per pane instead of one per
+    window, and each word occurrence is counted once rather than once per
+    overlapping window.
+    """
+    step = F.explode(F.sequence(F.lit(0), F.lit(panes_per_window - 1))).alias("_k")
+    shifted = panes.select(*by, "n", "window_start", step).select(
+        *by, "n", F.timestamp_micros(F.unix_micros("window_start")
+                                     - F.col("_k") * F.lit(pane_seconds * 1_000_000)).alias("window_start"))
+    length = pane_seconds * panes_per_window * 1_000_000
+    summed = shifted.groupBy("window_start", *by).agg(F.sum("n").alias("n"))
+    return summed.select("window_start",
+                         F.timestamp_micros(F.unix_micros("window_start") + F.lit(length)).alias("window_end"),
+                         *by, "n")
+
+
 def tweet_sliding_word_counts(spark: SparkSession, data_dir: str | None, **run) -> DataFrame:
-    """Word counts over fifteen-second windows starting every three seconds."""
+    """Word counts over fifteen-second windows starting every three seconds.
+
+    The stream keeps three-second pane counts in its checkpointed state; the
+    fifteen-second windows are summed from five panes when the result is read.
+    """
     job = StreamRun(spark, data_dir, "tweet_sliding_counts", **run)
-    counts = windowed_counts(post_words(job.posts()), "15 seconds", "3 seconds")
-    return job.aggregate(counts, ["window_start", "window_end", "word"])
+    panes = job.aggregate(windowed_counts(post_words(job.posts()), "3 seconds"),
+                          ["window_start", "window_end", "word"])
+    return sliding_from_panes(panes, pane_seconds=3, panes_per_window=5)
 
 
 def tweet_top_words_per_hour(spark: SparkSession, data_dir: str | None, k: int = 10, **run
