@@ -90,3 +90,29 @@ def keep_valid(df: DataFrame, ok: Column, record: Sequence[Column], keep: Sequen
     """
     parsed = F.when(F.coalesce(ok, F.lit(False)), F.array(F.struct(*record))).otherwise(F.array())
     return df.select(*keep, F.inline(parsed))
+
+
+def drop_and_rename(df: DataFrame, drop: Sequence[str] = (), names: Sequence[str] | None = None
+                    ) -> DataFrame:
+    """Remove columns, then optionally rename the remaining ones by position."""
+    out = df.drop(*drop)
+    return out.toDF(*names) if names is not None else out
+
+
+def preview(df: DataFrame, n: int, order: Sequence[Column] | None = None) -> DataFrame:
+    """The first ``n`` rows; ordered when a stable result is needed."""
+    return df.orderBy(*order).limit(n) if order else df.limit(n)
+
+
+def attach_labels(features: DataFrame, source: DataFrame, key: str, label: str) -> DataFrame:
+    """Join a label column back onto feature rows by key.
+
+    An inner equi-join with no strategy hint: repeated keys on either side
+    multiply rows, as the data says they should.
+    """
+    return features.join(source.select(key, label), on=key, how="inner")
+
+
+def mean_excluding_header(df: DataFrame, value: Column, header: Column) -> DataFrame:
+    """Mean of ``value`` over the rows where ``header`` is false, with typed sums."""
+    return df.where(~header).agg(F.avg(value).alias("mean"))

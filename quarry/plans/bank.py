@@ -26,10 +26,11 @@ RAW = ["record_id", "age", "marital", "education", "credit_default", "balance",
 def parse_campaign(raw: DataFrame) -> DataFrame:
     """One parsed row per record id; ``ok`` is false when age or balance is unparseable.
 
-    Copies of a record are identical, so only the columns in use are kept
-    before de-duplication, which keeps the shuffle narrow.
+    Copies of a record are identical, so only the columns in use are kept and
+    whole rows are de-duplicated: a hash aggregate that drops copies map-side
+    before the shuffle, however many copies one record has.
     """
-    rows = raw.select(*RAW).dropDuplicates(["record_id"])
+    rows = raw.select(*RAW).distinct()
     age, balance = parse_number("age"), parse_number("balance")
     return rows.select(
         (age.isNotNull() & balance.isNotNull()).alias("ok"),

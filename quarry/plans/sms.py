@@ -31,8 +31,9 @@ def labeled_messages(raw: DataFrame) -> DataFrame:
 
 
 def documents(raw: DataFrame) -> DataFrame:
-    """One row per distinct message id with a message; copies are identical."""
-    return raw.where(F.col("message").isNotNull()).select("msg_id", "message").dropDuplicates(["msg_id"])
+    """One row per distinct message id with a message; copies are identical,
+    so whole rows are de-duplicated with a map-side hash aggregate."""
+    return raw.where(F.col("message").isNotNull()).select("msg_id", "message").distinct()
 
 
 def term_counts(docs: DataFrame) -> DataFrame:
@@ -103,7 +104,7 @@ def sms_train_test_split(spark: SparkSession, data_dir: str, seed: int = 42,
 def sms_spam_classifier(spark: SparkSession, data_dir: str, seed: int = 42,
                         train_fraction: float = 0.7) -> DataFrame:
     """Fit the spam pipeline on training messages; held-out confusion matrix."""
-    labeled = labeled_messages(load_messages(spark, data_dir)).dropDuplicates(["msg_id"])
+    labeled = labeled_messages(load_messages(spark, data_dir)).distinct()
     train, test = keyed_split(labeled, ["msg_id"], seed, train_fraction)
     model = spam_pipeline().fit(train)
     return confusion_matrix(model.transform(test), "label", "prediction")

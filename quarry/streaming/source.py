@@ -24,3 +24,14 @@ def stream_table(spark: SparkSession, path: str, max_files_per_trigger: int | No
     if os.path.isfile(path):
         return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
     return reader.parquet(path)
+
+
+def stream_socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
+    """Lines from a text socket with their arrival time as ``ts``.
+
+    Spark's socket source keeps no replayable offsets, so it suits
+    demonstrations only; production streams read files or a message bus.
+    """
+    lines = (spark.readStream.format("socket").option("host", host).option("port", port)
+             .option("includeTimestamp", True).load())
+    return lines.withColumnRenamed("timestamp", "ts")
