@@ -67,9 +67,13 @@ def write_with_quarantine(parsed: DataFrame, ok: str, good_columns: list[str],
     ``parsed`` must hold the boolean column ``ok``, the typed ``good_columns``
     and whatever raw columns explain a rejected row.  The good side is stored
     under ``<path>/quarantined=false`` and the rejected side under
-    ``<path>/quarantined=true``.
+    ``<path>/quarantined=true``.  Raw columns are kept on rejected rows only,
+    so the good table is not stored twice.
     """
-    flagged = parsed.withColumn(QUARANTINE_FLAG, ~F.coalesce(F.col(ok), F.lit(False))).drop(ok)
+    bad = ~F.coalesce(F.col(ok), F.lit(False))
+    evidence = [c for c in parsed.columns if c not in good_columns and c != ok]
+    flagged = parsed.select(*good_columns, *[F.when(bad, F.col(c)).alias(c) for c in evidence],
+                            bad.alias(QUARANTINE_FLAG))
     flagged.write.mode("errorifexists").partitionBy(QUARANTINE_FLAG).parquet(path)
     spark = parsed.sparkSession
     stored = spark.read.parquet(path)

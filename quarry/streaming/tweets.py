@@ -3,7 +3,9 @@
 Every job reads the post table as a stream, runs until the data available
 now is processed, and returns the stored result.  Passing the same
 ``target`` and ``checkpoint`` again resumes where the previous run stopped,
-so stops and restarts neither lose nor duplicate rows.  Aggregates keep no
+so stops and restarts neither lose nor duplicate rows.  A micro-batch takes
+at most ``max_files_per_trigger`` new files, so a large backlog is worked off
+in bounded batches.  Aggregates keep no
 watermark by default: every row counts however late it arrives, and the
 window state lives in the checkpoint.  ``allowed_lateness`` (for example
 ``"10 minutes"``) bounds that state on endless streams, at the price of
@@ -32,7 +34,7 @@ class StreamRun:
 
     def __init__(self, spark: SparkSession, data_dir: str | None, name: str,
                  source: str | None = None, target: str | None = None,
-                 checkpoint: str | None = None, max_files_per_trigger: int | None = None,
+                 checkpoint: str | None = None, max_files_per_trigger: int | None = 1000,
                  allowed_lateness: str | None = None):
         base = None if target and checkpoint else fresh_dir(spark, name)
         self.spark = spark
