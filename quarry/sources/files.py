@@ -1,8 +1,8 @@
 """Text, CSV and JSON-lines sources, and sinks that store results as tables.
 
 Writers that separate good rows from quarantined ones make one pass over the
-input: every parsed row is written once, partitioned by a ``quarantined`` flag,
-and each side is read back with partition pruning.
+input: every parsed row is written once, partitioned by ``row_status`` (``good``
+or ``quarantined``), and each side is read back with partition pruning.
 """
 
 from __future__ import annotations
@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-QUARANTINE_FLAG = "quarantined"
+STATUS = "row_status"
+GOOD, QUARANTINED = "good", "quarantined"
 
 
 def scan_text(spark: SparkSession, path: str) -> DataFrame:
@@ -66,23 +67,21 @@ def write_with_quarantine(parsed: DataFrame, ok: str, good_columns: list[str],
 
     ``parsed`` must hold the boolean column ``ok``, the typed ``good_columns``
     and whatever raw columns explain a rejected row.  The good side is stored
-    under ``<path>/quarantined=false`` and the rejected side under
-    ``<path>/quarantined=true``.  Raw columns are kept on rejected rows only,
+    under ``<path>/row_status=good`` and the rejected side under
+    ``<path>/row_status=quarantined``.  Raw columns are kept on rejected rows only,
     so the good table is not stored twice.
     """
     bad = ~F.coalesce(F.col(ok), F.lit(False))
     evidence = [c for c in parsed.columns if c not in good_columns and c != ok]
     flagged = parsed.select(*good_columns, *[F.when(bad, F.col(c)).alias(c) for c in evidence],
-                            bad.alias(QUARANTINE_FLAG))
-    flagged.write.mode("errorifexists").partitionBy(QUARANTINE_FLAG).parquet(path)
-    spark = parsed.sparkSession
-    stored = spark.read.parquet(path)
-    flag = F.col(QUARANTINE_FLAG).cast("boolean")
-    good = stored.where(~flag).select(*good_columns)
-    bad = stored.where(flag).drop(QUARANTINE_FLAG)
-    return good, bad
+                            F.when(bad, F.lit(QUARANTINED)).otherwise(F.lit(GOOD)).alias(STATUS))
+    flagged.write.mode("errorifexists").partitionBy(STATUS).parquet(path)
+    stored = parsed.sparkSession.read.parquet(path)
+    good = stored.where(F.col(STATUS) == GOOD).select(*good_columns)
+    rejected = stored.where(F.col(STATUS) == QUARANTINED).drop(STATUS)
+    return good, rejected
 
 
 def good_part_path(path: str) -> str:
     """Folder that holds the good rows written by ``write_with_quarantine``."""
-    return os.path.join(path, f"{QUARANTINE_FLAG}=false")
+    return os.path.join(path, f"{STATUS}={GOOD}")

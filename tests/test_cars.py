@@ -89,8 +89,8 @@ def test_segments_laws(spark, sf_dir):
 def test_load_quarantines_malformed_lines_with_their_text(spark, sf_dir, tmp_path):
     target = str(tmp_path / "cars")
     good = cars.car_lines_load(spark, sf_dir, target=target)
-    bad = spark.read.parquet(target).where("quarantined")
+    bad = spark.read.parquet(target).where("row_status = 'quarantined'")
     n_rows = duck(f"SELECT count(*) AS n FROM car_lines WHERE {cars._DATA} AND value <> ''", sf_dir)["n"][0]
     assert good.count() + bad.count() == n_rows
     assert bad.where(F.col("value").isNull()).count() == 0
-    assert spark.read.parquet(target).where("NOT quarantined AND value IS NOT NULL").count() == 0
+    assert spark.read.parquet(target).where("row_status = 'good' AND value IS NOT NULL").count() == 0
