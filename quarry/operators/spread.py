@@ -1,0 +1,21 @@
+"""Spreading a narrow input over the available cores before CPU-heavy work."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin rows over more partitions when the input has too few.
+
+    A Parquet file is split by row groups, so a table stored as one large row
+    group is read by a single task.  When the input yields fewer partitions
+    than ``min_partitions`` (default: the session's default parallelism),
+    its rows are redistributed before per-row text work such as splitting
+    and regular expressions.  A large table stored in many files already
+    yields enough partitions and is returned unchanged, with no shuffle.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.isStreaming or df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from quarry.functions.text import lower_whitespace_tokens
 from quarry.operators.features import keyed_split, keyed_split_flag
 from quarry.operators.metrics import confusion_matrix
+from quarry.operators.spread import spread
 from quarry.sources.tables import read_table
 
 NUM_BUCKETS = 262_144
@@ -20,7 +21,7 @@ POSITIVE_LABEL = "spam"
 
 
 def load_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "sms_messages").select("msg_id", "label", "message")
+    return spread(read_table(spark, data_dir, "sms_messages").select("msg_id", "label", "message"))
 
 
 def labeled_messages(raw: DataFrame) -> DataFrame:

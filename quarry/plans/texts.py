@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.text import lower_words, sentence_tokens
 from quarry.operators.relational import intersect_distinct, union_all
+from quarry.operators.spread import spread
 from quarry.sources.tables import read_table
 
 
@@ -24,7 +25,7 @@ def annotate(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
 
 def corpus_annotate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Numbered sentences and tokens of every document."""
-    return annotate(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return annotate(spread(read_table(spark, data_dir, "documents").select("doc_id", "text")))
 
 
 def vocabulary(df: DataFrame, text_col: str) -> DataFrame:
@@ -38,8 +39,8 @@ def tweet_sms_shared_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame
     Each side is reduced to its distinct words first (map-side partial
     aggregation absorbs very frequent words), then intersected.
     """
-    tweets = read_table(spark, data_dir, "tweet_stream").select("value")
-    sms = read_table(spark, data_dir, "sms_messages").select("message")
+    tweets = spread(read_table(spark, data_dir, "tweet_stream").select("value"))
+    sms = spread(read_table(spark, data_dir, "sms_messages").select("message"))
     return intersect_distinct(vocabulary(tweets, "value"), vocabulary(sms, "message"))
 
 

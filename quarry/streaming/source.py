@@ -22,7 +22,10 @@ def stream_table(spark: SparkSession, path: str, max_files_per_trigger: int | No
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if os.path.isfile(path):
-        return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
+        # One file is read by one task per row group; spread its rows so the
+        # per-row work that follows uses every core.
+        stream = reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
+        return stream.repartition(spark.sparkContext.defaultParallelism)
     return reader.parquet(path)
 
 

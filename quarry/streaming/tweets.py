@@ -27,6 +27,9 @@ from quarry.streaming.sinks import append_files, read_appended, read_latest, upd
 from quarry.streaming.source import stream_table
 
 TABLE = "tweet_stream"
+STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
+# Keeps streaming state in RocksDB on local disk rather than in the JVM heap.
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 class StreamRun:
@@ -35,7 +38,7 @@ class StreamRun:
     def __init__(self, spark: SparkSession, data_dir: str | None, name: str,
                  source: str | None = None, target: str | None = None,
                  checkpoint: str | None = None, max_files_per_trigger: int | None = 1000,
-                 allowed_lateness: str | None = None):
+                 allowed_lateness: str | None = None, state_provider: str | None = ROCKSDB_PROVIDER):
         base = None if target and checkpoint else fresh_dir(spark, name)
         self.spark = spark
         self.source = source or table_path(data_dir, TABLE)
@@ -43,6 +46,7 @@ class StreamRun:
         self.checkpoint = checkpoint or f"{base}/checkpoint"
         self.max_files_per_trigger = max_files_per_trigger
         self.allowed_lateness = allowed_lateness
+        self.state_provider = state_provider
 
     def posts(self) -> DataFrame:
         stream = stream_table(self.spark, self.source, self.max_files_per_trigger)
@@ -55,7 +59,20 @@ class StreamRun:
         return read_appended(self.spark, self.target, stream.schema)
 
     def aggregate(self, stream: DataFrame, keys: Sequence[str]) -> DataFrame:
-        update_versions(stream, self.target, self.checkpoint).awaitTermination()
+        """Run a stateful aggregate and read the current value of every key.
+
+        A query captures the state store provider when it starts (and a
+        restarted query keeps the one recorded in its checkpoint), so the
+        session's own setting is put back right after the start.
+        """
+        previous = self.spark.conf.get(STATE_PROVIDER_KEY)
+        if self.state_provider:
+            self.spark.conf.set(STATE_PROVIDER_KEY, self.state_provider)
+        try:
+            query = update_versions(stream, self.target, self.checkpoint)
+        finally:
+            self.spark.conf.set(STATE_PROVIDER_KEY, previous)
+        query.awaitTermination()
         return read_latest(self.spark, self.target, keys, stream.schema)
 
 

@@ -70,3 +70,13 @@ def test_restart_neither_loses_nor_duplicates(spark, sf_dir, tmp_path, job, sql)
     if batches:
         assert len(batches) == 4
     assert_same_bag(result, sql, sf_dir)
+
+
+def test_aggregate_uses_rocksdb_and_restores_session_setting(spark, sf_dir, tmp_path):
+    key = tweets.STATE_PROVIDER_KEY
+    before = spark.conf.get(key)
+    tweets.tweet_author_minute_counts(spark, sf_dir, target=str(tmp_path / "o"),
+                                      checkpoint=str(tmp_path / "c"))
+    assert spark.conf.get(key) == before
+    metadata = open(os.path.join(str(tmp_path / "c"), "offsets", "0")).read()
+    assert "RocksDBStateStoreProvider" in metadata
