@@ -74,6 +74,13 @@ def mpg_regression(spark: SparkSession, data_dir: str, seed: int = 42,
         *[F.lit(c).alias(f"coef_{n}") for c, n in zip(coef, REGRESSORS)], "r2")
 
 
+def mpg_by_cylinders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per cylinder count: records, mean MPG, mean weight and mean horsepower."""
+    return load_clean(spark, data_dir).groupBy("cylinders").agg(
+        F.count(F.lit(1)).alias("n"), F.avg("mpg").alias("mean_mpg"),
+        F.avg("weight").alias("mean_weight"), F.avg("horsepower").alias("mean_horsepower"))
+
+
 MPG_CLEAN_LOAD_SQL = "SELECT " + ", ".join(
     (f"CASE WHEN trim(horsepower) = '?' THEN 80.0 ELSE TRY_CAST(trim(horsepower) AS DOUBLE) END AS {c}"
      if c == "horsepower" else f"TRY_CAST(trim({c}) AS DOUBLE) AS {c}") for c in NUMERIC) + \
@@ -84,3 +91,8 @@ MPG_CLEAN_LOAD_SQL = f"SELECT * FROM ({MPG_CLEAN_LOAD_SQL}) WHERE " + " AND ".jo
 MPG_CORRELATIONS_SQL = f"WITH c AS ({MPG_CLEAN_LOAD_SQL})\n" + " UNION ALL ".join(
     f"SELECT '{c}' AS feature, CASE WHEN var_samp({c}) = 0 OR var_samp(mpg) = 0 THEN NULL "
     f"ELSE corr(mpg, {c}) END AS corr FROM c" for c in NUMERIC[1:])
+
+MPG_BY_CYLINDERS_SQL = f"""
+SELECT cylinders, count(*)::BIGINT AS n, avg(mpg) AS mean_mpg, avg(weight) AS mean_weight,
+       avg(horsepower) AS mean_horsepower
+FROM ({MPG_CLEAN_LOAD_SQL}) GROUP BY cylinders"""

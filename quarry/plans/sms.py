@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from quarry.functions.text import lower_whitespace_tokens
 from quarry.operators.features import keyed_split, keyed_split_flag
 from quarry.operators.metrics import confusion_matrix
+from quarry.operators.relational import top_k
 from quarry.operators.spread import spread
 from quarry.sources.tables import read_table
 
@@ -111,6 +112,29 @@ def sms_spam_classifier(spark: SparkSession, data_dir: str, seed: int = 42,
     return confusion_matrix(model.transform(test), "label", "prediction")
 
 
+def sms_spam_terms(spark: SparkSession, data_dir: str, k: int = 20, min_docs: int = 5
+                   ) -> DataFrame:
+    """The ``k`` terms most indicative of spam, by smoothed log odds.
+
+    Over labelled messages (one per id): for every term, the spam and ham
+    messages containing it; log_odds = ln((spam_docs + 1) / (n_spam + 2)) -
+    ln((ham_docs + 1) / (n_ham + 2)).  Terms in fewer than ``min_docs``
+    messages are left out; ties go to the term in code-point order.
+    """
+    labeled = labeled_messages(load_messages(spark, data_dir)).distinct()
+    presence = term_counts(labeled.select("msg_id", "message")).select("msg_id", "term").join(
+        labeled.select("msg_id", "label"), "msg_id")
+    per_term = presence.groupBy("term").agg(
+        F.count_if(F.col("label") == 1.0).alias("spam_docs"),
+        F.count_if(F.col("label") == 0.0).alias("ham_docs"))
+    n_spam = labeled.select(F.count_if(F.col("label") == 1.0)).scalar()
+    n_ham = labeled.select(F.count_if(F.col("label") == 0.0)).scalar()
+    scored = per_term.where(F.col("spam_docs") + F.col("ham_docs") >= min_docs).withColumn(
+        "log_odds", F.log((F.col("spam_docs") + 1) / (n_spam + 2)) - F.log((F.col("ham_docs") + 1) / (n_ham + 2)))
+    best = top_k(scored, [F.col("log_odds").desc(), F.col("term").asc()], k)
+    return best.select(F.col("rank").cast("int"), "term", "spam_docs", "ham_docs", "log_odds")
+
+
 # ---------------------------------------------------------------- reference SQL
 
 _WS = r"[\t\n\x0B\f\r ]"
@@ -136,3 +160,19 @@ df AS (SELECT term, count(*)::BIGINT AS df FROM tf GROUP BY term),
 n AS (SELECT count(*) AS n FROM ({_DOCS}))
 SELECT msg_id, term, tf, df, tf * ln((n.n + 1.0) / (df + 1.0)) AS weight
 FROM tf JOIN df USING (term), n"""
+
+SMS_SPAM_TERMS_SQL = f"""
+WITH lab AS (SELECT DISTINCT msg_id, CASE WHEN lower(trim(label)) = 'spam' THEN 1.0 ELSE 0.0 END AS label,
+                    message FROM sms_messages WHERE label IS NOT NULL AND message IS NOT NULL),
+s AS (SELECT msg_id, label, regexp_replace(lower(message), '{_WS}+$', '') AS m FROM lab),
+t AS (SELECT DISTINCT msg_id, label, unnest(CASE WHEN m = '' THEN []::VARCHAR[]
+                                                ELSE regexp_split_to_array(m, '{_WS}') END) AS term FROM s),
+p AS (SELECT term, count(*) FILTER (WHERE label = 1.0) AS spam_docs,
+             count(*) FILTER (WHERE label = 0.0) AS ham_docs FROM t WHERE term <> '' GROUP BY term),
+n AS (SELECT count(*) FILTER (WHERE label = 1.0) AS n_spam, count(*) FILTER (WHERE label = 0.0) AS n_ham FROM lab),
+sc AS (SELECT term, spam_docs::BIGINT AS spam_docs, ham_docs::BIGINT AS ham_docs,
+              ln((spam_docs + 1.0) / (n_spam + 2.0)) - ln((ham_docs + 1.0) / (n_ham + 2.0)) AS log_odds
+       FROM p, n WHERE spam_docs + ham_docs >= 5)
+SELECT CAST(row_number() OVER (ORDER BY log_odds DESC, term) AS INTEGER) AS rank, term, spam_docs, ham_docs,
+       log_odds
+FROM sc ORDER BY rank LIMIT 20"""

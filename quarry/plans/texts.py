@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.text import lower_words, sentence_tokens
+from quarry.functions.text import lower_words, sentence_tokens, space_words
 from quarry.operators.relational import intersect_distinct, union_all
 from quarry.operators.spread import spread
 from quarry.sources.tables import read_table
@@ -44,6 +44,26 @@ def tweet_sms_shared_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame
     return intersect_distinct(vocabulary(tweets, "value"), vocabulary(sms, "message"))
 
 
+def hashtags(c) -> Column:
+    """Lower-cased hashtags of a post: space-separated words starting with '#',
+    with trailing punctuation removed, at least one character after the '#'."""
+    words = F.transform(space_words(c), lambda w: F.regexp_replace(F.lower(w), r"[.,!?;:]+$", ""))
+    return F.filter(words, lambda w: w.rlike(r"^#.+"))
+
+
+def tweet_hashtag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hashtag: occurrences over all posts and distinct authors using it.
+
+    Redelivered posts count again, as every stored row does.  The heavy
+    author's canned lines make a few hashtags very hot; both aggregates are
+    combined map-side before the shuffle.
+    """
+    posts = spread(read_table(spark, data_dir, "tweet_stream").select("author", "value"))
+    tags = posts.select("author", F.explode(hashtags("value")).alias("hashtag"))
+    return tags.groupBy("hashtag").agg(F.count(F.lit(1)).alias("n"),
+                                       F.count_distinct("author").alias("n_authors"))
+
+
 def tweet_sms_union_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bag union of post texts and message texts, tagged by source."""
     tweets = read_table(spark, data_dir, "tweet_stream").select(
@@ -76,3 +96,11 @@ TWEET_SMS_UNION_LINES_SQL = """
 SELECT 'tweet' AS source, tweet_id AS id, value AS text FROM tweet_stream
 UNION ALL
 SELECT 'sms' AS source, msg_id AS id, message AS text FROM sms_messages"""
+
+TWEET_HASHTAG_COUNTS_SQL = """
+WITH s AS (SELECT author, rtrim(value, ' ') AS v FROM tweet_stream),
+w AS (SELECT author, unnest(CASE WHEN v IS NULL OR v = '' THEN []::VARCHAR[] ELSE string_split(v, ' ') END) AS word
+      FROM s),
+h AS (SELECT author, regexp_replace(lower(word), '[.,!?;:]+$', '') AS hashtag FROM w)
+SELECT hashtag, count(*)::BIGINT AS n, count(DISTINCT author)::BIGINT AS n_authors
+FROM h WHERE regexp_matches(hashtag, '^#.+') GROUP BY hashtag"""

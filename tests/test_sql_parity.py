@@ -35,3 +35,16 @@ SQL_CHECKED = [
 def test_matches_sql(spark, sf_dir, odd_dir, job, sql, ordered, which):
     data = sf_dir if which == "sf" else odd_dir
     assert_matches_sql(job(spark, data), sql, data, ordered=ordered, rel=1e-7)
+
+
+ADDED = [
+    (ratings.rating_user_activity, ratings.RATING_USER_ACTIVITY_SQL, False),
+    (mpg.mpg_by_cylinders, mpg.MPG_BY_CYLINDERS_SQL, False),
+]
+
+
+@pytest.mark.parametrize("job,sql,ordered", ADDED, ids=lambda x: getattr(x, "__name__", ""))
+@pytest.mark.parametrize("which", ["sf", "odd"])
+def test_added_jobs_match_sql(spark, sf_dir, odd_dir, job, sql, ordered, which):
+    data = sf_dir if which == "sf" else odd_dir
+    assert_matches_sql(job(spark, data), sql, data, ordered=ordered, rel=1e-7)

@@ -81,3 +81,15 @@ def test_shared_vocabulary(spark, sf_dir, odd_dir, which):
 def test_union_lines(spark, sf_dir, odd_dir, which):
     data = sf_dir if which == "sf" else odd_dir
     assert_same_bag(texts.tweet_sms_union_lines(spark, data), texts.TWEET_SMS_UNION_LINES_SQL, data)
+
+
+@pytest.mark.parametrize("which", ["sf", "odd"])
+def test_spam_terms(spark, sf_dir, odd_dir, which):
+    data = sf_dir if which == "sf" else odd_dir
+    assert_matches_sql(sms.sms_spam_terms(spark, data), sms.SMS_SPAM_TERMS_SQL, data, ordered=True, rel=1e-9)
+
+
+@pytest.mark.parametrize("which", ["sf", "odd"])
+def test_hashtag_counts(spark, sf_dir, odd_dir, which):
+    data = sf_dir if which == "sf" else odd_dir
+    assert_same_bag(texts.tweet_hashtag_counts(spark, data), texts.TWEET_HASHTAG_COUNTS_SQL, data)
