@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -83,15 +84,22 @@ def bank_pca_forest(spark: SparkSession, data_dir: str, seed: int = 42,
     """Random forest on three principal components; held-out confusion matrix.
 
     The components come from training rows only and are applied to both
-    sides as plain column arithmetic.
+    sides as plain column arithmetic.  The de-duplicated features are
+    persisted for the covariance pass, the fit and the scoring, then released.
     """
-    train, test = keyed_split(load_features(spark, data_dir), ["record_id"], seed, train_fraction)
-    comps = stats.principal_components(train, FEATURES, 3)
-    pcs = ["pc1", "pc2", "pc3"]
-    train_x = assemble(stats.project(train, FEATURES, comps), pcs)
-    test_x = assemble(stats.project(test, FEATURES, comps), pcs)
-    model = RandomForestClassifier(numTrees=20, maxDepth=5, seed=seed, labelCol="outcome").fit(train_x)
-    return confusion_matrix(model.transform(test_x), "outcome", "prediction")
+    features = load_features(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        train, test = keyed_split(features, ["record_id"], seed, train_fraction)
+        comps = stats.principal_components(train, FEATURES, 3)
+        pcs = ["pc1", "pc2", "pc3"]
+        train_x = assemble(stats.project(train, FEATURES, comps), pcs)
+        test_x = assemble(stats.project(test, FEATURES, comps), pcs)
+        model = RandomForestClassifier(numTrees=20, maxDepth=5, seed=seed,
+                                       labelCol="outcome").fit(train_x)
+        cells = confusion_matrix(model.transform(test_x), "outcome", "prediction").collect()
+    finally:
+        features.unpersist()
+    return spark.createDataFrame([tuple(r) for r in cells], "outcome double, prediction double, n bigint")
 
 
 # ---------------------------------------------------------------- reference SQL

@@ -4,6 +4,7 @@ a naive Bayes spam filter fitted as one pipeline."""
 from __future__ import annotations
 
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import IDF, HashingTF, Tokenizer
@@ -105,11 +106,20 @@ def sms_train_test_split(spark: SparkSession, data_dir: str, seed: int = 42,
 
 def sms_spam_classifier(spark: SparkSession, data_dir: str, seed: int = 42,
                         train_fraction: float = 0.7) -> DataFrame:
-    """Fit the spam pipeline on training messages; held-out confusion matrix."""
-    labeled = labeled_messages(load_messages(spark, data_dir)).distinct()
-    train, test = keyed_split(labeled, ["msg_id"], seed, train_fraction)
-    model = spam_pipeline().fit(train)
-    return confusion_matrix(model.transform(test), "label", "prediction")
+    """Fit the spam pipeline on training messages; held-out confusion matrix.
+
+    The de-duplicated messages are persisted for the IDF and naive Bayes
+    passes and the scoring, then released.
+    """
+    labeled = labeled_messages(load_messages(spark, data_dir)).distinct().persist(
+        StorageLevel.MEMORY_AND_DISK)
+    try:
+        train, test = keyed_split(labeled, ["msg_id"], seed, train_fraction)
+        model = spam_pipeline().fit(train)
+        cells = confusion_matrix(model.transform(test), "label", "prediction").collect()
+    finally:
+        labeled.unpersist()
+    return spark.createDataFrame([tuple(r) for r in cells], "label double, prediction double, n bigint")
 
 
 def sms_spam_terms(spark: SparkSession, data_dir: str, k: int = 20, min_docs: int = 5
