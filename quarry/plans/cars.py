@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.numeric import INTEGER_PATTERN, is_numeric, numeric_or_zero
+from quarry.functions.numeric import INTEGER_PATTERN, numeric_or_zero
 from quarry.functions.text import split_keep_inner
 from quarry.operators import stats
 from quarry.operators.models import kmeans_segments

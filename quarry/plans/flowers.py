@@ -85,18 +85,22 @@ def flower_label_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flower_tree_classifier(spark: SparkSession, data_dir: str, seed: int = 42,
-                           train_fraction: float = 0.7) -> DataFrame:
-    """Decision tree on the four measurements; held-out confusion matrix.
+                           train_fraction: float = 0.7, features: list[str] | None = None,
+                           max_depth: int = 5) -> DataFrame:
+    """Decision tree on the measurements; held-out confusion matrix.
 
     Labels are indexed by frequency over all rows (ties alphabetical); the
-    split hashes the sample id.
+    split hashes the sample id.  ``features`` defaults to all four
+    measurements; a smaller list, depth and training share give the other
+    common variant (for example without sepal width, depth 4, 90/10).
     """
+    features = list(features or MEASURES)
     flowers = load_flowers(spark, data_dir)
     indexer = StringIndexer(inputCol="species", outputCol="label",
                             stringOrderType="frequencyDesc").fit(flowers)
-    data = assemble(indexer.transform(flowers), MEASURES)
+    data = assemble(indexer.transform(flowers), features)
     train, test = keyed_split(data, ["sample_id"], seed, train_fraction)
-    tree = DecisionTreeClassifier(impurity="gini", maxDepth=5, maxBins=32, seed=seed).fit(train)
+    tree = DecisionTreeClassifier(impurity="gini", maxDepth=max_depth, maxBins=32, seed=seed).fit(train)
     decode = IndexToString(inputCol="prediction", outputCol="predicted", labels=indexer.labels)
     return confusion_matrix(decode.transform(tree.transform(test)), "species", "predicted")
 

@@ -7,8 +7,6 @@ or ``quarantined``), and each side is read back with partition pruning.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -80,8 +78,3 @@ def write_with_quarantine(parsed: DataFrame, ok: str, good_columns: list[str],
     good = stored.where(F.col(STATUS) == GOOD).select(*good_columns)
     rejected = stored.where(F.col(STATUS) == QUARANTINED).drop(STATUS)
     return good, rejected
-
-
-def good_part_path(path: str) -> str:
-    """Folder that holds the good rows written by ``write_with_quarantine``."""
-    return os.path.join(path, f"{STATUS}={GOOD}")

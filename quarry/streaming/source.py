@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def stream_table(spark: SparkSession, path: str, max_files_per_trigger: int | None = None
@@ -29,6 +30,20 @@ def stream_table(spark: SparkSession, path: str, max_files_per_trigger: int | No
     return reader.parquet(path)
 
 
+def stream_text_lines(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None
+                      ) -> DataFrame:
+    """Lines of the text files arriving in ``folder`` as ``(ts, value)``.
+
+    Plain text carries no event time, so ``ts`` is the time the micro-batch
+    is processed; windows over it count by arrival, like a socket feed, but
+    the file source keeps replayable offsets in the checkpoint.
+    """
+    reader = spark.readStream
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.text(folder).select(F.current_timestamp().alias("ts"), "value")
+
+
 def stream_socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
     """Lines from a text socket with their arrival time as ``ts``.
 

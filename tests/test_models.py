@@ -142,3 +142,10 @@ def test_correlations_null_on_constant_column(spark):
     df = spark.createDataFrame([(1.0, 5.0, 1.0), (2.0, 5.0, 3.0), (3.0, 5.0, 2.0)], "y double, c double, x double")
     got = {r.feature: r.corr for r in stats.target_correlations(df, "y", ["c", "x"]).collect()}
     assert got["c"] is None and abs(got["x"] - 0.5) < 1e-12
+
+
+def test_flower_tree_variant_without_sepal_width(spark, sf_dir):
+    cm = flowers.flower_tree_classifier(spark, sf_dir, train_fraction=0.9, max_depth=4,
+                                        features=["sepal_length", "petal_length", "petal_width"]).toPandas()
+    _, test = keyed_split(flowers.load_flowers(spark, sf_dir), ["sample_id"], 42, 0.9)
+    assert cm["n"].sum() == test.count()

@@ -112,3 +112,10 @@ def test_text_csv_json_round_trips(spark, tmp_path, sf_dir):
     assert files.scan_text(spark, text_path).count() == parts.count()
     with pytest.raises(Exception):
         files.write_text(parts.select(F.col("p_brand").alias("value")), text_path)
+
+
+def test_mean_excluding_header_uses_typed_values(spark):
+    df = spark.createDataFrame([("Species,x",), ("a,1.5",), ("b,2.5",)], "value string")
+    x = numeric.numeric_or_zero(F.get(F.split("value", ","), 1))
+    got = relational.mean_excluding_header(df, x, F.col("value").contains("Species")).first()
+    assert got.mean == 2.0

@@ -80,3 +80,19 @@ def test_aggregate_uses_rocksdb_and_restores_session_setting(spark, sf_dir, tmp_
     assert spark.conf.get(key) == before
     metadata = open(os.path.join(str(tmp_path / "c"), "offsets", "0")).read()
     assert "RocksDBStateStoreProvider" in metadata
+
+
+def test_text_line_stream_reads_each_file_once(spark, tmp_path):
+    from quarry.streaming.source import stream_text_lines
+    landing = tmp_path / "lines"
+    landing.mkdir()
+    (landing / "a.txt").write_text("one two\nthree\n")
+    (landing / "b.txt").write_text("four\n")
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    from quarry.streaming.sinks import append_files, read_appended
+    stream = stream_text_lines(spark, str(landing), max_files_per_trigger=1)
+    append_files(stream, out, ck).awaitTermination()
+    (landing / "c.txt").write_text("five\n")
+    append_files(stream_text_lines(spark, str(landing), 1), out, ck).awaitTermination()
+    got = sorted(r.value for r in read_appended(spark, out, stream.schema).collect())
+    assert got == ["five", "four", "one two", "three"]
