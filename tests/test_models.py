@@ -149,3 +149,31 @@ def test_flower_tree_variant_without_sepal_width(spark, sf_dir):
                                         features=["sepal_length", "petal_length", "petal_width"]).toPandas()
     _, test = keyed_split(flowers.load_flowers(spark, sf_dir), ["sample_id"], 42, 0.9)
     assert cm["n"].sum() == test.count()
+
+
+def _check_kmeans_laws(seg, points, names):
+    centres = seg[names].to_numpy(float)
+    dist = ((points[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
+    nearest = dist.argmin(axis=1)
+    sizes = np.bincount(nearest, minlength=len(centres))
+    assert list(sizes) == list(seg["size"])
+    for i in range(len(centres)):
+        assert np.allclose(points[nearest == i].mean(axis=0), centres[i], atol=1e-3)
+
+
+def test_car_segments_by_brute_force(spark, sf_dir):
+    from quarry.plans import cars
+    seg = cars.car_segments(spark, sf_dir).toPandas().sort_values("cluster").reset_index(drop=True)
+    z = duck(cars.CAR_STANDARDIZED_FEATURES_SQL, sf_dir)[cars.CAR_Z].to_numpy(float)
+    _check_kmeans_laws(seg, z, cars.CAR_Z)
+
+
+def test_credit_segments_by_brute_force(spark, sf_dir):
+    from quarry.plans import credit
+    seg = credit.credit_customer_segments(spark, sf_dir).toPandas().sort_values("cluster").reset_index(drop=True)
+    prof = duck(credit.CREDIT_PROFILE_SQL, sf_dir)[credit.SCALED].to_numpy(float)
+    z = (prof - prof.mean(axis=0)) / prof.std(axis=0, ddof=1)
+    names = [c + "_z" for c in credit.SCALED]
+    centres = seg[names].to_numpy(float)
+    nearest = ((z[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2).argmin(axis=1)
+    assert list(np.bincount(nearest, minlength=len(centres))) == list(seg["size"])
