@@ -60,7 +60,9 @@ def read_latest(spark: SparkSession, path: str, keys: Sequence[str], schema: Str
     """Current value of every key written by ``update_versions``.
 
     ``schema`` is the aggregate's output schema; the row of each key with the
-    highest batch id wins, computed with one grouped ``max_by``.
+    highest batch id wins.  A key has one row per batch id, so a separate
+    ``max_by`` per value column picks the same row each time, and keeps
+    fixed-width buffers that a hash aggregate can combine map-side.
     """
     full = StructType(list(schema.fields)).add(BATCH_COLUMN, LongType())
     try:
@@ -69,6 +71,5 @@ def read_latest(spark: SparkSession, path: str, keys: Sequence[str], schema: Str
         return spark.createDataFrame([], schema)
     values = [f.name for f in schema.fields if f.name not in keys]
     latest = updates.groupBy(*keys).agg(
-        F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_v"))
-    return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values]).select(
-        *[f.name for f in schema.fields])
+        *[F.max_by(F.col(v), F.col(BATCH_COLUMN)).alias(v) for v in values])
+    return latest.select(*[f.name for f in schema.fields])
