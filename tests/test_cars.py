@@ -39,6 +39,7 @@ def _lines(spark, rows):
 
 
 def test_header_copies_and_malformed_lines(spark):
+    # Made-up car lines for the test, including malformed ones.
     rows = [(1, cars.HEADER), (2, "a-b,gas,std,two,sedan,fwd,four,111,5000,21,27,13495"),
             (3, cars.HEADER), (4, ""), (5, "a-b,gas,std,four,Sedan,fwd,four,?,5000,21,27,13495,,"),
             (6, "short,line"), (7, "x,gas,std,two,sedan,fwd,four,1.5,5000,21,27,1")]

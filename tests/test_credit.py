@@ -28,6 +28,7 @@ def test_matches_sql(spark, sf_dir, odd_dir, job, sql, ordered, which):
 def test_profile_rules_on_small_rows(spark):
     cols = ["custid", "limit_bal", "sex", "education", "marriage", "age", *credit.PAY, *credit.BILL,
             *credit.PAID, "defaulted"]
+    # Made-up account rows for the test, including deliberately broken ones.
     base = ["1000", "M", "2", "1", "25", "-2", "1", "2", "0", "0", "1",
             "100", "200", "300", "400", "500", "600", "10", "20", "30", "40", "50", "60", "1"]
     rows = [["7", *base],

@@ -8,6 +8,7 @@ from quarry.plans import cars, credit, sms, staff, texts
 
 
 def test_numbers_held_as_text_are_compared_as_numbers(spark, tmp_path):
+    # Made-up staff records for the test.
     rows = [("a", "male", "100", "9", "100"), ("b", "male", "100", "10", "200.50"),
             ("c", None, "100", " 40 ", None), ("d", "Male", "200", "x", "300")]
     staff_df = spark.createDataFrame(rows, staff.STAFF_SCHEMA)
@@ -29,6 +30,7 @@ def test_negated_standardisation_flips_sign_only(spark):
 
 
 def test_whole_message_is_kept(spark):
+    # Made-up text messages for the test.
     raw = spark.createDataFrame([(1, " Spam", "win, now,\nreally"), (2, "ham", None), (3, None, "x")],
                                 "msg_id bigint, label string, message string")
     rows = sms.labeled_messages(raw).collect()
@@ -43,6 +45,7 @@ def test_single_row_statistics(spark):
 
 
 def test_integer_means_truncate_toward_zero(spark, tmp_path):
+    # Made-up car lines for the test, including malformed ones.
     lines = [(1, cars.HEADER), (2, "a,gas,std,two,sedan,fwd,four,-7,1,-7,1,1"),
              (3, "a,gas,std,two,sedan,fwd,four,?,1,x,1,1"), (4, "")]
     data = tmp_path / "d"

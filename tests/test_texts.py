@@ -28,6 +28,7 @@ def test_tfidf(spark, sf_dir, odd_dir, which):
 
 
 def test_tokenizer_rules(spark):
+    # Made-up messages for the test.
     df = spark.createDataFrame([(1, " Hi\tthere  you "), (2, ""), (3, "   "), (4, "A,b.")],
                                "msg_id bigint, message string")
     got = {r.msg_id: r.t for r in df.select("msg_id", sms.lower_whitespace_tokens("message").alias("t")).collect()}
@@ -62,6 +63,7 @@ def test_corpus_annotate(spark, sf_dir, odd_dir, which):
 
 
 def test_annotate_small_text(spark):
+    # Made-up documents for the test.
     docs = spark.createDataFrame([(1, "Hi there. Bye!  ... ok?"), (2, None), (3, "  ")],
                                  "doc_id bigint, text string")
     got = [(r.doc_id, r.sentence_no, r.token_no, r.token)
