@@ -44,7 +44,11 @@ def observe_counts(df: DataFrame, predicates: Mapping[str, Column], name: str =
     """Count rows matching each predicate while the rows pass through unchanged.
 
     The counts are filled in when an action on the returned DataFrame
-    finishes; read them with ``observation.get``.
+    finishes; read them with ``observation.get``.  In Spark 4.1 a session
+    that has run an Observation can no longer ship models carrying a
+    training summary (random forests, for example) to tasks, so observe in
+    a separate ``spark.newSession()`` when the same application fits such
+    models.
     """
     observation = Observation(name)
     observed = df.observe(observation, *[F.count_if(F.coalesce(p, F.lit(False))).alias(k)

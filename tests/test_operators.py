@@ -71,7 +71,10 @@ def test_rebalance_and_partition_sizes(spark):
 
 
 def test_observe_counts_passes_rows_through(spark):
-    df = literals.table_from_values(spark, ["a sedan", "hatchback", "sedan hatchback", None])
+    # A session of its own: once a session has run an Observation, model
+    # summaries that reference it can no longer be serialized into tasks.
+    own = spark.newSession()
+    df = literals.table_from_values(own, ["a sedan", "hatchback", "sedan hatchback", None])
     out, obs = partitioning.observe_counts(df, {"sedan": F.col("value").contains("sedan"),
                                                 "hatch": F.col("value").contains("hatchback")})
     assert out.count() == 4
