@@ -19,7 +19,12 @@ def _d(c: str) -> Column:
 
 
 def guarded_corr(a: str, b: str) -> Column:
-    """Sample Pearson correlation; null when either column has zero variance."""
+    """Sample Pearson correlation; null when either column has zero variance.
+
+    A column's correlation with itself is exactly 1 when it varies.
+    """
+    if a == b:
+        return F.when(F.var_samp(_d(a)) > 0, F.lit(1.0))
     return F.try_divide(F.covar_samp(_d(a), _d(b)),
                         F.sqrt(F.var_samp(_d(a)) * F.var_samp(_d(b))))
 

@@ -177,3 +177,10 @@ def test_credit_segments_by_brute_force(spark, sf_dir):
     centres = seg[names].to_numpy(float)
     nearest = ((z[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2).argmin(axis=1)
     assert list(np.bincount(nearest, minlength=len(centres))) == list(seg["size"])
+
+
+def test_self_correlation_is_exactly_one(spark):
+    df = spark.createDataFrame([(1.0,), (0.0,), (1.0,)], "y double")
+    assert stats.target_correlations(df, "y", ["y"]).first().corr == 1.0
+    const = spark.createDataFrame([(1.0,), (1.0,)], "y double")
+    assert stats.target_correlations(const, "y", ["y"]).first().corr is None
