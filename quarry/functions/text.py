@@ -13,9 +13,9 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Whitespace as used for token boundaries: the ASCII controls and the Unicode
-# space separators.
-WHITESPACE_CLASS = r"\t\n\x0B\f\r\p{Z}"
+# Whitespace as used for sentence and token boundaries: the Unicode White_Space
+# characters (ASCII tab to carriage return, next line, and the separators).
+WHITESPACE_CLASS = r"\t\n\x0B\f\r\x85\p{Z}"
 # A word token is a maximal run of letters, decimal digits and underscore; any
 # other single non-whitespace character is a token on its own.
 WORD_TOKEN_PATTERN = r"[\p{L}\p{Nd}_]+|[^\p{L}\p{Nd}_" + WHITESPACE_CLASS + "]"

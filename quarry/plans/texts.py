@@ -73,7 +73,7 @@ def tweet_sms_union_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(tweets, sms)
 
 
-_WS_CLASS = r"\t\n\x0B\f\r\p{Z}"
+_WS_CLASS = r"\t\n\x0B\f\r\x85\p{Z}"
 _TOKEN = r"[\p{L}\p{Nd}_]+|[^\p{L}\p{Nd}_" + _WS_CLASS + "]"
 
 CORPUS_ANNOTATE_SQL = f"""

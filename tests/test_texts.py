@@ -95,3 +95,10 @@ def test_spam_terms(spark, sf_dir, odd_dir, which):
 def test_hashtag_counts(spark, sf_dir, odd_dir, which):
     data = sf_dir if which == "sf" else odd_dir
     assert_same_bag(texts.tweet_hashtag_counts(spark, data), texts.TWEET_HASHTAG_COUNTS_SQL, data)
+
+
+def test_annotate_treats_unicode_spaces_as_boundaries(spark):
+    # Made-up document for the test, with a no-break space and a next-line character.
+    docs = spark.createDataFrame([(1, "a b.\u0085c")], "doc_id bigint, text string")
+    got = [(r.sentence_no, r.token_no, r.token) for r in texts.annotate(docs).orderBy("sentence_no", "token_no").collect()]
+    assert got == [(0, 0, "a"), (0, 1, "b"), (0, 2, "."), (1, 0, "c")]
