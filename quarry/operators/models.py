@@ -8,11 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
+from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
 
 from quarry.operators.features import assemble
 
@@ -22,21 +23,25 @@ def kmeans_segments(df: DataFrame, features: Sequence[str], k: int = 4, seed: in
     """Fit k-means and report (cluster, size, centre coordinates).
 
     Sizes come from assigning every row to its nearest final centre, so they
-    sum to the input row count.  The centres are k small vectors joined back
-    by cluster id with a broadcast of at most ``k`` rows.
+    sum to the input row count.  The feature vectors are persisted for the
+    fit and the assignment pass and released afterwards; the result has at
+    most ``k`` rows.
     """
     names = list(names or features)
-    data = assemble(df.select(*features), features)
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features",
-                   predictionCol="cluster").fit(data)
-    sizes = (model.transform(data).groupBy("cluster").agg(F.count(F.lit(1)).alias("size")))
-    centre_schema = StructType([StructField("cluster", IntegerType(), False)] +
-                               [StructField(n, DoubleType(), True) for n in names])
-    centres = df.sparkSession.createDataFrame(
-        [tuple([i] + [float(x) for x in c]) for i, c in enumerate(model.clusterCenters())],
-        centre_schema)
-    return (sizes.join(F.broadcast(centres), "cluster")
-            .select("cluster", F.col("size").cast("bigint"), *names))
+    data = assemble(df.select(*features), features).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features",
+                       predictionCol="cluster").fit(data)
+        sizes = {r.cluster: r.size for r in model.transform(data).groupBy("cluster")
+                 .agg(F.count(F.lit(1)).alias("size")).collect()}
+    finally:
+        data.unpersist()
+    schema = StructType([StructField("cluster", IntegerType(), False),
+                         StructField("size", LongType(), False)] +
+                        [StructField(n, DoubleType(), True) for n in names])
+    rows = [tuple([i, sizes[i]] + [float(x) for x in c])
+            for i, c in enumerate(model.clusterCenters()) if i in sizes]
+    return df.sparkSession.createDataFrame(rows, schema)
 
 
 def least_squares(train: DataFrame, label: str, features: Sequence[str]):
