@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -48,11 +49,17 @@ def ran_batches(query: StreamingQuery) -> bool:
     return any(p.get("numInputRows", 0) for p in query.recentProgress)
 
 
+def _missing(error: AnalysisException) -> bool:
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
 def read_appended(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The committed rows of an append sink (empty when nothing arrived yet)."""
     try:
         return spark.read.schema(schema).parquet(path)
-    except Exception:
+    except AnalysisException as error:
+        if not _missing(error):
+            raise
         return spark.createDataFrame([], schema)
 
 
@@ -67,7 +74,9 @@ def read_latest(spark: SparkSession, path: str, keys: Sequence[str], schema: Str
     full = StructType(list(schema.fields)).add(BATCH_COLUMN, LongType())
     try:
         updates = spark.read.schema(full).parquet(path)
-    except Exception:
+    except AnalysisException as error:
+        if not _missing(error):
+            raise
         return spark.createDataFrame([], schema)
     values = [f.name for f in schema.fields if f.name not in keys]
     latest = updates.groupBy(*keys).agg(

@@ -96,3 +96,15 @@ def test_text_line_stream_reads_each_file_once(spark, tmp_path):
     append_files(stream_text_lines(spark, str(landing), 1), out, ck).awaitTermination()
     got = sorted(r.value for r in read_appended(spark, out, stream.schema).collect())
     assert got == ["five", "four", "one two", "three"]
+
+
+def test_empty_stream_gives_empty_results(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    # An empty file with the post schema: the stream has nothing to process.
+    spark.createDataFrame([], "tweet_id bigint, ts timestamp, author string, value string").write.parquet(
+        str(landing / "empty"))
+    run = dict(source=str(landing / "empty"), target=str(tmp_path / "o"), checkpoint=str(tmp_path / "c"))
+    assert tweets.tweet_word_totals(spark, None, **run).count() == 0
+    run2 = dict(source=str(landing / "empty"), target=str(tmp_path / "o2"), checkpoint=str(tmp_path / "c2"))
+    assert tweets.tweet_stream_ingest(spark, None, **run2).count() == 0
