@@ -173,6 +173,13 @@ def credit_feature_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.mean_stddev(load_profile(spark, data_dir), SCALED)
 
 
+def credit_limit_by_default(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per default flag: accounts, mean and sample deviation of the credit limit."""
+    return load_profile(spark, data_dir).groupBy("defaulted").agg(
+        F.count(F.lit(1)).alias("n"), F.avg("limit_bal").alias("mean_limit"),
+        F.stddev_samp("limit_bal").alias("stddev_limit"))
+
+
 def credit_classifier_comparison(spark: SparkSession, data_dir: str, seed: int = 42,
                                  train_fraction: float = 0.7) -> DataFrame:
     """Held-out accuracy of a decision tree, a random forest and naive Bayes.
@@ -277,3 +284,8 @@ WITH profile AS ({CREDIT_PROFILE_SQL})
 """ + " UNION ALL ".join(
     f"SELECT '{c}' AS feature, avg({c}) AS mean, stddev_samp({c}) AS stddev FROM profile"
     for c in SCALED)
+
+CREDIT_LIMIT_BY_DEFAULT_SQL = f"""
+WITH profile AS ({CREDIT_PROFILE_SQL})
+SELECT defaulted, count(*)::BIGINT AS n, avg(limit_bal) AS mean_limit, stddev_samp(limit_bal) AS stddev_limit
+FROM profile GROUP BY defaulted"""

@@ -15,6 +15,7 @@ SQL_CHECKED = [
     (credit.credit_default_by_age_band, credit.CREDIT_DEFAULT_BY_AGE_BAND_SQL, True),
     (credit.credit_default_correlations, credit.CREDIT_DEFAULT_CORRELATIONS_SQL, False),
     (credit.credit_feature_stats, credit.CREDIT_FEATURE_STATS_SQL, False),
+    (credit.credit_limit_by_default, credit.CREDIT_LIMIT_BY_DEFAULT_SQL, False),
 ]
 
 
