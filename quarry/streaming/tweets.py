@@ -28,7 +28,9 @@ from quarry.streaming.source import stream_table
 
 TABLE = "tweet_stream"
 STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
-# Keeps streaming state in RocksDB on local disk rather than in the JVM heap.
+CHANGELOG_KEY = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
+# Keeps streaming state in RocksDB on local disk rather than in the JVM heap;
+# each batch then checkpoints only its changes instead of a full snapshot.
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -61,17 +63,22 @@ class StreamRun:
     def aggregate(self, stream: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Run a stateful aggregate and read the current value of every key.
 
-        A query captures the state store provider when it starts (and a
-        restarted query keeps the one recorded in its checkpoint), so the
-        session's own setting is put back right after the start.
+        A query captures the state store settings when it starts (and a
+        restarted query keeps the ones recorded in its checkpoint), so the
+        session's own settings are put back right after the start.
         """
-        previous = self.spark.conf.get(STATE_PROVIDER_KEY)
+        previous = {key: self.spark.conf.get(key, None) for key in (STATE_PROVIDER_KEY, CHANGELOG_KEY)}
         if self.state_provider:
             self.spark.conf.set(STATE_PROVIDER_KEY, self.state_provider)
+            self.spark.conf.set(CHANGELOG_KEY, "true")
         try:
             query = update_versions(stream, self.target, self.checkpoint)
         finally:
-            self.spark.conf.set(STATE_PROVIDER_KEY, previous)
+            for key, value in previous.items():
+                if value is None:
+                    self.spark.conf.unset(key)
+                else:
+                    self.spark.conf.set(key, value)
         query.awaitTermination()
         return read_latest(self.spark, self.target, keys, stream.schema)
 
