@@ -116,3 +116,47 @@ def attach_labels(features: DataFrame, source: DataFrame, key: str, label: str)
 def mean_excluding_header(df: DataFrame, value: Column, header: Column) -> DataFrame:
     """Mean of ``value`` over the rows where ``header`` is false, with typed sums."""
     return df.where(~header).agg(F.avg(value).alias("mean"))
+
+
+def filter_not_prefix(df: DataFrame, column: str, prefix: str) -> DataFrame:
+    """Rows whose value does not start with ``prefix``; null values go too."""
+    return df.where(F.col(column).isNotNull() & ~F.col(column).startswith(prefix))
+
+
+def drop_equal(df: DataFrame, column: str, value: str) -> DataFrame:
+    """Drop every row equal to ``value`` (for example each copy of a header line)."""
+    return df.where(F.col(column) != F.lit(value))
+
+
+def drop_containing(df: DataFrame, column: str, marker: str) -> DataFrame:
+    """Drop every row containing ``marker`` (for example header lines)."""
+    return df.where(~F.col(column).contains(marker))
+
+
+def cast_columns(df: DataFrame, columns: Sequence[tuple[str, str]], lenient: bool = False
+                 ) -> DataFrame:
+    """Rename and cast columns by position: ``columns`` is [(name, type), ...].
+
+    Strict casts fail on a malformed value (under ANSI mode); ``lenient``
+    uses ``try_cast`` so a malformed value becomes null instead.
+    """
+    if len(columns) > len(df.columns):
+        raise ValueError("more target columns than input columns")
+    out = []
+    for src, (name, dtype) in zip(df.columns, columns):
+        value = F.trim(F.col(src)) if dtype != "string" else F.col(src)
+        out.append((value.try_cast(dtype) if lenient else value.cast(dtype)).alias(name))
+    return df.select(*out)
+
+
+def with_constants(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Give every row the values of a one-row result (statistics, parameters).
+
+    The row is fetched once and added as literals, which Catalyst folds into
+    the projection; no join is needed.  Anything but exactly one row is an
+    error, so an unbounded input never reaches the driver.
+    """
+    rows = one_row.limit(2).collect()
+    if len(rows) != 1:
+        raise ValueError(f"expected exactly one row, got {len(rows)}")
+    return df.select("*", *[F.lit(v).alias(k) for k, v in rows[0].asDict().items()])

@@ -14,7 +14,7 @@ from quarry.functions.numeric import INTEGER_PATTERN, numeric_or_zero
 from quarry.functions.text import split_keep_inner
 from quarry.operators import stats
 from quarry.operators.models import kmeans_segments
-from quarry.operators.relational import (count_contains, filter_contains, keep_valid,
+from quarry.operators.relational import (count_contains, drop_equal, filter_contains, keep_valid,
                                          shortest_value)
 from quarry.session import fresh_dir
 from quarry.sources.files import write_text, write_with_quarantine
@@ -35,7 +35,7 @@ def load_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def data_lines(lines: DataFrame) -> DataFrame:
     """Lines other than the header; empty lines stay."""
-    return lines.where(F.col("value") != F.lit(HEADER))
+    return drop_equal(lines, "value", HEADER)
 
 
 def field(c: str, i: int):

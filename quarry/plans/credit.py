@@ -18,7 +18,7 @@ from quarry.functions.numeric import bucket_nearest, parse_number, round_half_up
 from quarry.operators import stats
 from quarry.operators.features import assemble, keyed_split
 from quarry.operators.models import kmeans_segments
-from quarry.operators.relational import keep_valid, rate_by_group
+from quarry.operators.relational import filter_not_prefix, keep_valid, rate_by_group
 from quarry.session import fresh_dir
 from quarry.sources.files import write_with_quarantine
 from quarry.sources.tables import read_table
@@ -57,7 +57,7 @@ def parse_accounts(raw: DataFrame) -> DataFrame:
 
     Junk export rows (ids starting ``aaaaa``) and null ids are skipped.
     """
-    rows = raw.where(F.col("custid").isNotNull() & ~F.col("custid").startswith(JUNK_ID_PREFIX))
+    rows = filter_not_prefix(raw, "custid", JUNK_ID_PREFIX)
     sex_text = F.trim(F.col("sex"))
     typed = rows.select(
         F.to_json(F.struct(*raw.columns)).alias("raw_record"),

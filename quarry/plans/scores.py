@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.operators.relational import drop_containing
 from quarry.session import fresh_dir
 from quarry.sources.files import write_with_quarantine
 from quarry.sources.tables import read_table
@@ -20,7 +21,7 @@ def parse_score_lines(lines: DataFrame) -> DataFrame:
     ethics = F.trim(F.get(f, ETHICS_FIELD)).try_cast("float")
     engagement = F.trim(F.get(f, ENGAGEMENT_FIELD)).try_cast("float")
     ok = (F.size(f) >= ENGAGEMENT_FIELD + 1) & ethics.isNotNull() & engagement.isNotNull()
-    return lines.where(~F.col("value").contains(HEADER_MARKER)).select(
+    return drop_containing(lines, "value", HEADER_MARKER).select(
         F.coalesce(ok, F.lit(False)).alias("ok"), F.get(f, NAME_FIELD).alias("name"),
         ethics.alias("ethics"), engagement.alias("engagement"), "value")
 

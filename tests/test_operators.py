@@ -122,3 +122,29 @@ def test_mean_excluding_header_uses_typed_values(spark):
     x = numeric.numeric_or_zero(F.get(F.split("value", ","), 1))
     got = relational.mean_excluding_header(df, x, F.col("value").contains("Species")).first()
     assert got.mean == 2.0
+
+
+def test_line_filters(spark):
+    df = literals.table_from_values(spark, ["aaaaa1", "12", None, "Emp Name,x", "HDR", "HDR"])
+    assert [r.value for r in relational.filter_not_prefix(df, "value", "aaaaa").collect()] == [
+        "12", "Emp Name,x", "HDR", "HDR"]
+    assert relational.drop_equal(df, "value", "HDR").count() == 3
+    assert relational.drop_containing(df, "value", "Emp Name").count() == 4
+
+
+def test_cast_columns_strict_and_lenient(spark):
+    # Made-up rating rows for the test, one with a malformed number.
+    df = spark.createDataFrame([("1", "7", " 5.0"), ("2", "x", "3")], "_c0 string, _c1 string, _c2 string")
+    cols = [("user", "int"), ("item", "int"), ("rating", "double")]
+    lenient = relational.cast_columns(df, cols, lenient=True).collect()
+    assert [tuple(r) for r in lenient] == [(1, 7, 5.0), (2, None, 3.0)]
+    with pytest.raises(Exception):
+        relational.cast_columns(df, cols).collect()
+
+
+def test_with_constants_needs_exactly_one_row(spark):
+    df = spark.range(3)
+    stats_row = df.agg(F.avg("id").alias("mean"))
+    assert [r.mean for r in relational.with_constants(df, stats_row).collect()] == [1.0, 1.0, 1.0]
+    with pytest.raises(ValueError):
+        relational.with_constants(df, df)
