@@ -8,25 +8,25 @@ from quarry.operators.dataflow import map_rows, reduce_by_key
 from quarry.sources.tables import read_table
 
 
-def _as_count_and_total(row: dict) -> dict:
-    return {"user_id": row["user_id"], "n_ratings": 1, "rating_sum": float(row["rating"])}
-
-
-def _add(a: tuple, b: tuple) -> tuple:
-    return (a[0] + b[0], a[1] + b[1])
-
-
 def user_function_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user: number of ratings and rating total, computed by Python functions.
 
     A row function turns each rating into ``(user_id, 1, rating)`` and an
     associative combiner adds the pairs per user.  The result equals a
-    grouped count and sum, which makes the operators easy to check.
+    grouped count and sum, which makes the operators easy to check.  The two
+    functions are defined here, so they travel to the Python workers by value
+    and the workers need nothing installed beyond pandas.
     """
+    def as_count_and_total(row: dict) -> dict:
+        return {"user_id": row["user_id"], "n_ratings": 1, "rating_sum": float(row["rating"])}
+
+    def add(a: tuple, b: tuple) -> tuple:
+        return (a[0] + b[0], a[1] + b[1])
+
     ratings = read_table(spark, data_dir, "user_ratings").select("user_id", "rating")
-    pairs = map_rows(ratings, _as_count_and_total,
+    pairs = map_rows(ratings, as_count_and_total,
                      "user_id bigint, n_ratings bigint, rating_sum double")
-    return reduce_by_key(pairs, ["user_id"], ["n_ratings", "rating_sum"], _add)
+    return reduce_by_key(pairs, ["user_id"], ["n_ratings", "rating_sum"], add)
 
 
 USER_FUNCTION_TRANSFORM_SQL = """
