@@ -15,6 +15,7 @@ from quarry.functions.text import lower_whitespace_tokens
 from quarry.operators.features import keyed_split, keyed_split_flag
 from quarry.operators.metrics import confusion_matrix
 from quarry.operators.relational import top_k
+from quarry.operators.skew import salted_join
 from quarry.operators.spread import spread
 from quarry.sources.tables import read_table
 
@@ -46,17 +47,20 @@ def term_counts(docs: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("tf"))
 
 
-def tf_idf(docs: DataFrame) -> DataFrame:
+def tf_idf(docs: DataFrame, salt_buckets: int | None = None) -> DataFrame:
     """(msg_id, term, tf, df, weight) with weight = tf * ln((N + 1) / (df + 1)).
 
     Document frequencies are one aggregate row per term, joined back on the
-    term; adaptive execution splits partitions of very common terms.  N is a
-    scalar subquery in the same plan.
+    term.  Very common terms make that join skewed: adaptive execution splits
+    their partitions, and ``salt_buckets`` spreads each term over that many
+    tasks explicitly.  N is a scalar subquery in the same plan.
     """
     tf = term_counts(docs)
     dfreq = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
     n_docs = docs.select(F.count(F.lit(1))).scalar()
-    return tf.join(dfreq, "term").select(
+    joined = (salted_join(tf, dfreq, ["term"], salt_buckets) if salt_buckets
+              else tf.join(dfreq, "term"))
+    return joined.select(
         "msg_id", "term", "tf", "df",
         (F.col("tf") * F.log((n_docs + F.lit(1)) / (F.col("df") + F.lit(1)))).alias("weight"))
 
