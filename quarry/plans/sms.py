@@ -109,17 +109,21 @@ def sms_train_test_split(spark: SparkSession, data_dir: str, seed: int = 42,
 
 
 def sms_spam_classifier(spark: SparkSession, data_dir: str, seed: int = 42,
-                        train_fraction: float = 0.7) -> DataFrame:
+                        train_fraction: float = 0.7, model_path: str | None = None) -> DataFrame:
     """Fit the spam pipeline on training messages; held-out confusion matrix.
 
     The de-duplicated messages are persisted for the IDF and naive Bayes
-    passes and the scoring, then released.
+    passes and the scoring, then released.  With ``model_path`` the fitted
+    pipeline is saved there, to be loaded with ``PipelineModel.load`` and
+    applied to new messages.
     """
     labeled = labeled_messages(load_messages(spark, data_dir)).distinct().persist(
         StorageLevel.MEMORY_AND_DISK)
     try:
         train, test = keyed_split(labeled, ["msg_id"], seed, train_fraction)
         model = spam_pipeline().fit(train)
+        if model_path:
+            model.write().save(model_path)
         cells = confusion_matrix(model.transform(test), "label", "prediction").collect()
     finally:
         labeled.unpersist()

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from quarry.operators.features import keyed_split
 from quarry.plans import sms, texts
 from tests.conftest import assert_matches_sql, assert_same_bag, duck
 
@@ -102,3 +103,15 @@ def test_annotate_treats_unicode_spaces_as_boundaries(spark):
     docs = spark.createDataFrame([(1, "a b.\u0085c")], "doc_id bigint, text string")
     got = [(r.sentence_no, r.token_no, r.token) for r in texts.annotate(docs).orderBy("sentence_no", "token_no").collect()]
     assert got == [(0, 0, "a"), (0, 1, "b"), (0, 2, "."), (1, 0, "c")]
+
+
+def test_saved_spam_model_reloads_with_identical_predictions(spark, sf_dir, tmp_path):
+    from pyspark.ml import PipelineModel
+    path = str(tmp_path / "spam_model")
+    cm = sms.sms_spam_classifier(spark, sf_dir, model_path=path)
+    model = PipelineModel.load(path)
+    labeled = sms.labeled_messages(sms.load_messages(spark, sf_dir)).distinct()
+    _, test = keyed_split(labeled, ["msg_id"], 42, 0.7)
+    again = {(r.label, r.prediction): r.n for r in
+             model.transform(test).groupBy("label", "prediction").count().withColumnRenamed("count", "n").collect()}
+    assert again == {(r.label, r.prediction): r.n for r in cm.collect()}
