@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A field counts as numeric when it entirely matches this pattern.
-NUMERIC_PATTERN = r"^[-+]?[0-9]*\.?[0-9]+$"
+# A field counts as numeric when it entirely matches this pattern (``\z`` is the
+# very end; ``$`` would also accept a trailing line break).
+NUMERIC_PATTERN = r"^[-+]?[0-9]*\.?[0-9]+\z"
 # A whole number with an optional sign.
-INTEGER_PATTERN = r"^[-+]?[0-9]+$"
+INTEGER_PATTERN = r"^[-+]?[0-9]+\z"
 
 
 def _col(c) -> Column:

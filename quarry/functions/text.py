@@ -1,7 +1,9 @@
 """Splitting and tokenising text columns with built-in expressions.
 
 Java's ``String.split`` drops trailing empty pieces, while ``F.split`` keeps
-them.  The helpers below strip trailing separators first so that line and
+them.  End anchors are ``\z``: in Java regular expressions ``$`` also matches
+just before a final line break, which would strip separators that are not
+at the very end.  The helpers below strip trailing separators first so that line and
 word splitting behaves like the former: leading and inner empty pieces stay,
 trailing ones go, and a value made only of separators yields no pieces.
 """
@@ -31,7 +33,7 @@ def _col(c) -> Column:
 
 def strip_trailing(c, sep: str) -> Column:
     """Remove every trailing repetition of the literal separator ``sep``."""
-    return F.regexp_replace(_col(c), "(?:" + re.escape(sep) + ")+$", "")
+    return F.regexp_replace(_col(c), "(?:" + re.escape(sep) + r")+\z", "")
 
 
 def split_keep_inner(c, sep: str) -> Column:
@@ -62,7 +64,7 @@ def lower_whitespace_tokens(c) -> Column:
     null.  This is the tokenisation of ``pyspark.ml.feature.Tokenizer``.
     """
     lowered = F.lower(_col(c))
-    stripped = F.regexp_replace(lowered, JAVA_WHITESPACE + "+$", "")
+    stripped = F.regexp_replace(lowered, JAVA_WHITESPACE + r"+\z", "")
     return F.when(stripped == "", F.array().cast("array<string>")).otherwise(
         F.split(stripped, JAVA_WHITESPACE))
 

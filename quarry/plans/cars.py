@@ -51,7 +51,7 @@ def _parse(lines: DataFrame):
     (read as null).
     """
     rows = data_lines(lines).where(F.col("value") != "").select(
-        "line_no", "value", F.split(F.regexp_replace("value", ",+$", ""), ",").alias("_f"))
+        "line_no", "value", F.split(F.regexp_replace("value", r",+\z", ""), ",").alias("_f"))
     f = F.col("_f")
     ints = {n: F.when(F.get(f, i).rlike(INTEGER_PATTERN), F.get(f, i).try_cast("int"))
             for i, n in enumerate(INT_FIELDS, start=7)}
@@ -132,7 +132,7 @@ def car_line_tokens(spark: SparkSession, data_dir: str, needle: str = "sedan") -
 def car_line_cleanse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Doors as a digit and drive upper-cased, printed as ``[a, b, ...]``."""
     rows = data_lines(load_lines(spark, data_dir)).select(
-        "line_no", F.split(F.regexp_replace("value", ",+$", ""), ",").alias("_f"))
+        "line_no", F.split(F.regexp_replace("value", r",+\z", ""), ",").alias("_f"))
     fixed = F.transform("_f", lambda x, i: F.when(i == 3, F.when(x == "two", "2").otherwise("4"))
                         .when(i == 5, F.upper(x)).otherwise(x))
     cleansed = F.concat(F.lit("["), F.array_join(fixed, ", "), F.lit("]")).alias("cleansed")

@@ -47,7 +47,7 @@ def tweet_sms_shared_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame
 def hashtags(c) -> Column:
     """Lower-cased hashtags of a post: space-separated words starting with '#',
     with trailing punctuation removed, at least one character after the '#'."""
-    words = F.transform(space_words(c), lambda w: F.regexp_replace(F.lower(w), r"[.,!?;:]+$", ""))
+    words = F.transform(space_words(c), lambda w: F.regexp_replace(F.lower(w), r"[.,!?;:]+\z", ""))
     return F.filter(words, lambda w: w.rlike(r"^#.+"))
 
 

@@ -148,3 +148,10 @@ def test_with_constants_needs_exactly_one_row(spark):
     assert [r.mean for r in relational.with_constants(df, stats_row).collect()] == [1.0, 1.0, 1.0]
     with pytest.raises(ValueError):
         relational.with_constants(df, df)
+
+
+def test_end_anchors_ignore_a_final_line_break(spark):
+    df = spark.createDataFrame([("33\n",), ("33",), (",\n",)], "v string")
+    r = df.select(numeric.is_numeric("v").alias("n"), text.split_keep_inner("v", ",").alias("p")).collect()
+    assert [x.n for x in r] == [False, True, False]
+    assert r[2].p == ["", "\n"]
