@@ -1,4 +1,4 @@
-"""Splitting and tokenising text columns with built-in expressions.
+r"""Splitting and tokenising text columns with built-in expressions.
 
 Java's ``String.split`` drops trailing empty pieces, while ``F.split`` keeps
 them.  End anchors are ``\z``: in Java regular expressions ``$`` also matches
