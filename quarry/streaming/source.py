@@ -22,12 +22,17 @@ def stream_table(spark: SparkSession, path: str, max_files_per_trigger: int | No
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    cores = spark.sparkContext.defaultParallelism
     if os.path.isfile(path):
-        # One file is read by one task per row group; spread its rows so the
-        # per-row work that follows uses every core.
         stream = reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
-        return stream.repartition(spark.sparkContext.defaultParallelism)
-    return reader.parquet(path)
+        narrow = True
+    else:
+        stream = reader.parquet(path)
+        narrow = bool(max_files_per_trigger) and max_files_per_trigger < cores
+    # A micro-batch of fewer files than cores is read by few tasks (one per
+    # file and row group); spread its rows so the per-row work that follows
+    # uses every core.  Batches of many files need no extra shuffle.
+    return stream.repartition(cores) if narrow else stream
 
 
 def stream_text_lines(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None
