@@ -24,30 +24,69 @@ from quarry.sources.tables import read_table
 END_ID = 1
 _SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 _SEPARATORS = re.compile(r"[\x1c-\x1f]")
-_CACHE_WORDS = 400_000
+# A word of western European letters and the marks after it: its parts are encoded apart, and lower-casing is safe.
+_SIMPLE = re.compile(r"([A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\xff]+)([!-&(-/:-@\[-`{-~]*)")
+_CACHE_WORDS = 150_000
+
+
+def byte_alphabet() -> dict[int, str]:
+    """Printable character of every byte, as byte-level vocabularies write them.
+
+    Printable Latin-1 characters stand for themselves; the other bytes get the
+    characters from code point 256 on, in order.
+    """
+    itself = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = [b for b in range(256) if b not in itself]
+    return {b: chr(b) for b in itself} | {b: chr(256 + i) for i, b in enumerate(others)}
 
 
 class WordEncoder:
-    """Token ids of texts, for a tokenizer whose tokens never span white space.
+    """Token ids of texts, for a lower-casing tokenizer whose tokens never span white space.
 
     Distinct words are encoded once and remembered; the ids of a text are the
-    ids of its words in order, as little-endian 32-bit integers.
+    ids of its words in order, as little-endian 32-bit integers.  Common words are
+    taken apart into letters and trailing marks, which have far fewer distinct
+    values, and go straight to the merge step; all others take the whole way.
     """
 
     def __init__(self, path: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the cores are busy with other tasks
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._known: dict[str, bytes] = {"": b""}
+        self._merge, self._alphabet = self._tokenizer.model.tokenize, byte_alphabet()
+        self._known: dict[str, bytes] = {}
+        self._letters: dict[str, bytes] = {}
+        self._marks: dict[str, bytes] = {"": b""}
+
+    def _whole(self, word: str) -> bytes:
+        return np.array(self._tokenizer.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
+
+    def _word(self, word: str) -> bytes:
+        simple = _SIMPLE.fullmatch(word)
+        if not simple:
+            return self._whole(word)
+        letters, marks = simple[1].lower(), simple[2]
+        if letters not in self._letters:
+            units = letters if letters.isascii() else letters.encode().decode("latin-1").translate(self._alphabet)
+            self._letters[letters] = b"".join(t.id.to_bytes(4, "little") for t in self._merge(units))
+        if marks not in self._marks:
+            self._marks[marks] = self._whole(marks)
+        return self._letters[letters] + self._marks[marks]
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
-        split = [(_SPACE.split(t) if _SEPARATORS.search(t) else t.split()) if t else [] for t in texts]
-        if len(self._known) > _CACHE_WORDS:
-            self._known = {"": b""}
-        new = [w for w in set().union(*split) if w not in self._known]
-        for word, found in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self._known[word] = np.array(found.ids, dtype="<u4").tobytes()
-        return [b"".join(map(self._known.__getitem__, words)) for words in split]
+        found = []
+        for store in (self._known, self._letters, self._marks):
+            if len(store) > _CACHE_WORDS:
+                store.clear()
+        self._marks[""] = b""
+        known = self._known
+        for text in texts:
+            words = (_SPACE.split(text) if _SEPARATORS.search(text) else text.split()) if text else []
+            for word in set(words).difference(known):
+                known[word] = self._word(word)
+            found.append(b"".join(map(known.__getitem__, words)))
+        return found
 
 
 class Packer:
@@ -100,7 +139,7 @@ class Packer:
 def pack_sequences(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text",
                    prompt_col: str | None = None, max_tokens: int = 2048, max_segments: int = 256,
                    max_loss_tokens: int | None = None, end_id: int = END_ID, min_piece: int = 8,
-                   waiting_sequences: int = 256) -> DataFrame:
+                   waiting_sequences: int = 128) -> DataFrame:
     """Tokenize examples and pack them into sequences; one row per placed piece.
 
     An example is its optional prompt, which bears no loss, then its text, then
@@ -133,8 +172,8 @@ def pack_sequences(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
                 pieces = packer.fill(max_tokens if left >= max_tokens else 1 << (left.bit_length() - 1))
                 out += [(*p, sequence) for p in pieces]
                 sequence += 1
-            for at in range(0, len(out), 4096):
-                keys, starts, ids, totals, offsets, sequences = zip(*out[at:at + 4096])
+            for at in range(0, len(out), 1024):
+                keys, starts, ids, totals, offsets, sequences = zip(*out[at:at + 1024])
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(keys, key_type), pa.array(starts, pa.int64()), pa.array(ids, pa.binary()),
                      pa.array(totals, pa.int64()), pa.array(sequences, pa.int64()), pa.array(offsets, pa.int64())],
