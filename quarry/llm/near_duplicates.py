@@ -18,6 +18,7 @@ exact similarity from the texts.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -30,11 +31,12 @@ from quarry.session import fresh_dir
 from quarry.sources.files import write_table
 from quarry.sources.tables import read_table
 
-BANDS, BAND_ROWS = 20, 8
+BANDS, BAND_ROWS = 24, 8
 REGISTERS = BANDS * BAND_ROWS
 _STEP = np.uint64(0x9E3779B97F4A7C15)
-# Of 128 one-bit summaries, documents of similarity 0.8 differ in 13 on average and in over 28 once in 100,000 times.
-MAX_BITS = 28
+# A digest keeps three bits of each register, one bit of all registers per plane.  At similarity 0.8 on average 34 of
+# the 192 registers differ in a digest, and more than 54 once in 10,000 times.
+PLANES, PLANE_WORDS, MAX_DIFFERENT = 3, REGISTERS // 64, 54
 
 
 def registers(doc: np.ndarray, shingle: np.ndarray, weight: np.ndarray, n_docs: int) -> np.ndarray:
@@ -62,9 +64,13 @@ def registers(doc: np.ndarray, shingle: np.ndarray, weight: np.ndarray, n_docs:
 
 
 def sketch(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """(id, n_shingles, set_a, set_b, bits_a, bits_b, bands) of every text that has words."""
+    """(id, n_shingles, set_a, set_b, digest, bands) of every text that has words."""
     chosen = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
 
+    def lists(rows: np.ndarray) -> pa.Array:
+        return pa.ListArray.from_arrays(pa.array(np.arange(0, rows.size + 1, rows.shape[1], dtype=np.int32)),
+                                        pa.array(rows.reshape(-1)))
+
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in slices(whole, 2048):
@@ -79,19 +85,18 @@ def sketch(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
                 weighted = mix(shingle + count.astype(np.uint64) * _STEP)
                 sets = [np.add.reduceat(x, begins).view(np.int64) for x in (weighted, mix(weighted ^ _STEP))]
                 mixed = mix(signature[some] ^ _STEP)
-                bits = np.packbits((mixed[:, :128] & np.uint64(1)).astype(np.uint8), axis=1).view(np.int64)
+                planes = [(mixed >> np.uint64(k)) & np.uint64(1) for k in range(PLANES)]
+                digest = np.packbits(np.concatenate(planes, axis=1).astype(np.uint8), axis=1).view(np.int64)
                 factors = mix(np.arange(1, BAND_ROWS + 1, dtype=np.uint64)) | np.uint64(1)
                 bands = mix((mixed.reshape(len(some), BANDS, BAND_ROWS) * factors).sum(axis=2, dtype=np.uint64))
-                offsets = np.arange(0, len(some) * BANDS + 1, BANDS, dtype=np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(pa.array(some)), pa.array(sizes[some]), *(pa.array(x) for x in sets),
-                     pa.array(np.ascontiguousarray(bits[:, 0])), pa.array(np.ascontiguousarray(bits[:, 1])),
-                     pa.ListArray.from_arrays(pa.array(offsets), pa.array(bands.reshape(-1).view(np.int64)))],
-                    names=["id", "n_shingles", "set_a", "set_b", "bits_a", "bits_b", "bands"])
+                     lists(digest), lists(bands.view(np.int64))],
+                    names=["id", "n_shingles", "set_a", "set_b", "digest", "bands"])
 
     id_type = chosen.schema["id"].dataType.simpleString()
     return chosen.mapInArrow(summarise, f"id {id_type}, n_shingles bigint, set_a bigint, set_b bigint, "
-                                        "bits_a bigint, bits_b bigint, bands array<bigint>")
+                                        "digest array<bigint>, bands array<bigint>")
 
 
 def probability_jaccard(a: np.ndarray, x: np.ndarray, b: np.ndarray, y: np.ndarray) -> float:
@@ -116,8 +121,8 @@ def probability_jaccard(a: np.ndarray, x: np.ndarray, b: np.ndarray, y: np.ndarr
 
 def similar_pairs(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
     """Those of ``pairs`` (a, b) whose texts have at least the given similarity."""
-    both = (pairs.join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
-            .join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
+    both = (pairs.join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")).hint("merge"), "b")
+            .join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")).hint("merge"), "a")
             .select("a", "b", "text_a", "text_b"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,8 +147,8 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """Group of every document: (id, group_id), the group being named by its lowest id.
 
     Documents are in one group when a chain of pairs, each of at least ``threshold``
-    similarity, connects them.  With 20 bands of 8 registers a pair of similarity
-    0.8 shares a bucket with probability 0.97, one of 0.9 with 0.99999.  A document
+    similarity, connects them.  With 24 bands of 8 registers a pair of similarity
+    0.8 shares a bucket with probability 0.99, one of 0.9 with 0.999999.  A document
     without words is a group of its own.  Every input row gives one row; rows with
     equal ids count as copies of each other.
     """
@@ -154,23 +159,25 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     sketches = stored(sketch(docs.where(F.col(id_col).isNotNull()), id_col, text_col), "sketches")
     classes = stored(sketches.groupBy("set_a", "set_b", "n_shingles").agg(
-        F.min("id").alias("id"), F.min("bits_a").alias("bits_a"), F.min("bits_b").alias("bits_b"),
-        F.first("bands").alias("bands")), "classes")
-    placed = classes.select("id", "n_shingles", "bits_a", "bits_b", F.posexplode("bands").alias("band", "bucket"))
+        F.min("id").alias("id"), F.first("digest").alias("digest"), F.first("bands").alias("bands")), "classes")
+    placed = classes.select("id", F.posexplode("bands").alias("band", "bucket"))
     crowded = placed.groupBy("band", "bucket").agg(F.count("*").alias("n")).where("n > 1")
-    shared = stored(placed.join(crowded, ["band", "bucket"]), "buckets")
+    places = stored(placed.join(crowded, ["band", "bucket"]), "places")
+    reach = places.groupBy("id").agg(F.sum("n").alias("reach"))
+    shared = stored(places.drop("n").join(reach.join(classes.select("id", "digest"), "id"), "id"), "buckets")
+    centre = (shared.groupBy("band", "bucket").agg(F.max(F.struct("reach", "id", "digest")).alias("c"))
+              .select("band", "bucket", "c.id", "c.digest"))
+    # Merge joins here and below: the text side is large at any scale that matters, and merge joins split hot keys.
+    texts = stored(docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
+                   .join(reach.select("id").hint("merge"), "id", "left_semi").dropDuplicates(["id"]), "texts")
 
     def may_match(x: str, y: str) -> Column:
-        differ = F.bit_count(F.col(f"{x}.bits_a").bitwiseXOR(F.col(f"{y}.bits_a"))) + F.bit_count(
-            F.col(f"{x}.bits_b").bitwiseXOR(F.col(f"{y}.bits_b")))
-        return differ <= MAX_BITS
-
-    reach = shared.groupBy("id").agg(F.sum("n").alias("reach"))
-    centre = (shared.join(reach, "id").groupBy("band", "bucket")
-              .agg(F.max(F.struct("reach", "id", "bits_a", "bits_b")).alias("c"))
-              .select("band", "bucket", "c.id", "c.bits_a", "c.bits_b"))
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    texts = texts.join(shared.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"])
+        def word(side: str, plane: int, at: int) -> Column:
+            return F.get(F.col(f"{side}.digest"), F.lit(plane * PLANE_WORDS + at))
+
+        return sum((F.bit_count(reduce(Column.bitwiseOR, [
+            word(x, plane, at).bitwiseXOR(word(y, plane, at)) for plane in range(PLANES)]))
+            for at in range(PLANE_WORDS)), F.lit(0)) <= MAX_DIFFERENT
 
     def pairs(left: DataFrame, right: DataFrame, condition: Column) -> DataFrame:
         return (left.alias("x").join(right.alias("y"), ["band", "bucket"]).where(condition & may_match("x", "y"))
