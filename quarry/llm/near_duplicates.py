@@ -32,11 +32,11 @@ from quarry.sources.files import write_table
 from quarry.sources.tables import read_table
 
 BANDS, BAND_ROWS = 24, 8
-REGISTERS = BANDS * BAND_ROWS
+REGISTERS = 320  # the first 192 make up the bands
 _STEP = np.uint64(0x9E3779B97F4A7C15)
-# A digest keeps three bits of each register, one bit of all registers per plane.  At similarity 0.8 on average 34 of
-# the 192 registers differ in a digest, and more than 54 once in 10,000 times.
-PLANES, PLANE_WORDS, MAX_DIFFERENT = 3, REGISTERS // 64, 54
+# A digest keeps three bits of each register, one bit of all registers per plane.  At similarity 0.8 on average 56 of
+# the 320 registers differ in a digest, and more than 81 once in 10,000 times.
+PLANES, PLANE_WORDS, MAX_DIFFERENT = 3, REGISTERS // 64, 81
 
 
 def registers(doc: np.ndarray, shingle: np.ndarray, weight: np.ndarray, n_docs: int) -> np.ndarray:
@@ -88,7 +88,7 @@ def sketch(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
                 planes = [(mixed >> np.uint64(k)) & np.uint64(1) for k in range(PLANES)]
                 digest = np.packbits(np.concatenate(planes, axis=1).astype(np.uint8), axis=1).view(np.int64)
                 factors = mix(np.arange(1, BAND_ROWS + 1, dtype=np.uint64)) | np.uint64(1)
-                bands = mix((mixed.reshape(len(some), BANDS, BAND_ROWS) * factors).sum(axis=2, dtype=np.uint64))
+                bands = mix((mixed[:, :BANDS * BAND_ROWS].reshape(len(some), BANDS, BAND_ROWS) * factors).sum(axis=2, dtype=np.uint64))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(pa.array(some)), pa.array(sizes[some]), *(pa.array(x) for x in sets),
                      lists(digest), lists(bands.view(np.int64))],
