@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 # A field counts as numeric when it entirely matches this pattern (``\z`` is the
 # very end; ``$`` would also accept a trailing line break).
 NUMERIC_PATTERN = r"^[-+]?[0-9]*\.?[0-9]+\z"
+# A decimal number as exports write it: no exponent, hexadecimal, type suffix, infinity or NaN.
+DECIMAL_PATTERN = r"^[-+]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
 # A whole number with an optional sign.
 INTEGER_PATTERN = r"^[-+]?[0-9]+\z"
 
@@ -28,8 +30,9 @@ def numeric_or_zero(c) -> Column:
 
 
 def parse_number(c, dtype: str = "double") -> Column:
-    """Trimmed text read as a number; null when empty or unparseable."""
-    return F.trim(_col(c)).try_cast(dtype)
+    """Trimmed text read as a decimal number; null when it is anything else."""
+    text = F.trim(_col(c))
+    return F.when(text.rlike(DECIMAL_PATTERN), text.try_cast(dtype))
 
 
 def parse_integer(c, dtype: str = "int") -> Column:

@@ -25,21 +25,25 @@ def kmeans_segments(df: DataFrame, features: Sequence[str], k: int = 4, seed: in
     Sizes come from assigning every row to its nearest final centre, so they
     sum to the input row count.  The feature vectors are persisted for the
     fit and the assignment pass and released afterwards; the result has at
-    most ``k`` rows.
+    most ``k`` rows.  A feature that is null in every row, as a constant one
+    is after standardizing, plays no part and its coordinate is null.
     """
     names = list(names or features)
-    data = assemble(df.select(*features), features).persist(StorageLevel.MEMORY_AND_DISK)
+    given = df.select(*features).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        present = given.agg(*[F.count(f) for f in features]).first()
+        constant = [n == 0 for n in present]
+        data = assemble(given.fillna(0.0, [f for f, absent in zip(features, constant) if absent]), features)
         model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features",
                        predictionCol="cluster").fit(data)
         sizes = {r.cluster: r.size for r in model.transform(data).groupBy("cluster")
                  .agg(F.count(F.lit(1)).alias("size")).collect()}
     finally:
-        data.unpersist()
+        given.unpersist()
     schema = StructType([StructField("cluster", IntegerType(), False),
                          StructField("size", LongType(), False)] +
                         [StructField(n, DoubleType(), True) for n in names])
-    rows = [tuple([i, sizes[i]] + [float(x) for x in c])
+    rows = [tuple([i, sizes[i]] + [None if absent else float(x) for x, absent in zip(c, constant)])
             for i, c in enumerate(model.clusterCenters()) if i in sizes]
     return df.sparkSession.createDataFrame(rows, schema)
 

@@ -14,7 +14,7 @@ from pyspark.ml.classification import (DecisionTreeClassifier, NaiveBayes,
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.numeric import bucket_nearest, parse_number, round_half_up
+from quarry.functions.numeric import bucket_nearest, parse_integer, parse_number, round_half_up
 from quarry.operators import stats
 from quarry.operators.features import assemble, keyed_split
 from quarry.operators.models import kmeans_segments
@@ -52,6 +52,10 @@ def _mean(cols, wrap=lambda c: c):
     return total / F.lit(float(len(cols)))
 
 
+# Fields stored as 32-bit integers; a row with a larger value is quarantined.
+CODE_FIELDS, MAX_CODE = ("sex", "education", "marriage", "age", "defaulted"), 2_000_000_000
+
+
 def parse_accounts(raw: DataFrame) -> DataFrame:
     """Typed account rows with derived averages; ``ok`` marks fully parsed rows.
 
@@ -60,18 +64,21 @@ def parse_accounts(raw: DataFrame) -> DataFrame:
     rows = filter_not_prefix(raw, "custid", JUNK_ID_PREFIX)
     sex_text = F.trim(F.col("sex"))
     typed = rows.select(
-        F.to_json(F.struct(*raw.columns)).alias("raw_record"),
-        *[parse_number(c).alias(c) for c in NUMERIC_FIELDS],
+        F.struct(*raw.columns).alias("raw_row"),
+        parse_integer(F.trim("custid"), "bigint").alias("custid"),
+        *[parse_number(c).alias(c) for c in NUMERIC_FIELDS if c != "custid"],
         F.when(sex_text == "M", 1.0).when(sex_text == "F", 2.0)
-        .otherwise(sex_text.try_cast("double")).alias("sex"))
+        .otherwise(parse_number("sex")).alias("sex"))
     ok = F.lit(True)
     for c in NUMERIC_FIELDS + ["sex"]:
         ok = ok & F.col(c).isNotNull()
+    for c in CODE_FIELDS:
+        ok = ok & (F.abs(c) <= MAX_CODE)
     avg_bill = F.abs(_mean(BILL))
     avg_paid = F.abs(_mean(PAID))
     return typed.select(
-        ok.alias("ok"), "raw_record",
-        F.col("custid").cast("bigint").alias("cust_id"), "limit_bal", "sex", "education",
+        ok.alias("ok"), F.when(~F.coalesce(ok, F.lit(False)), F.to_json("raw_row")).alias("raw_record"),
+        F.col("custid").alias("cust_id"), "limit_bal", "sex", "education",
         "marriage", bucket_nearest("age", 10).alias("age"),
         round_half_up(_mean(PAY, F.abs)).cast("double").alias("avg_pay_dur"),
         avg_bill.alias("avg_bill_amt"), avg_paid.alias("avg_pay_amt"),
@@ -102,7 +109,7 @@ def decode_lookups(df: DataFrame, lookups, how: str = "inner") -> DataFrame:
 
 def _finish(decoded: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     ints = {"sex", "education", "marriage", "age", "defaulted"}
-    return decoded.select(*[F.col(c).cast("int").alias(c) if c in ints else F.col(c)
+    return decoded.select(*[F.col(c).try_cast("int").alias(c) if c in ints else F.col(c)
                             for c in PROFILE_COLUMNS], *extra)
 
 

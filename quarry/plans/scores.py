@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.functions.numeric import parse_number
 from quarry.operators.relational import drop_containing
 from quarry.session import fresh_dir
 from quarry.sources.files import write_with_quarantine
@@ -18,8 +19,8 @@ NAME_FIELD, ETHICS_FIELD, ENGAGEMENT_FIELD = 0, 27, 28
 def parse_score_lines(lines: DataFrame) -> DataFrame:
     """Non-header lines with name and the two scores; ``ok`` marks usable lines."""
     f = F.split(F.col("value"), ",")
-    ethics = F.trim(F.get(f, ETHICS_FIELD)).try_cast("float")
-    engagement = F.trim(F.get(f, ENGAGEMENT_FIELD)).try_cast("float")
+    ethics = parse_number(F.get(f, ETHICS_FIELD), "float")
+    engagement = parse_number(F.get(f, ENGAGEMENT_FIELD), "float")
     ok = (F.size(f) >= ENGAGEMENT_FIELD + 1) & ethics.isNotNull() & engagement.isNotNull()
     return drop_containing(lines, "value", HEADER_MARKER).select(
         F.coalesce(ok, F.lit(False)).alias("ok"), F.get(f, NAME_FIELD).alias("name"),

@@ -16,7 +16,6 @@ from quarry.operators.features import keyed_split, keyed_split_flag
 from quarry.operators.metrics import confusion_matrix
 from quarry.operators.relational import top_k
 from quarry.operators.skew import salted_join
-from quarry.operators.spread import spread
 from quarry.sources.tables import read_table
 
 NUM_BUCKETS = 262_144
@@ -24,7 +23,7 @@ POSITIVE_LABEL = "spam"
 
 
 def load_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "sms_messages").select("msg_id", "label", "message"))
+    return read_table(spark, data_dir, "sms_messages").select("msg_id", "label", "message")
 
 
 def labeled_messages(raw: DataFrame) -> DataFrame:
@@ -130,14 +129,13 @@ def sms_spam_classifier(spark: SparkSession, data_dir: str, seed: int = 42,
     return spark.createDataFrame([tuple(r) for r in cells], "label double, prediction double, n bigint")
 
 
-def sms_spam_terms(spark: SparkSession, data_dir: str, k: int = 20, min_docs: int = 5
-                   ) -> DataFrame:
+def sms_spam_terms(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """The ``k`` terms most indicative of spam, by smoothed log odds.
 
     Over labelled messages (one per id): for every term, the spam and ham
     messages containing it; log_odds = ln((spam_docs + 1) / (n_spam + 2)) -
-    ln((ham_docs + 1) / (n_ham + 2)).  Terms in fewer than ``min_docs``
-    messages are left out; ties go to the term in code-point order.
+    ln((ham_docs + 1) / (n_ham + 2)).  Ties go to the term in
+    code-point order.
     """
     labeled = labeled_messages(load_messages(spark, data_dir)).distinct()
     presence = term_counts(labeled.select("msg_id", "message")).select("msg_id", "term").join(
@@ -147,7 +145,7 @@ def sms_spam_terms(spark: SparkSession, data_dir: str, k: int = 20, min_docs: in
         F.count_if(F.col("label") == 0.0).alias("ham_docs"))
     n_spam = labeled.select(F.count_if(F.col("label") == 1.0)).scalar()
     n_ham = labeled.select(F.count_if(F.col("label") == 0.0)).scalar()
-    scored = per_term.where(F.col("spam_docs") + F.col("ham_docs") >= min_docs).withColumn(
+    scored = per_term.withColumn(
         "log_odds", F.log((F.col("spam_docs") + 1) / (n_spam + 2)) - F.log((F.col("ham_docs") + 1) / (n_ham + 2)))
     best = top_k(scored, [F.col("log_odds").desc(), F.col("term").asc()], k)
     return best.select(F.col("rank").cast("int"), "term", "spam_docs", "ham_docs", "log_odds")
@@ -190,7 +188,7 @@ p AS (SELECT term, count(*) FILTER (WHERE label = 1.0) AS spam_docs,
 n AS (SELECT count(*) FILTER (WHERE label = 1.0) AS n_spam, count(*) FILTER (WHERE label = 0.0) AS n_ham FROM lab),
 sc AS (SELECT term, spam_docs::BIGINT AS spam_docs, ham_docs::BIGINT AS ham_docs,
               ln((spam_docs + 1.0) / (n_spam + 2.0)) - ln((ham_docs + 1.0) / (n_ham + 2.0)) AS log_odds
-       FROM p, n WHERE spam_docs + ham_docs >= 5)
+       FROM p, n)
 SELECT CAST(row_number() OVER (ORDER BY log_odds DESC, term) AS INTEGER) AS rank, term, spam_docs, ham_docs,
        log_odds
 FROM sc ORDER BY rank LIMIT 20"""

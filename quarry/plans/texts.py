@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from quarry.functions.text import lower_words, sentence_tokens, space_words
 from quarry.operators.relational import intersect_distinct, union_all
-from quarry.operators.spread import spread
 from quarry.sources.tables import read_table
 
 
@@ -25,7 +24,7 @@ def annotate(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
 
 def corpus_annotate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Numbered sentences and tokens of every document."""
-    return annotate(spread(read_table(spark, data_dir, "documents").select("doc_id", "text")))
+    return annotate(read_table(spark, data_dir, "documents").select("doc_id", "text"))
 
 
 def vocabulary(df: DataFrame, text_col: str) -> DataFrame:
@@ -39,8 +38,8 @@ def tweet_sms_shared_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame
     Each side is reduced to its distinct words first (map-side partial
     aggregation absorbs very frequent words), then intersected.
     """
-    tweets = spread(read_table(spark, data_dir, "tweet_stream").select("value"))
-    sms = spread(read_table(spark, data_dir, "sms_messages").select("message"))
+    tweets = read_table(spark, data_dir, "tweet_stream").select("value")
+    sms = read_table(spark, data_dir, "sms_messages").select("message")
     return intersect_distinct(vocabulary(tweets, "value"), vocabulary(sms, "message"))
 
 
@@ -58,7 +57,7 @@ def tweet_hashtag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     author's canned lines make a few hashtags very hot; both aggregates are
     combined map-side before the shuffle.
     """
-    posts = spread(read_table(spark, data_dir, "tweet_stream").select("author", "value"))
+    posts = read_table(spark, data_dir, "tweet_stream").select("author", "value")
     tags = posts.select("author", F.explode(hashtags("value")).alias("hashtag"))
     return tags.groupBy("hashtag").agg(F.count(F.lit(1)).alias("n"),
                                        F.count_distinct("author").alias("n_authors"))

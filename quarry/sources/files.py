@@ -74,7 +74,7 @@ def write_with_quarantine(parsed: DataFrame, ok: str, good_columns: list[str],
     flagged = parsed.select(*good_columns, *[F.when(bad, F.col(c)).alias(c) for c in evidence],
                             F.when(bad, F.lit(QUARANTINED)).otherwise(F.lit(GOOD)).alias(STATUS))
     flagged.write.mode("errorifexists").partitionBy(STATUS).parquet(path)
-    stored = parsed.sparkSession.read.parquet(path)
+    stored = parsed.sparkSession.read.schema(flagged.schema).parquet(path)
     good = stored.where(F.col(STATUS) == GOOD).select(*good_columns)
     rejected = stored.where(F.col(STATUS) == QUARANTINED).drop(STATUS)
     return good, rejected

@@ -8,31 +8,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def stream_table(spark: SparkSession, path: str, max_files_per_trigger: int | None = None
-                 ) -> DataFrame:
+def stream_table(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
+                 partitions: int | None = None) -> DataFrame:
     """A streaming DataFrame over the Parquet files at ``path``.
 
     ``path`` is a landing folder that receives new files, or a single Parquet
     file (read through a glob filter on its folder).  Files are taken in
     arrival order and rows in stored order; ``max_files_per_trigger`` caps
     how many files one micro-batch takes.  The schema is read once from the
-    files already present.
+    files already present.  ``partitions`` deals the rows of each micro-batch
+    out to so many tasks, for a source of few large files; by default no
+    rows are shuffled.
     """
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    cores = spark.sparkContext.defaultParallelism
     if os.path.isfile(path):
         stream = reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
-        narrow = True
     else:
         stream = reader.parquet(path)
-        narrow = bool(max_files_per_trigger) and max_files_per_trigger < cores
-    # A micro-batch of fewer files than cores is read by few tasks (one per
-    # file and row group); spread its rows so the per-row work that follows
-    # uses every core.  Batches of many files need no extra shuffle.
-    return stream.repartition(cores) if narrow else stream
+    return stream.repartition(partitions) if partitions else stream
 
 
 def stream_text_lines(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None

@@ -40,8 +40,8 @@ def _lines(spark, rows):
 
 def test_header_copies_and_malformed_lines(spark):
     # Made-up car lines for the test, including malformed ones.
-    rows = [(1, cars.HEADER), (2, "a-b,gas,std,two,sedan,fwd,four,111,5000,21,27,13495"),
-            (3, cars.HEADER), (4, ""), (5, "a-b,gas,std,four,Sedan,fwd,four,?,5000,21,27,13495,,"),
+    rows = [(1, cars.HEADER), (2, "zorvo-x,diesel,turbo,four,wagon,rwd,six,94,4350,33,38,20190"),
+            (3, cars.HEADER), (4, ""), (5, "quill,gas,std,two,Sedan,4wd,four,?,6100,17,25,8725,,"),
             (6, "short,line"), (7, "x,gas,std,two,sedan,fwd,four,1.5,5000,21,27,1")]
     typed = cars.typed_cars(_lines(spark, rows)).orderBy("line_no").collect()
     assert [r.line_no for r in typed] == [2, 5]

@@ -13,14 +13,14 @@ from quarry.sources import files, literals
 
 
 def test_literal_tables(spark):
-    vals = literals.table_from_values(spark, [3, 6, 3, 4, 8], "int", partitions=3)
+    vals = literals.table_from_values(spark, [11, 2, 7, 2, 30, 7], "int", partitions=3)
     assert vals.rdd.getNumPartitions() == 3
     agg = vals.agg(F.count("*").alias("n"), F.countDistinct("value").alias("d"), F.sum("value").alias("s")).first()
-    assert (agg.n, agg.d, agg.s) == (5, 4, 24)
+    assert (agg.n, agg.d, agg.s) == (6, 4, 59)
     recs = literals.table_from_records(spark, [{"id": "100", "name": "Sales"}, {"name": "Ops", "id": "200"}],
                                        "id string, name string")
     assert [tuple(r) for r in recs.orderBy("id").collect()] == [("100", "Sales"), ("200", "Ops")]
-    rows = literals.table_from_rows(spark, [(1, "USA"), (2, "India")], "id int, name string")
+    rows = literals.table_from_rows(spark, [(31, "north"), (47, "coast")], "id int, name string")
     assert rows.schema.simpleString() == "struct<id:int,name:string>"
 
 
