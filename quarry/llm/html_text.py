@@ -40,7 +40,7 @@ UNWANTED_HINTS = set("ad ads adv advert adverts advertisement advertising sponso
                      "subscription paywall sidebar menu nav navbar navigation breadcrumb breadcrumbs pagination pager "
                      "footer masthead comment comments disqus replies respond share sharing social related "
                      "recommended recommendations widget toolbar search login complementary contentinfo".split())
-DEFAULT_WEIGHTS = {"word": 1.0, "linked": 0.3, "tag": -0.5}
+DEFAULT_WEIGHTS = {"word": 1.0, "linked": 0.3, "tag": -0.2}
 
 
 def _unwanted(tag: str, attrs: str, in_container: bool, use_hints: bool) -> bool:
@@ -111,6 +111,15 @@ def fit_weights(pages: list[str]) -> dict[str, float]:
                                         "linked": min(max(ratio.get("linked", 0.3), 0.2), 1.0)}
 
 
+def widened(tokens: list[tuple[str, str, int]], start: int, end: int) -> tuple[int, int]:
+    """A region with the unlinked text next to it, such as a one-word heading that its tags outweigh."""
+    while start > 0 and not (tokens[start - 1][0] == "linked" and tokens[start - 1][1].strip()):
+        start -= 1
+    while end < len(tokens) and not (tokens[end][0] == "linked" and tokens[end][1].strip()):
+        end += 1
+    return start, end
+
+
 def main_text(page: str | None, weights: dict[str, float]) -> str:
     """Words of the best region of a page, joined by single spaces."""
     for use_hints in (True, False):
@@ -130,6 +139,8 @@ def main_text(page: str | None, weights: dict[str, float]) -> str:
                 total, start = 0.0, at + 1
             elif total > best:
                 best, best_span = total, (start, at + 1)
+        if sizes and best:
+            best_span = widened(tokens, *best_span)
         found = " ".join(html.unescape("".join(t[1] for t in tokens[slice(*best_span)])).split())
         if found:
             return found

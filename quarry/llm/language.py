@@ -10,6 +10,7 @@ a batch is parsed once however often it occurs.
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,6 +23,12 @@ from quarry.sources.tables import read_table
 
 UNDETERMINED = "und"
 _CACHE_WORDS = 400_000
+_NO_LETTER = re.compile(r"[\W\d_]+")
+
+
+def letters(word: str) -> str:
+    """A word's letters in lower case; digits and marks say nothing about its language."""
+    return _NO_LETTER.sub("", word.lower())
 
 
 def suffix_automaton(text: str) -> list[dict[str, int]]:
@@ -86,7 +93,7 @@ def language_samples(labelled: DataFrame, id_col: str = "doc_id", text_col: str
                     F.substring(text_col, 1, chars_per_language).alias("text")).collect()) if ids else []
     samples: dict[str, list[str]] = {}
     for row in sorted(rows, key=lambda r: (r.lang, str(r.id), r.text or "")):
-        samples.setdefault(row.lang, []).extend((row.text or "").lower().split())
+        samples.setdefault(row.lang, []).extend(filter(None, map(letters, (row.text or "").split())))
     joined = {lang: f" {' '.join(words)} "[:chars_per_language] for lang, words in samples.items()}
     return {lang: text for lang, text in joined.items() if text.strip()}
 
@@ -117,9 +124,8 @@ def identify_language(docs: DataFrame, samples: dict[str, str], id_col: str = "d
                     known.clear()
                 for word in words:
                     if word not in known:
-                        form = f" {word.lower()} "
-                        known[word] = (any(c.isalpha() for c in word),
-                                       *(count_phrases(a, form) if word else 0 for a in automata))
+                        form = letters(word)
+                        known[word] = (bool(form), *(count_phrases(a, f" {form} ") if form else 0 for a in automata))
                 table = np.array([known[w] for w in words], dtype=float).reshape(len(words), len(automata) + 1)
                 sums = np.stack([np.bincount(doc, table[codes, i], batch.num_rows)
                                  for i in range(table.shape[1])], axis=1)
