@@ -190,8 +190,13 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
         "component", F.coalesce("component", "id"))
     split = labelled.groupBy("band", "bucket").agg(
         F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-    apart = stored(labelled.join(split.select("band", "bucket"), ["band", "bucket"], "left_semi"), "apart")
-    rest = pairs(apart, apart, (F.col("x.id") < F.col("y.id")) & (F.col("x.component") != F.col("y.component")))
+    apart = stored(labelled.join(split.select("band", "bucket"), ["band", "bucket"], "left_semi")
+                   .join(classes.select("id", "bands"), "id"), "apart")
+    met_before = reduce(Column.__or__, [  # a pair that shares several buckets is compared in the first of them only
+        (F.lit(band) < F.col("band")) & (F.get("x.bands", F.lit(band)) == F.get("y.bands", F.lit(band)))
+        for band in range(BANDS)])
+    rest = pairs(apart, apart, (F.col("x.id") < F.col("y.id")) & (F.col("x.component") != F.col("y.component"))
+                 & ~met_before)
     more = stored(similar_pairs(rest.join(tried, ["a", "b"], "left_anti"), texts, threshold), "pair_links")
     groups = connected_components(links.union(more)) if not more.isEmpty() else first
 
