@@ -7,6 +7,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
+from quarry.session import fresh_dir
+from quarry.sources.files import write_table
+
 _PARTITION_SHIFT = 33
 
 
@@ -19,14 +22,29 @@ def consecutive_ids(df: DataFrame, column: str = "row_id") -> DataFrame:
     its starting offset, which is broadcast back.  The input must be
     deterministic (a table scan or a stored result), because it is read twice.
     """
-    tagged = df.withColumn("_pid", F.spark_partition_id()).withColumn(
-        "_mid", F.monotonically_increasing_id())
+    return _numbered(_tagged(df), column, first=0)
+
+
+def number_in_order(df: DataFrame, order: Sequence[str | Column], column: str = "row_no") -> DataFrame:
+    """Number rows 1..n in the given order without moving them to one partition.
+
+    The sorted rows are stored with their partition and their place in it,
+    because a second sort may cut the partitions elsewhere.
+    """
+    return _numbered(write_table(_tagged(df.orderBy(*order)), fresh_dir(df.sparkSession, "ordered")), column, first=1)
+
+
+def _tagged(df: DataFrame) -> DataFrame:
+    return df.withColumn("_pid", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id())
+
+
+def _numbered(tagged: DataFrame, column: str, first: int) -> DataFrame:
     counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
     local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("bigint"), _PARTITION_SHIFT)
     return (tagged.join(F.broadcast(offsets), "_pid")
-            .withColumn(column, F.col("_off") + local).drop("_pid", "_mid", "_off"))
+            .withColumn(column, F.col("_off") + local + F.lit(first)).drop("_pid", "_mid", "_off"))
 
 
 def rebalance(df: DataFrame, partitions: int, keys: Sequence[str] = ()) -> DataFrame:

@@ -15,6 +15,7 @@ from quarry.operators.metrics import confusion_matrix
 from quarry.operators.relational import keep_valid
 from quarry.session import fresh_dir
 from quarry.sources.files import write_with_quarantine
+from quarry.sources.records import load_delimited
 from quarry.sources.tables import read_table
 
 FEATURES = ["age", "balance", "single", "married", "divorced", "primary", "secondary", "tertiary",
@@ -22,6 +23,17 @@ FEATURES = ["age", "balance", "single", "married", "divorced", "primary", "secon
 COLUMNS = ["record_id", "outcome", "age", "single", "married", "divorced", "primary", "secondary",
            "tertiary", "credit_default", "balance", "loan"]
 RAW = ["record_id", "age", "marital", "education", "credit_default", "balance", "loan", "y"]
+# Fields of a campaign export, in file order.
+CAMPAIGN_FIELDS = {
+    "record_id": "bigint", "age": "bigint", "job": "string", "marital": "string", "education": "string",
+    "credit_default": "string", "balance": "bigint", "housing": "string", "loan": "string", "contact": "string",
+    "day": "bigint", "month": "string", "duration": "bigint", "campaign": "bigint", "pdays": "bigint",
+    "previous": "bigint", "poutcome": "string", "y": "string"}
+
+
+def load_campaign_csv(spark: SparkSession, path: str, target: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Campaign records from ``;``-separated files with a header: (typed records, quarantined ones)."""
+    return load_delimited(spark, path, CAMPAIGN_FIELDS, header=True, sep=";", target=target)
 
 
 def parse_campaign(raw: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from quarry.functions.numeric import INTEGER_PATTERN, numeric_or_zero
 from quarry.functions.text import split_keep_inner
 from quarry.operators import stats
 from quarry.operators.models import kmeans_segments
+from quarry.operators.partitioning import number_in_order
 from quarry.operators.relational import (count_contains, drop_equal, filter_contains, keep_valid,
                                          shortest_value)
 from quarry.session import fresh_dir
@@ -139,6 +140,12 @@ def car_line_cleanse(spark: SparkSession, data_dir: str) -> DataFrame:
     return keep_valid(rows, F.size("_f") >= 6, [cleansed], keep=["line_no"])
 
 
+def car_record_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number the well-formed car records from 1, in file order and without gaps."""
+    records = typed_cars(load_lines(spark, data_dir)).select("line_no")
+    return number_in_order(records, ["line_no"], "record_no").select("line_no", "record_no")
+
+
 def car_shortest_line(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shortest non-empty line and its length; ties by smallest value."""
     return shortest_value(load_lines(spark, data_dir), "value").select(
@@ -276,6 +283,10 @@ SELECT line_no, f[1] AS make, f[2] AS fueltype, f[3] AS aspire, f[4] AS doors, f
 FROM t WHERE (hp IS NOT NULL OR f[8] = '?') AND rpm IS NOT NULL AND mpg_city IS NOT NULL
          AND mpg_hwy IS NOT NULL AND price IS NOT NULL"""
 
+CAR_RECORD_NUMBERS_SQL = f"""
+WITH cars AS ({CAR_LINES_LOAD_SQL})
+SELECT line_no, row_number() OVER (ORDER BY line_no) AS record_no FROM cars"""
+
 CAR_HIGH_HP_SQL = f"""
 WITH cars AS ({CAR_LINES_LOAD_SQL})
 SELECT line_no, make, body, hp, price FROM cars WHERE hp > 200"""

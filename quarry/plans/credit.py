@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.ml.classification import (DecisionTreeClassifier, NaiveBayes,
                                        RandomForestClassifier)
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,9 +19,10 @@ from quarry.functions.numeric import bucket_nearest, parse_integer, parse_number
 from quarry.operators import stats
 from quarry.operators.features import assemble, keyed_split
 from quarry.operators.models import kmeans_segments
-from quarry.operators.relational import filter_not_prefix, keep_valid, rate_by_group
+from quarry.operators.partitioning import number_in_order
+from quarry.operators.relational import attach_labels, filter_not_prefix, keep_valid, rate_by_group
 from quarry.session import fresh_dir
-from quarry.sources.files import write_with_quarantine
+from quarry.sources.files import write_table, write_with_quarantine
 from quarry.sources.tables import read_table
 
 PAY = [f"pay_{i}" for i in range(1, 7)]
@@ -222,6 +224,34 @@ def credit_classifier_comparison(spark: SparkSession, data_dir: str, seed: int =
                                  "model string, n_test bigint, accuracy double")
 
 
+def credit_risk_deciles(spark: SparkSession, data_dir: str, seed: int = 42, train_fraction: float = 0.7,
+                        groups: int = 10) -> DataFrame:
+    """Actual default rates of held-out accounts in ten groups of falling predicted risk.
+
+    A customer id with several differing rows is left out.  Rows are dealt out
+    by customer id and sorted before the fit, so reruns draw the same samples.
+    """
+    single = (load_profile(spark, data_dir).distinct()
+              .groupBy("cust_id").agg(F.count(F.lit(1)).alias("_rows"), *[
+                  F.first(c).alias(c) for c in ["defaulted", *MODEL_FEATURES]]).where("_rows = 1").drop("_rows"))
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    accounts = write_table(single, fresh_dir(spark, "single_accounts"))
+    train, test = keyed_split(assemble(accounts, MODEL_FEATURES), ["cust_id"], seed, train_fraction)
+    train = train.withColumn("label", F.col("defaulted").cast("double")).repartition(parts, "cust_id")
+    model = RandomForestClassifier(numTrees=20, maxDepth=5, seed=seed).fit(train.sortWithinPartitions("cust_id"))
+    scores = model.transform(test).select("cust_id", vector_to_array("probability")[1].alias("score"))
+    ranked = number_in_order(scores, [F.col("score").desc(), F.col("cust_id").asc()], "place")
+    size, larger = divmod(ranked.count(), groups)    # the first groups hold one account more
+    place, edge = F.col("place") - 1, larger * (size + 1)
+    decile = F.when(place < edge, F.floor(place / (size + 1))).otherwise(
+        larger + F.floor((place - edge) / max(size, 1)))
+    return attach_labels(ranked, accounts, "cust_id", "defaulted").groupBy(
+        (decile + 1).cast("int").alias("decile")).agg(
+        F.count(F.lit(1)).alias("n"), F.min("score").alias("min_score"), F.max("score").alias("max_score"),
+        F.count_if(F.col("defaulted") == 1).alias("n_defaults"),
+        F.avg((F.col("defaulted") == 1).cast("double")).alias("default_rate"))
+
+
 def credit_customer_segments(spark: SparkSession, data_dir: str, k: int = 4, seed: int = 1
                              ) -> DataFrame:
     """Four k-means clusters on standardised sex, education, marriage and age."""

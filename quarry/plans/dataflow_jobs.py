@@ -1,10 +1,14 @@
-"""A worked use of the user-function operators on the ratings table."""
+"""Worked uses of the user-function operators."""
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 
-from quarry.operators.dataflow import map_rows, reduce_by_key
+from quarry.operators.dataflow import flat_map_rows, map_rows, reduce_by_key
+from quarry.plans.sms import documents, load_messages
 from quarry.sources.tables import read_table
 
 
@@ -29,6 +33,22 @@ def user_function_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce_by_key(pairs, ["user_id"], ["n_ratings", "rating_sum"], add)
 
 
+def user_function_expand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every run of digits in every message, found by a Python function that yields one row per run."""
+    def digit_runs(row: dict) -> Iterator[dict]:
+        for pos, run in enumerate(re.findall("[0-9]+", row["message"])):
+            yield {"msg_id": row["msg_id"], "pos": pos, "digits": run}
+
+    return flat_map_rows(documents(load_messages(spark, data_dir)), digit_runs,
+                         "msg_id bigint, pos int, digits string")
+
+
 USER_FUNCTION_TRANSFORM_SQL = """
 SELECT user_id, count(*)::BIGINT AS n_ratings, sum(rating) AS rating_sum
 FROM user_ratings GROUP BY user_id"""
+
+USER_FUNCTION_EXPAND_SQL = """
+WITH m AS (SELECT DISTINCT msg_id, message FROM sms_messages WHERE message IS NOT NULL),
+     r AS (SELECT msg_id, regexp_extract_all(message, '[0-9]+') AS runs FROM m)
+SELECT msg_id, (i - 1)::INTEGER AS pos, runs[i] AS digits
+FROM (SELECT msg_id, runs, unnest(range(1, len(runs) + 1)) AS i FROM r)"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.numeric import parse_number
+from quarry.functions.numeric import is_numeric, parse_number
 from quarry.operators.relational import drop_containing
 from quarry.session import fresh_dir
 from quarry.sources.files import write_with_quarantine
@@ -14,6 +14,7 @@ from quarry.sources.tables import read_table
 # Lines containing this marker are header lines.
 HEADER_MARKER = "Emp Name"
 NAME_FIELD, ETHICS_FIELD, ENGAGEMENT_FIELD = 0, 27, 28
+FIRST_ANSWER = 1
 
 
 def parse_score_lines(lines: DataFrame) -> DataFrame:
@@ -35,6 +36,22 @@ def score_extract(spark: SparkSession, data_dir: str, target: str | None = None)
     return good
 
 
+def question_means(lines: DataFrame) -> DataFrame:
+    """Count and mean of the numbers in every answer and score field of the survey lines.
+
+    One row per field, also for a field without any number.  A short line counts
+    for the fields it has; fields that are no number are left out.
+    """
+    fields = drop_containing(lines, "value", HEADER_MARKER).select(
+        F.posexplode(F.split("value", ",")).alias("field", "text")).where(
+        F.col("field").between(FIRST_ANSWER, ENGAGEMENT_FIELD))
+    text = F.trim("text")
+    number = F.when(is_numeric(text), text.cast("double"))
+    means = fields.groupBy("field").agg(F.count(number).alias("n"), F.avg(number).alias("mean_value"))
+    every = lines.sparkSession.range(FIRST_ANSWER, ENGAGEMENT_FIELD + 1).select(F.col("id").cast("int").alias("field"))
+    return every.join(means, "field", "left").select("field", F.coalesce("n", F.lit(0)).alias("n"), "mean_value")
+
+
 SCORE_EXTRACT_SQL = """
 WITH s AS (SELECT string_split(value, ',') AS f FROM score_lines WHERE NOT contains(value, 'Emp Name'))
 SELECT f[1] AS name, TRY_CAST(trim(f[28]) AS FLOAT) AS ethics, TRY_CAST(trim(f[29]) AS FLOAT) AS engagement

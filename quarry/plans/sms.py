@@ -16,6 +16,7 @@ from quarry.operators.features import keyed_split, keyed_split_flag
 from quarry.operators.metrics import confusion_matrix
 from quarry.operators.relational import top_k
 from quarry.operators.skew import salted_join
+from quarry.sources.records import load_delimited
 from quarry.sources.tables import read_table
 
 NUM_BUCKETS = 262_144
@@ -26,6 +27,12 @@ def load_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "sms_messages").select("msg_id", "label", "message")
 
 
+def load_messages_csv(spark: SparkSession, path: str, target: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Messages from comma-separated files without a header: (messages, quarantined records)."""
+    return load_delimited(spark, path, {"msg_id": "bigint", "label": "string", "message": "string"},
+                          header=False, required=["msg_id"], target=target)
+
+
 def labeled_messages(raw: DataFrame) -> DataFrame:
     """(msg_id, label, message): label 1.0 for spam (trimmed, any case), else 0.0."""
     return raw.where(F.col("label").isNotNull() & F.col("message").isNotNull()).select(

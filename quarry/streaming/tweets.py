@@ -14,10 +14,11 @@ dropping rows later than that.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from quarry.functions.text import space_words
 from quarry.operators.relational import top_k_per_group
@@ -40,10 +41,11 @@ class StreamRun:
     def __init__(self, spark: SparkSession, data_dir: str | None, name: str,
                  source: str | None = None, target: str | None = None,
                  checkpoint: str | None = None, max_files_per_trigger: int | None = 1000,
-                 allowed_lateness: str | None = None, state_provider: str | None = ROCKSDB_PROVIDER):
+                 allowed_lateness: str | None = None, state_provider: str | None = ROCKSDB_PROVIDER,
+                 table: str = TABLE):
         base = None if target and checkpoint else fresh_dir(spark, name)
         self.spark = spark
-        self.source = source or table_path(data_dir, TABLE)
+        self.source = source or table_path(data_dir, table)
         self.target = target or f"{base}/table"
         self.checkpoint = checkpoint or f"{base}/checkpoint"
         self.max_files_per_trigger = max_files_per_trigger
@@ -57,11 +59,16 @@ class StreamRun:
         return stream
 
     def append(self, stream: DataFrame) -> DataFrame:
-        append_files(stream, self.target, self.checkpoint).awaitTermination()
+        self._start(append_files, stream).awaitTermination()
         return read_appended(self.spark, self.target, stream.schema)
 
     def aggregate(self, stream: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Run a stateful aggregate and read the current value of every key.
+        """Run a stateful aggregate and read the current value of every key."""
+        self._start(update_versions, stream).awaitTermination()
+        return read_latest(self.spark, self.target, keys, stream.schema)
+
+    def _start(self, sink: Callable[[DataFrame, str, str], StreamingQuery], stream: DataFrame) -> StreamingQuery:
+        """Start a query with the run's state store.
 
         A query captures the state store settings when it starts (and a
         restarted query keeps the ones recorded in its checkpoint), so the
@@ -72,15 +79,13 @@ class StreamRun:
             self.spark.conf.set(STATE_PROVIDER_KEY, self.state_provider)
             self.spark.conf.set(CHANGELOG_KEY, "true")
         try:
-            query = update_versions(stream, self.target, self.checkpoint)
+            return sink(stream, self.target, self.checkpoint)
         finally:
             for key, value in previous.items():
                 if value is None:
                     self.spark.conf.unset(key)
                 else:
                     self.spark.conf.set(key, value)
-        query.awaitTermination()
-        return read_latest(self.spark, self.target, keys, stream.schema)
 
 
 def post_words(posts: DataFrame, keep_empty: bool = True) -> DataFrame:
@@ -195,6 +200,29 @@ def tweet_word_totals(spark: SparkSession, data_dir: str | None, **run) -> DataF
     return job.aggregate(totals, ["word"])
 
 
+def tweet_distinct_posts(spark: SparkSession, data_dir: str | None, **run) -> DataFrame:
+    """Every post once, however often and late it was delivered.
+
+    The ids seen so far are state in the checkpoint, kept without a limit of
+    time, so a copy is recognised hours later and after a restart.
+    """
+    job = StreamRun(spark, data_dir, "tweet_distinct", **run)
+    return job.append(job.posts().select("tweet_id", "ts", "author", "value").dropDuplicates(["tweet_id"]))
+
+
+def tweet_stream_late_rows(spark: SparkSession, data_dir: str | None, lateness_seconds: float = 15, **run
+                           ) -> DataFrame:
+    """Deliveries per hour of event time, and those that came in later than the given lateness.
+
+    Shows how many rows a watermark of that length would risk.
+    """
+    job = StreamRun(spark, data_dir, "tweet_late", table="tweet_arrivals", **run)
+    delay = F.unix_micros("arrived_at") - F.unix_micros("ts")
+    hours = job.posts().groupBy(F.window("ts", "1 hour").alias("w")).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(delay > F.lit(int(lateness_seconds * 1_000_000))).alias("n_late"))
+    return job.aggregate(hours.select(F.col("w.start").alias("window_start"), "n", "n_late"), ["window_start"])
+
+
 # ---------------------------------------------------------------- reference SQL
 
 _WORDS = """
@@ -243,3 +271,12 @@ TWEET_STREAM_INGEST_SQL = "SELECT tweet_id, ts, author, value FROM tweet_stream"
 TWEET_DISTINCT_WORDS_EXACT_SQL = _WORDS + f"""
 SELECT {_window_start(3600)} AS window_start, count(DISTINCT word)::BIGINT AS distinct_words
 FROM words WHERE word <> '' GROUP BY ALL"""
+
+TWEET_DISTINCT_POSTS_SQL = """
+SELECT tweet_id, any_value(ts) AS ts, max(author) AS author, max(value) AS value
+FROM tweet_stream GROUP BY tweet_id"""
+
+TWEET_STREAM_LATE_ROWS_SQL = """
+SELECT date_trunc('hour', ts) AS window_start, count(*)::BIGINT AS n,
+       count(*) FILTER (arrived_at - ts > INTERVAL 15 SECOND)::BIGINT AS n_late
+FROM tweet_arrivals WHERE ts IS NOT NULL GROUP BY 1"""
