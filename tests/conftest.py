@@ -124,7 +124,7 @@ def assert_same_bag(df, sql: str, data_dir: str, round_cols: tuple[str, ...] = (
         if name.endswith(".parquet"):
             con.execute(f"CREATE VIEW {name[:-8]} AS SELECT * FROM read_parquet('{data_dir}/{name}')")
     cols = df.columns
-    sel = ", ".join(f"round({c}, {digits}) AS {c}" if c in round_cols else c for c in cols)
+    sel = ", ".join(f'round("{c}", {digits}) AS "{c}"' if c in round_cols else f'"{c}"' for c in cols)
     con.execute(f"CREATE TEMP TABLE a AS SELECT {sel} FROM read_parquet('{out}/r/*.parquet')")
     con.execute(f"CREATE TEMP TABLE e AS SELECT {sel} FROM ({sql})")
     n_a = con.execute("SELECT count(*) FROM a").fetchone()[0]
