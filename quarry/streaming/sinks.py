@@ -45,10 +45,6 @@ def update_versions(stream: DataFrame, path: str, checkpoint: str, available_now
     return writer.start()
 
 
-def ran_batches(query: StreamingQuery) -> bool:
-    return any(p.get("numInputRows", 0) for p in query.recentProgress)
-
-
 def _missing(error: AnalysisException) -> bool:
     return error.getCondition() == "PATH_NOT_FOUND"
 
