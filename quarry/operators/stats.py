@@ -13,6 +13,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.functions.numeric import is_numeric
 
 def _d(c: str) -> Column:
     return F.col(c).cast("double")
@@ -167,3 +168,34 @@ def project(df: DataFrame, features: Sequence[str], components: list[tuple[float
             expr = term if expr is None else expr + term
         out = out.withColumn(f"{prefix}{i}", expr)
     return out
+
+
+def column_profile(df: DataFrame) -> DataFrame:
+    """Type, gaps, distinct values and range of every column of a table of texts.
+
+    A number is an optional sign and digits with at most one decimal point, which has
+    a digit after it; spaces around it don't count.  A column is ``integer`` if every
+    non-empty value is a number without a point, ``decimal`` if every one is a number,
+    and ``text`` otherwise or if it has no value.  The range is null for ``text``.
+    Equal values are counted together first, so each distinct value is parsed once.
+    """
+    values = df.select(F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").cast("string").alias("value"))
+                                           for c in df.columns])).alias("f")).select("f.*")
+    filled = F.coalesce(F.col("value") != "", F.lit(False))
+    text = F.trim("value")
+    counted = values.groupBy("column_name", "value").agg(F.count("*").alias("n")).select(
+        "column_name", "n", filled.alias("filled"), F.when(filled & is_numeric(text), text.cast("double")).alias("number"),
+        F.contains("value", F.lit(".")).alias("pointed"))
+    found = counted.groupBy("column_name").agg(
+        F.sum("n").alias("n_rows"), F.sum(F.when(~F.col("filled"), F.col("n")).otherwise(0)).alias("n_empty"),
+        F.count_if("filled").alias("n_distinct"), F.count("number").alias("n_numbers"),
+        F.count_if(F.col("filled") & F.col("pointed")).alias("n_pointed"),
+        F.min("number").alias("low"), F.max("number").alias("high"))
+    kind = F.when((F.col("n_distinct") == 0) | (F.col("n_numbers") < F.col("n_distinct")), "text").when(
+        F.col("n_pointed") > 0, "decimal").otherwise("integer")
+    names = df.sparkSession.createDataFrame([(c,) for c in df.columns], "column_name string")
+    zero = {c: F.coalesce(c, F.lit(0)).alias(c) for c in ("n_rows", "n_empty", "n_distinct")}
+    return (names.join(found.withColumn("type", kind), "column_name", "left")
+            .select("column_name", F.coalesce("type", F.lit("text")).alias("type"), *zero.values(),
+                    F.when(F.col("type") != "text", F.col("low")).alias("min_value"),
+                    F.when(F.col("type") != "text", F.col("high")).alias("max_value")))

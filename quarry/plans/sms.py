@@ -3,11 +3,11 @@ a naive Bayes spam filter fitted as one pipeline."""
 
 from __future__ import annotations
 
-
 from pyspark import StorageLevel
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import IDF, HashingTF, Tokenizer
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,8 +71,13 @@ def tf_idf(docs: DataFrame, salt_buckets: int | None = None) -> DataFrame:
         (F.col("tf") * F.log((n_docs + F.lit(1)) / (F.col("df") + F.lit(1)))).alias("weight"))
 
 
+def tokenizable(messages: DataFrame) -> DataFrame:
+    """Messages with a space for an empty one: the tokenizer would make an empty text one empty token."""
+    return messages.withColumn("message", F.when(F.col("message") == "", " ").otherwise(F.col("message")))
+
+
 def spam_pipeline() -> Pipeline:
-    """Tokenizer, hashed term frequencies, IDF and multinomial naive Bayes."""
+    """Tokenizer, hashed term frequencies, IDF and multinomial naive Bayes, for ``tokenizable`` messages."""
     return Pipeline(stages=[
         Tokenizer(inputCol="message", outputCol="words"),
         HashingTF(inputCol="words", outputCol="tf", numFeatures=NUM_BUCKETS),
@@ -97,7 +102,7 @@ def sms_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def sms_hashed_term_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """(msg_id, n_tokens, tf): token counts in 262,144 hashed buckets, sparse."""
     docs = documents(load_messages(spark, data_dir))
-    words = Tokenizer(inputCol="message", outputCol="words").transform(docs)
+    words = Tokenizer(inputCol="message", outputCol="words").transform(tokenizable(docs))
     tf = HashingTF(inputCol="words", outputCol="tf", numFeatures=NUM_BUCKETS).transform(words)
     return tf.select("msg_id", F.size("words").alias("n_tokens"), "tf")
 
@@ -123,7 +128,7 @@ def sms_spam_classifier(spark: SparkSession, data_dir: str, seed: int = 42,
     pipeline is saved there, to be loaded with ``PipelineModel.load`` and
     applied to new messages.
     """
-    labeled = labeled_messages(load_messages(spark, data_dir)).distinct().persist(
+    labeled = tokenizable(labeled_messages(load_messages(spark, data_dir)).distinct()).persist(
         StorageLevel.MEMORY_AND_DISK)
     try:
         train, test = keyed_split(labeled, ["msg_id"], seed, train_fraction)
@@ -136,6 +141,26 @@ def sms_spam_classifier(spark: SparkSession, data_dir: str, seed: int = 42,
     return spark.createDataFrame([tuple(r) for r in cells], "label double, prediction double, n bigint")
 
 
+def store_spam_filter(raw: DataFrame, path: str) -> str:
+    """Fit the spam pipeline on all labelled messages, one per id, and store it at ``path``."""
+    labeled = tokenizable(labeled_messages(raw).distinct()).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        spam_pipeline().fit(labeled).write().save(path)
+    finally:
+        labeled.unpersist()
+    return path
+
+
+def spam_scores(filter_path: str, texts: DataFrame) -> DataFrame:
+    """Add ``spam_probability`` and ``prediction`` (1.0 above one half) to texts in a column ``message``.
+
+    ``texts`` may be a stream.  A text without tokens is scored by the class shares alone.
+    """
+    scored = PipelineModel.load(filter_path).transform(tokenizable(texts).drop("prediction"))
+    spam = F.coalesce(F.get(vector_to_array("probability"), F.lit(1)), F.lit(0.0))  # absent if no message was spam
+    return scored.select(*texts.columns, spam.alias("spam_probability"), (spam > 0.5).cast("double").alias("prediction"))
+
+
 def sms_spam_terms(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """The ``k`` terms most indicative of spam, by smoothed log odds.
 

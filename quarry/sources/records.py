@@ -14,6 +14,12 @@ from quarry.sources.files import write_with_quarantine
 _RECORD = "_record"
 
 
+def load_untyped(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
+    """Delimited files with a header line each, every field as text; quoted fields may span lines."""
+    return (spark.read.option("header", True).option("sep", sep).option("multiLine", True).option("quote", '"')
+            .option("escape", '"').option("lineSep", "\n").csv(path))
+
+
 def load_delimited(spark: SparkSession, path: str, columns: Mapping[str, str], header: bool, sep: str = ",",
                    required: Sequence[str] = (), target: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Load delimited files into a typed table; return (good, quarantined).

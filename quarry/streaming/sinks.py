@@ -4,13 +4,16 @@
   output folder records which files each batch produced, so a restart from
   the checkpoint neither loses nor duplicates rows.
 * Aggregates run in update mode with their state in the checkpoint.  Each
-  batch's updated rows are written to ``batch_id=<n>``, overwriting that
+  batch's updated rows are written to ``epoch=<e>/batch_id=<n>``, overwriting that
   folder, so a batch replayed after a failure replaces its own output.  The
-  current value of a key is its row from the highest batch id.
+  current value of a key is its row from the highest batch id.  The first batch
+  of an epoch stores the current value of every key, so readers need only the last
+  two epochs: the last one's first batch may still be under way.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -19,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructType
 
-BATCH_COLUMN = "batch_id"
+EPOCH_COLUMN, BATCH_COLUMN = "epoch", "batch_id"
 
 
 def append_files(stream: DataFrame, path: str, checkpoint: str, available_now: bool = True
@@ -32,11 +35,16 @@ def append_files(stream: DataFrame, path: str, checkpoint: str, available_now: b
     return writer.start()
 
 
-def update_versions(stream: DataFrame, path: str, checkpoint: str, available_now: bool = True
-                    ) -> StreamingQuery:
-    """Start an update-mode aggregate whose batches land in ``batch_id=<n>`` folders."""
+def update_versions(stream: DataFrame, path: str, checkpoint: str, available_now: bool = True, *,
+                    keys: Sequence[str], epoch_batches: int = 50) -> StreamingQuery:
+    """Start an update-mode aggregate by ``keys``; every ``epoch_batches`` batches start a new epoch."""
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/{BATCH_COLUMN}={batch_id}")
+        epoch, place = divmod(batch_id, epoch_batches)
+        if epoch and not place:
+            earlier = _versions(batch.sparkSession, path, batch.schema).where(F.col(EPOCH_COLUMN) == epoch - 1)
+            batch = _latest(earlier.drop(EPOCH_COLUMN).unionByName(batch.withColumn(BATCH_COLUMN, F.lit(batch_id))),
+                            keys, batch.columns)
+        batch.write.mode("overwrite").parquet(f"{path}/{EPOCH_COLUMN}={epoch}/{BATCH_COLUMN}={batch_id}")
 
     writer = (stream.writeStream.outputMode("update").foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint))
@@ -45,6 +53,22 @@ def update_versions(stream: DataFrame, path: str, checkpoint: str, available_now
     return writer.start()
 
 
+def _versions(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    stored = StructType(list(schema.fields)).add(EPOCH_COLUMN, LongType()).add(BATCH_COLUMN, LongType())
+    return spark.read.schema(stored).parquet(path)
+
+
+def _latest(updates: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Each key's row from its highest batch id.
+
+    A key has one row per batch id, so a separate ``max_by`` per value column picks
+    the same row each time, and keeps fixed-width buffers that a hash aggregate can
+    combine map-side.
+    """
+    return updates.groupBy(*keys).agg(*[F.max_by(c, BATCH_COLUMN).alias(c) for c in columns if c not in keys]
+                                      ).select(*columns)
+
+
 def _missing(error: AnalysisException) -> bool:
     return error.getCondition() == "PATH_NOT_FOUND"
 
@@ -60,21 +84,13 @@ def read_appended(spark: SparkSession, path: str, schema: StructType) -> DataFra
 
 
 def read_latest(spark: SparkSession, path: str, keys: Sequence[str], schema: StructType) -> DataFrame:
-    """Current value of every key written by ``update_versions``.
-
-    ``schema`` is the aggregate's output schema; the row of each key with the
-    highest batch id wins.  A key has one row per batch id, so a separate
-    ``max_by`` per value column picks the same row each time, and keeps
-    fixed-width buffers that a hash aggregate can combine map-side.
-    """
-    full = StructType(list(schema.fields)).add(BATCH_COLUMN, LongType())
+    """Current value of every key written by ``update_versions``; ``schema`` is the aggregate's."""
     try:
-        updates = spark.read.schema(full).parquet(path)
+        updates = _versions(spark, path, schema)
     except AnalysisException as error:
         if not _missing(error):
             raise
         return spark.createDataFrame([], schema)
-    values = [f.name for f in schema.fields if f.name not in keys]
-    latest = updates.groupBy(*keys).agg(
-        *[F.max_by(F.col(v), F.col(BATCH_COLUMN)).alias(v) for v in values])
-    return latest.select(*[f.name for f in schema.fields])
+    epochs = [int(e) for e in re.findall(rf"/{EPOCH_COLUMN}=(\d+)/", "\n".join(updates.inputFiles()))]
+    recent = updates.where(F.col(EPOCH_COLUMN) >= max(epochs, default=0) - 1)
+    return _latest(recent, keys, schema.names)

@@ -15,6 +15,7 @@ dropping rows later than that.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quarry.functions.text import space_words
 from quarry.operators.relational import top_k_per_group
+from quarry.plans.sms import load_messages, spam_scores, store_spam_filter
 from quarry.session import fresh_dir
 from quarry.sources.tables import table_path
 from quarry.streaming.sinks import append_files, read_appended, read_latest, update_versions
@@ -64,7 +66,7 @@ class StreamRun:
 
     def aggregate(self, stream: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Run a stateful aggregate and read the current value of every key."""
-        self._start(update_versions, stream).awaitTermination()
+        self._start(partial(update_versions, keys=keys), stream).awaitTermination()
         return read_latest(self.spark, self.target, keys, stream.schema)
 
     def _start(self, sink: Callable[[DataFrame, str, str], StreamingQuery], stream: DataFrame) -> StreamingQuery:
@@ -223,6 +225,21 @@ def tweet_stream_late_rows(spark: SparkSession, data_dir: str | None, lateness_s
     return job.aggregate(hours.select(F.col("w.start").alias("window_start"), "n", "n_late"), ["window_start"])
 
 
+def tweet_stream_spam_flags(spark: SparkSession, data_dir: str | None, filter_path: str | None = None, **run
+                            ) -> DataFrame:
+    """Spam probability of every post, by a stored spam filter.
+
+    ``filter_path`` names a filter stored earlier; a job that resumes should name the
+    one it began with.  Without it, a filter is fitted on the labelled text messages
+    in ``data_dir`` and stored first.
+    """
+    if not filter_path:
+        filter_path = store_spam_filter(load_messages(spark, data_dir), fresh_dir(spark, "spam_filter"))
+    job = StreamRun(spark, data_dir, "tweet_spam", **run)
+    texts = job.posts().where("value is not null").select("tweet_id", F.col("value").alias("message"))
+    return job.append(spam_scores(filter_path, texts).drop("message"))
+
+
 # ---------------------------------------------------------------- reference SQL
 
 _WORDS = """

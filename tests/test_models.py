@@ -84,6 +84,42 @@ def test_recommendations_beat_global_mean_on_low_rank_data(spark, tmp_path):
     assert rmse < base
 
 
+def test_every_user_gets_the_best_unrated_items(spark, tmp_path):
+    rng = np.random.default_rng(5)
+    rated = {(u, i) for u in range(30) for i in range(40) if rng.random() < u / 29}  # from none to all items
+    rows = [(u, i, float(1 + (u * i) % 10)) for u, i in sorted(rated)] + [(1, i, 3.0) for u, i in sorted(rated) if u == 1]
+    path = str(tmp_path / "user_ratings.parquet")
+    spark.createDataFrame(rows, "user_id bigint, item_id bigint, rating double").write.parquet(path)
+    got = ratings.rating_user_recommendations(spark, str(tmp_path)).toPandas()
+    items = {i for _, i in rated}
+    model = ratings.factorise(spark.read.parquet(path), blocks=3)  # as many blocks as 8 shuffle partitions give
+    users = {r.id: np.array(r.features) for r in model.userFactors.collect()}
+    factors = {r.id: np.array(r.features) for r in model.itemFactors.collect()}
+    for user in {u for u, _ in rated}:
+        mine = got[got.user_id == user].sort_values("rank")
+        left = items - {i for u, i in rated if u == user}
+        scores = {i: float(users[user] @ factors[i]) for i in left}
+        assert list(mine["rank"]) == list(range(1, min(10, len(left)) + 1))
+        assert set(mine.item_id) <= left and mine.item_id.is_unique
+        assert np.allclose(mine.prediction, sorted(scores.values(), reverse=True)[:10], atol=1e-3)
+        assert np.allclose(mine.prediction, [scores[i] for i in mine.item_id], atol=1e-3)
+
+
+def test_penalties_are_compared_on_the_same_held_out_ratings(spark, sf_dir):
+    got = ratings.rating_model_tuning(spark, sf_dir).orderBy("penalty").toPandas()
+    pred = ratings.rating_recommendations(spark, sf_dir).toPandas()
+    assert list(got.penalty) == [0.01, 0.1, 1.0] and set(got.n) == {len(pred)} and got.mean_rmse.nunique() == 1
+    assert got.rmse[0] == pytest.approx(np.sqrt(((pred.prediction - pred.rating) ** 2).mean()))
+    assert got.best.sum() == 1 and got.best[got.rmse.idxmin()]
+
+
+def test_no_ratings_give_no_recommendations(spark, tmp_path):
+    spark.createDataFrame([], "user_id bigint, item_id bigint, rating double").write.parquet(
+        str(tmp_path / "user_ratings.parquet"))
+    assert ratings.rating_user_recommendations(spark, str(tmp_path)).count() == 0
+    assert [tuple(r)[1:] for r in ratings.rating_model_tuning(spark, str(tmp_path)).collect()] == [(0, None, None, False)] * 3
+
+
 def test_flower_tree_laws(spark, sf_dir):
     cm = flowers.flower_tree_classifier(spark, sf_dir).toPandas()
     _, test = keyed_split(flowers.load_flowers(spark, sf_dir), ["sample_id"], 42, 0.7)

@@ -8,10 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.operators.partitioning import number_in_order
+from quarry.operators.stats import column_profile
 from quarry.plans import cars, credit, scores
 from quarry.plans.dataflow_jobs import USER_FUNCTION_EXPAND_SQL, user_function_expand
 from quarry.plans.sms import load_messages_csv
-from quarry.sources.records import load_delimited
+from quarry.sources.records import load_delimited, load_untyped
 from quarry.streaming import tweets
 from tests.conftest import assert_matches_sql
 
@@ -79,3 +80,15 @@ def test_distinct_posts_survive_a_restart(spark, tmp_path):
 
 def test_late_rows(spark, sf_dir):
     assert_matches_sql(tweets.tweet_stream_late_rows(spark, sf_dir), tweets.TWEET_STREAM_LATE_ROWS_SQL, sf_dir)
+
+
+def test_columns_of_an_export_are_profiled(spark, tmp_path):
+    # Made-up records for the test, dealt over two files.
+    (tmp_path / "a.csv").write_text('whole,part,mixed,none,"odd.name"\n 7 ,.5,1,,5.\n-3,2,x,,1\n')
+    (tmp_path / "b.csv").write_text('whole,part,mixed,none,"odd.name"\n7,,"a\nb","",1\n7,+2.50,1,,1\n')
+    got = {r[0]: tuple(r)[1:] for r in column_profile(load_untyped(spark, str(tmp_path))).collect()}
+    assert got == {"whole": ("integer", 4, 0, 3, -3.0, 7.0), "part": ("decimal", 4, 1, 3, 0.5, 2.5),
+                   "mixed": ("text", 4, 0, 3, None, None), "none": ("text", 4, 4, 0, None, None),
+                   "odd.name": ("text", 4, 0, 2, None, None)}
+    empty = column_profile(spark.createDataFrame([], "a string"))
+    assert [tuple(r) for r in empty.collect()] == [("a", "text", 0, 0, 0, None, None)]

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import glob
 import os
+import shutil
 import time
 
 import pyarrow.parquet as pq
 import pytest
 
+from quarry.plans import sms
 from quarry.streaming import tweets
+from quarry.streaming.sinks import read_latest, update_versions
+from quarry.streaming.source import stream_table
 from tests.conftest import assert_same_bag, duck
 
 BAG_CHECKED = [
@@ -66,7 +71,7 @@ def test_restart_neither_loses_nor_duplicates(spark, sf_dir, tmp_path, job, sql)
     job(spark, None, **run)                 # a rerun with nothing new changes nothing
     _land(source, landing, range(2, 4), 4)
     result = job(spark, None, **run)
-    batches = [d for d in os.listdir(run["target"]) if d.startswith("batch_id=")]
+    batches = glob.glob(run["target"] + "/epoch=0/batch_id=*")
     if batches:
         assert len(batches) == 4
     assert_same_bag(result, sql, sf_dir)
@@ -108,3 +113,44 @@ def test_empty_stream_gives_empty_results(spark, tmp_path):
     assert tweets.tweet_word_totals(spark, None, **run).count() == 0
     run2 = dict(source=str(landing / "empty"), target=str(tmp_path / "o2"), checkpoint=str(tmp_path / "c2"))
     assert tweets.tweet_stream_ingest(spark, None, **run2).count() == 0
+
+
+def test_new_epochs_carry_all_values_and_replace_older_ones(spark, tmp_path):
+    landing, out, ck = (str(tmp_path / n) for n in ("landing", "out", "ck"))
+    want: dict = {}
+    for part in range(5):
+        rows = [(k, part) for k in ("always", f"only{part}", *(["null"] if part == 1 else []))]
+        for key, _ in rows:
+            want[None if key == "null" else key] = want.get(None if key == "null" else key, 0) + 1
+        (spark.createDataFrame(rows, "k string, v int").selectExpr("nullif(k, 'null') as k", "v").coalesce(1)
+         .write.mode("append").parquet(landing))
+        counts = stream_table(spark, landing, 1).groupBy("k").count()
+        update_versions(counts, out, ck, keys=["k"], epoch_batches=2).awaitTermination()  # a restart for every batch
+        assert {r.k: r["count"] for r in read_latest(spark, out, ["k"], counts.schema).collect()} == want
+    assert glob.glob(out + "/epoch=2/batch_id=4")
+    shutil.move(out + "/epoch=0", str(tmp_path / "set_aside"))  # the read no longer needs it
+    assert {r.k: r["count"] for r in read_latest(spark, out, ["k"], counts.schema).collect()} == want
+
+
+def test_posts_are_flagged_by_a_stored_filter(spark, odd_dir, tmp_path):
+    # Made-up messages and posts for the test.
+    data = tmp_path / "data"
+    words = [(i, "spam" if i % 3 == 0 else "ham", "win cash now" if i % 3 == 0 else "see you at lunch") for i in range(30)]
+    spark.createDataFrame([*words, words[1], (99, "ham", ""), (98, None, "win")], "msg_id bigint, label string, message string"
+                          ).write.parquet(str(data / "sms_messages.parquet"))
+    posts = [(1, "WIN cash"), (1, "WIN cash"), (2, "lunch at noon"), (3, ""), (4, "  "), (5, None)]
+    landing = str(tmp_path / "landing")
+    rows = spark.createDataFrame(posts, "tweet_id bigint, value string").selectExpr(
+        "tweet_id", "timestamp'2024-01-01' as ts", "'a' as author", "value")
+    path = sms.store_spam_filter(sms.load_messages(spark, str(data)), str(tmp_path / "filter"))
+    run = dict(source=landing, target=str(tmp_path / "out"), checkpoint=str(tmp_path / "ck"), filter_path=path)
+    for half in ("tweet_id < 2", "tweet_id >= 2"):
+        rows.where(half).write.mode("append").parquet(landing)
+        got = tweets.tweet_stream_spam_flags(spark, None, **run).collect()
+    assert sorted((r.tweet_id, r.prediction) for r in got) == [(1, 1.0), (1, 1.0), (2, 0.0), (3, 0.0), (4, 0.0)]
+    score = {r.tweet_id: r.spam_probability for r in got}
+    assert score[3] == score[4] == pytest.approx((10 + 1) / (31 + 2), abs=0.01)
+    flagged = tweets.tweet_stream_spam_flags(spark, odd_dir)
+    assert flagged.columns == ["tweet_id", "spam_probability", "prediction"]
+    assert flagged.count() == spark.read.parquet(f"{odd_dir}/tweet_stream.parquet").where("value is not null").count()
+    assert flagged.where("spam_probability is null or (spam_probability > 0.5) != (prediction = 1)").count() == 0
