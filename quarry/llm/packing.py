@@ -195,12 +195,12 @@ def pack_sequences(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
 
 def document_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into sequences of 2,048 tokens, with a checksum of each piece's ids."""
-    return packed_pieces(read_table(spark, data_dir, "documents"))
+    return packed_pieces(read_table(spark, data_dir, "documents")).drop("ids")
 
 
 def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of each document went, with its length and checksum instead of its ids."""
+    """The pieces of all documents with their token ids, and the length and checksum of each piece."""
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return pack_sequences(docs, path).select(
         "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("length"), F.crc32("ids").alias("ids_crc32"),
-        "doc_tokens", "sequence_id", "offset")
+        "doc_tokens", "sequence_id", "offset", "ids")
