@@ -3,8 +3,10 @@
 A gear hash rolls over each text.  A chunk ends where the hash is lowest within
 ``radius`` characters on both sides, so boundaries depend on nearby text alone:
 after an insertion, or in another document, the same passage is cut at the same
-places again.  Chunks are compared by digest, and neighbouring repeated chunks are
-joined to passages.
+places again.  Chunks are compared by digest, alone and as phrases: as many
+consecutive chunks as make up the least length of a passage.  A common line may
+stand in any number of documents, but a phrase points to those that share the
+passage.  Neighbouring repeated chunks are joined to passages.
 """
 
 from __future__ import annotations
@@ -75,8 +77,29 @@ def chunk(texts: list[str], radius: int) -> tuple[np.ndarray, np.ndarray, np.nda
     return owner, starts - begins[owner], ends - starts, digests
 
 
-def chunk_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", radius: int = 20) -> DataFrame:
-    """Chunks of every text: (id, number, start, length, digest).  Null and empty texts have none."""
+def phrases(owner: np.ndarray, start: np.ndarray, length: np.ndarray, digest: np.ndarray,
+            min_chars: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Shortest runs of chunks of one text with ``min_chars`` characters: (first chunk, last chunk, digest)."""
+    if not len(owner):
+        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint64)
+    ends = np.cumsum(length)
+    last = np.searchsorted(ends, ends - length + min_chars)
+    first = np.flatnonzero(last < len(owner))
+    first = first[owner[last[first]] == owner[first]]
+    last = last[first]
+    powers, inverse = np.full(len(owner), _FACTOR), np.full(len(owner), np.uint64(pow(int(_FACTOR), -1, 1 << 64)))
+    powers[0] = inverse[0] = 1
+    sums = np.append(np.uint64(0), np.cumsum(digest * np.multiply.accumulate(powers)))
+    return first, last, mix((sums[last + 1] - sums[first]) * np.multiply.accumulate(inverse)[first] + np.uint64(1))
+
+
+def chunk_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", radius: int = 20,
+                min_chars: int = 120) -> DataFrame:
+    """Chunks and phrases of every text: (id, number, last, start, length, digest).
+
+    A phrase has the number of its first chunk, and in ``last`` that of its last
+    one, which is -1 for a chunk.  Null and empty texts have neither.
+    """
     chosen = docs.select(F.col(id_col), F.col(text_col).cast("string").alias("text"))
     id_type = chosen.schema[0].dataType.simpleString()
 
@@ -85,12 +108,15 @@ def chunk_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
             for batch in slices(whole, 512):
                 owner, start, length, digest = chunk([t or "" for t in batch.column(1).to_pylist()], radius)
                 number = np.arange(len(owner)) - np.searchsorted(owner, owner)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(owner)), pa.array(number.astype(np.int32)),
-                     pa.array(start.astype(np.int32)), pa.array(length.astype(np.int32)),
-                     pa.array(digest.view(np.int64))], names=["id", "number", "start", "length", "digest"])
+                first, last, joint = phrases(owner, start, length, digest, min_chars)
+                for at, until, key in ((slice(None), np.full(len(owner), -1), digest), (first, number[last], joint)):
+                    yield pa.RecordBatch.from_arrays(
+                        [batch.column(0).take(pa.array(owner[at])), pa.array(number[at].astype(np.int32)),
+                         pa.array(until.astype(np.int32)), pa.array(start[at].astype(np.int32)),
+                         pa.array(length[at].astype(np.int32)), pa.array(key.view(np.int64))],
+                        names=["id", "number", "last", "start", "length", "digest"])
 
-    return chosen.mapInArrow(cut, f"`{id_col}` {id_type}, number int, start int, length int, digest bigint")
+    return chosen.mapInArrow(cut, f"`{id_col}` {id_type}, number int, last int, start int, length int, digest bigint")
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_chars: int = 120,
@@ -101,24 +127,44 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     that holds it, and whether this is that document.  Removing all rows with
     ``kept`` false leaves one document with each passage.  Chunk boundaries settle
     within a few dozen characters of a passage's ends, so up to about 100
-    characters at either end are not part of the span.  Spans with at most ``bridge``
-    other chunks between them count as one passage, of which ``min_chars`` must be
-    repeated; those other chunks stay out of the result.  Rows with a null id are left out.
+    characters at either end are not part of the span.
+
+    Every repeated phrase counts, whichever other documents hold its chunks.  So do
+    chunks outside such phrases, as in a passage with many edits, if the same
+    document is the first to hold them: with at most ``bridge`` other chunks between
+    them they are one passage, of which ``min_chars`` must be repeated; those other
+    chunks stay out of the result.  Rows with a null id are left out.
     """
-    chunks = chunk_texts(docs.where(F.col(id_col).isNotNull()), id_col, text_col, radius).withColumnRenamed(id_col, "id")
+    chunks = (chunk_texts(docs.where(F.col(id_col).isNotNull()), id_col, text_col, radius, min_chars)
+              .withColumnRenamed(id_col, "id"))
     shared = (chunks.groupBy("digest").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
               .where(F.col("first_id") != F.col("last_id")).select("digest", "first_id"))
-    order = Window.partitionBy("id", "first_id").orderBy("number")
-    step = F.col("number") - F.lag("number", 1, -bridge - 2).over(order)
-    runs = (chunks.join(shared, "digest").withColumn("step", step)
-            .withColumn("run", F.sum(F.when(F.col("step") > 1, 1).otherwise(0)).over(order))
-            .withColumn("passage", F.sum(F.when(F.col("step") > bridge + 1, 1).otherwise(0)).over(order))
-            .groupBy("id", "first_id", "passage", "run")
-            .agg(F.min("start").cast("long").alias("start"), F.sum("length").alias("n_chars")))
-    together = F.sum("n_chars").over(Window.partitionBy("id", "first_id", "passage"))
-    return (runs.withColumn("together", together).where(F.col("together") >= min_chars)
-            .select(F.col("id").alias(id_col), "start", "n_chars", "first_id",
-                    (F.col("id") == F.col("first_id")).alias("kept")))
+    is_chunk = F.col("last") < 0
+    covered = F.when(is_chunk, F.array("number")).otherwise(F.sequence("number", "last"))
+    found = (chunks.join(shared, "digest").repartition("id")
+             .select("id", F.explode(covered).alias("number"), "first_id", "start", "length", is_chunk.alias("is_chunk"))
+             .groupBy("id", "number")
+             .agg(*[F.min(F.when(F.col("is_chunk"), F.col(c))).alias(c) for c in ("first_id", "start", "length")],
+                  F.min(F.when(~F.col("is_chunk"), F.col("first_id"))).alias("phrase_id")))
+    alone = Window.partitionBy("id", "first_id").orderBy("number")
+    apart = F.col("number") - F.lag("number", 1, -bridge - 2).over(alone) > bridge + 1
+    together = F.sum("length").over(Window.partitionBy("id", "first_id", "passage"))
+    chosen = (found.withColumn("apart", apart.cast("int")).withColumn("passage", F.sum("apart").over(alone))
+              .withColumn("long", together >= min_chars).where(F.col("long") | F.col("phrase_id").isNotNull())
+              .withColumn("holder", F.coalesce("phrase_id", "first_id")))
+    order = Window.partitionBy("id", "holder").orderBy("number")
+    gap = F.col("number") - F.lag("number", 1, -2).over(order) > 1
+    runs = (chosen.withColumn("gap", gap.cast("int")).withColumn("run", F.sum("gap").over(order))
+            .groupBy("id", "holder", "run")
+            .agg(F.min("start").cast("long").alias("start"), F.sum("length").alias("n_chars"), F.max("long").alias("long"),
+                 F.min("number").alias("first"), F.max("number").alias("last")))
+    # two documents may agree by chance on a chunk at a passage's end that its first holder cuts otherwise
+    place = Window.partitionBy("id").orderBy("first")
+    inner = (F.lag("last").over(place) == F.col("first") - 1) & (F.lead("first").over(place) == F.col("last") + 1)
+    return (runs.withColumn("inner", F.coalesce(inner, F.lit(False)))
+            .where(F.col("long") | F.col("inner") | (F.col("n_chars") >= min_chars))
+            .select(F.col("id").alias(id_col), "start", "n_chars", F.col("holder").alias("first_id"),
+                    (F.col("id") == F.col("holder")).alias("kept")))
 
 
 def document_passages(spark: SparkSession, data_dir: str) -> DataFrame:
