@@ -27,7 +27,7 @@ _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)
     |<(?P<close>/?)(?P<tag>[a-z][^\s/>]*)(?P<attrs>(?:[^>"']|"[^"]*"|'[^']*')*+)>
     |<[/!?a-z][^>]*>
     |(?P<text>[^<]+|<)""", re.IGNORECASE | re.DOTALL | re.VERBOSE)
-_HINTS = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.IGNORECASE)
+_HINTS = re.compile(r"""\b(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.IGNORECASE)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:[\s=/]|$)|display\s*:\s*none""", re.IGNORECASE)
 
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp "
@@ -40,18 +40,47 @@ UNWANTED_HINTS = set("ad ads adv advert adverts advertisement advertising sponso
                      "subscription paywall sidebar menu nav navbar navigation breadcrumb breadcrumbs pagination pager "
                      "footer masthead comment comments disqus replies respond share sharing social related "
                      "recommended recommendations widget toolbar search login complementary contentinfo".split())
+# Words that stand beside those in the class names of such elements, as in "share-buttons".
+WRAPPER_WORDS = set("area articles bar block box button buttons container form icons inner item items label "
+                    "like links list outer panel posts section signup slot stories this thread unit widgets "
+                    "wrap wrapper".split())
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+# Elements whose end tag may be missing: the tags that end them, and the lists or tables that can hold more of them.
+_BLOCKS = HEADINGS | set("address article aside blockquote body dd details div dl dt fieldset figcaption figure footer "
+                         "form header hr html li main menu nav ol p pre section table tbody td tfoot th thead tr "
+                         "ul".split())
+OPEN_ENDED = {"p": (_BLOCKS, set()), "li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}),
+              "dd": ({"dt", "dd"}, {"dl"})}
 DEFAULT_WEIGHTS = {"word": 1.0, "linked": 0.3, "tag": -0.2}
 
 
-def _unwanted(tag: str, attrs: str, in_container: bool, use_hints: bool) -> bool:
-    if tag in UNWANTED_TAGS or (tag == "header" and not in_container):
+def _known_unwanted(name: str) -> bool:
+    """Whether a whole class name, id or role is made of words for unwanted elements only."""
+    words = {w for w in re.split(r"[^a-z]+", name) if w}
+    return bool(words & UNWANTED_HINTS) and words <= UNWANTED_HINTS | WRAPPER_WORDS
+
+
+def _unwanted(tag: str, attrs: str, around: str, use_hints: bool) -> bool:
+    """Whether an element is left out; ``around`` names the container that it stands in, if any.
+
+    Outside containers one word of a class or id is enough.  Inside, whole names count,
+    and ids only where they can't come from a heading of the article.
+    """
+    if tag in UNWANTED_TAGS or (tag == "header" and not around):
         return True
     if not attrs or not use_hints or tag in ("html", "body", "main"):
         return False
-    words = {w for m in _HINTS.finditer(attrs) for w in re.split(r"[^a-z]+", m[1].lower())}
+    hints = [(m[1].lower(), m[2].lower().strip("\"'")) for m in _HINTS.finditer(attrs)]
     if tag == "article":
-        return "comment" in words
-    return bool(words & UNWANTED_HINTS) or bool(_HIDDEN.search(attrs))
+        return any("comment" in re.split(r"[^a-z]+", value) for _, value in hints)
+    if _HIDDEN.search(attrs):
+        return True
+    if not around:
+        return any(w in UNWANTED_HINTS for _, value in hints for w in re.split(r"[^a-z]+", value))
+    names = [n for kind, value in hints if kind != "id" or (around == "main" and tag not in HEADINGS)
+             for n in value.split()]
+    # highlighted source code marks its comments by a class
+    return any(_known_unwanted(n) and not (n == "comment" and tag in INLINE) for n in names)
 
 
 def page_tokens(page: str, skip: bool = True, use_hints: bool = True) -> Iterator[tuple[str, str, int]]:
@@ -61,6 +90,8 @@ def page_tokens(page: str, skip: bool = True, use_hints: bool = True) -> Iterato
     container is the number of the ``article`` or ``main`` element around it, or 0.
     """
     skipped, nested, links, containers, opened = "", 0, 0, [], 0
+    kinds: list[str] = []  # of the containers that are open
+    lists = inner = 0      # open inside the skipped element: lists like its own, and containers
     for m in _TOKEN.finditer(page):
         if m["text"]:
             if not skipped:
@@ -70,22 +101,35 @@ def page_tokens(page: str, skip: bool = True, use_hints: bool = True) -> Iterato
             continue
         tag, closing = m["tag"].lower(), bool(m["close"])
         if skipped:
-            if tag == skipped:
-                nested += -1 if closing else 1
+            enders, holders = OPEN_ENDED.get(skipped, (set(), set()))
+            if containers and tag in CONTAINERS:
+                inner += -1 if closing else 1
+            if inner < 0 or (tag in holders and closing and not lists) or (
+                    tag in enders and not lists and not (closing and tag == skipped)):
+                skipped = ""  # an end tag was left out
+            elif tag in holders:
+                lists += -1 if closing else 1
+                continue
+            elif tag == skipped:
+                nested += 0 if lists else -1 if closing else 1
                 skipped = skipped if nested else ""
                 continue
-            if opened or closing or tag not in CONTAINERS | {"body"} or _unwanted(tag, m["attrs"], False, use_hints):
+            elif opened or closing or tag not in CONTAINERS | {"body"} or _unwanted(tag, m["attrs"], "", use_hints):
                 continue
-            skipped = ""  # an element that was never closed ends where the article begins
-        if not closing and skip and tag not in VOID and _unwanted(tag, m["attrs"], bool(containers), use_hints):
-            skipped, nested = tag, 1
+            else:
+                skipped = ""  # an element that was never closed ends where the article begins
+        around = "article" if "article" in kinds else "main" if kinds else ""
+        if not closing and skip and tag not in VOID and _unwanted(tag, m["attrs"], around, use_hints):
+            skipped, nested, lists, inner = tag, 1, 0, 0
             continue
         if tag in CONTAINERS:
             if not closing:
                 opened += 1
                 containers.append(containers[0] if containers else opened)
+                kinds.append(tag)
             elif containers:
                 containers.pop()
+                kinds.pop()
         elif tag == "a":
             links = 0 if closing else 1
         yield tag, "" if tag in INLINE else " ", (containers[0] if containers else 0)
