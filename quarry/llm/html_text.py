@@ -1,10 +1,11 @@
-"""Main text of web pages by a maximum-scoring subsequence.
-
-A page is read as a sequence of words and tags.  Words score positive, tags
-negative, and one linear scan finds the contiguous region with the highest sum.
-The scores are fitted on pages whose markup names the article.  Elements whose
-tag or class says that they are not part of an article (menus, adverts, forms,
-notices, reader comments and the like) are left out before the scan.
+"""Main text of web pages by their markup or a maximum-scoring subsequence.
+
+Elements whose tag or class says that they are not part of an article (menus,
+adverts, forms, notices, reader comments and the like) are left out first.  Where
+the markup names the article, all the rest of it is the main text.  Any other page
+is read as a sequence of words and tags.  Words score positive, tags negative, and
+one linear scan finds the contiguous region with the highest sum.  The scores are
+fitted on pages whose markup names the article.
 """
 
 from __future__ import annotations
@@ -155,17 +156,25 @@ def fit_weights(pages: list[str]) -> dict[str, float]:
                                         "linked": min(max(ratio.get("linked", 0.3), 0.2), 1.0)}
 
 
-def widened(tokens: list[tuple[str, str, int]], start: int, end: int) -> tuple[int, int]:
-    """A region with the unlinked text next to it, such as a one-word heading that its tags outweigh."""
-    while start > 0 and not (tokens[start - 1][0] == "linked" and tokens[start - 1][1].strip()):
-        start -= 1
-    while end < len(tokens) and not (tokens[end][0] == "linked" and tokens[end][1].strip()):
-        end += 1
-    return start, end
+def best_region(tokens: list[tuple[str, str, int]], weights: dict[str, float]) -> tuple[int, int]:
+    """Start and end of the contiguous tokens with the highest sum of scores."""
+    best, best_span, total, start = 0.0, (0, 0), 0.0, 0
+    for at, (kind, text, _) in enumerate(tokens):
+        words = len(text.split()) if kind in ("word", "linked") else 0
+        total += weights[kind] * words if kind in ("word", "linked") else weights.get(kind, weights["tag"])
+        if total <= 0:
+            total, start = 0.0, at + 1
+        elif total > best:
+            best, best_span = total, (start, at + 1)
+    return best_span
 
 
 def main_text(page: str | None, weights: dict[str, float]) -> str:
-    """Words of the best region of a page, joined by single spaces."""
+    """Words of a page's article, joined by single spaces.
+
+    That is the whole of the largest ``article`` or ``main`` element, linked text
+    included, or the best region of a page that has none.
+    """
     for use_hints in (True, False):
         tokens = list(page_tokens(page or "", use_hints=use_hints))
         sizes: Counter = Counter()
@@ -174,18 +183,10 @@ def main_text(page: str | None, weights: dict[str, float]) -> str:
                 sizes[container] += len(text)
         if sizes:
             largest = sizes.most_common(1)[0][0]
-            tokens = [t for t in tokens if t[2] == largest]
-        best, best_span, total, start = 0.0, (0, 0), 0.0, 0
-        for at, (kind, text, _) in enumerate(tokens):
-            words = len(text.split()) if kind in ("word", "linked") else 0
-            total += weights[kind] * words if kind in ("word", "linked") else weights.get(kind, weights["tag"])
-            if total <= 0:
-                total, start = 0.0, at + 1
-            elif total > best:
-                best, best_span = total, (start, at + 1)
-        if sizes and best:
-            best_span = widened(tokens, *best_span)
-        found = " ".join(html.unescape("".join(t[1] for t in tokens[slice(*best_span)])).split())
+            region = [t for t in tokens if t[2] == largest]
+        else:
+            region = tokens[slice(*best_region(tokens, weights))]
+        found = " ".join(html.unescape("".join(t[1] for t in region)).split())
         if found:
             return found
     return ""
