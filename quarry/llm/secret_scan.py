@@ -27,7 +27,14 @@ ASSIGNMENT = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=
                         re.IGNORECASE | re.ASCII)
 ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX_STRING = re.compile(r"[0-9a-f]{24,}")
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{16,}")
+CANDIDATE = re.compile(r"""(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-](?:[A-Za-z0-9+/_=!#$^*~-]{6,}[A-Za-z0-9+/_=-])
+    |(?<=")[^\s"]{8,}(?=")|(?<=')[^\s']{8,}(?=')""", re.VERBOSE)
+QUOTED = re.compile(r"""(?<=")[^\s"]{8,}(?=")|(?<=')[^\s']{8,}(?=')""")
+# The whole value of an assignment: up to the closing quote, or to a mark that ends values.
+VALUE = re.compile(r"""(?:password|passwd|passphrase|pwd|secret|token|api_?key|credentials?)["']?\x20*[:=]\x20*
+    (?:"(?P<double>[^\s"]+)"|'(?P<single>[^\s']+)'|(?P<bare>[^\s"'<>,;&(){}\[\]]*[A-Za-z0-9+/_=$-]))""",
+                   re.IGNORECASE | re.ASCII | re.VERBOSE)
+ADDRESS = re.compile(r"://|@[\w-]+\.\w")
 SENSITIVE = re.compile(r"key|secret|token|passw|credential|auth|bearer|login|private|signature", re.IGNORECASE)
 
 # Identifiers that are common in source code and configuration files.
@@ -61,18 +68,51 @@ def novelty_meter(level: int = 3) -> Callable[[str, str], float]:
     return novelty
 
 
+def unlike_word(candidate: str) -> bool:
+    """Whether a string could be random; names, words, dates and short numbers are not."""
+    letters = [c for c in candidate if c.isalpha()]
+    if any(c.isdigit() for c in candidate):
+        return len(candidate) >= 16 or len(re.findall(r"[^\W\d_](?=\W?\d)|\d(?=\W?[^\W\d_])", candidate)) >= 2
+    vowels = sum(c in "aeiouAEIOU" for c in letters) / max(1, len(letters))
+    changes = sum(a.isupper() != b.isupper() for a, b in zip(letters, letters[1:])) / max(1, len(letters))
+    return vowels < 0.35 and changes >= 0.35 or len(letters) >= 16 and vowels < 0.2
+
+
 def find_spans(text: str, novelty: Callable[[str, str], float], context_chars: int, threshold: float) -> list[tuple]:
     """(kind, start, end) of every secret, by start and then by kind as listed in ``KINDS``."""
     found = [(m.start(), 0, m.end()) for m in ASSIGNMENT.finditer(text) if m.end(2) - m.start(2) >= 6]
     found += [(m.start(), 1, m.end()) for m in ACCESS_KEY.finditer(text)] if "AKIA" in text else []
     found += [(m.start(), 2, m.end()) for m in HEX_STRING.finditer(text)]
-    patterned = list(found)
-    for m in CANDIDATE.finditer(text):
-        start, end = m.span()
-        before = text[max(0, start - context_chars):start]
-        if (SENSITIVE.search(before) and not any(s < end and start < e for s, _, e in patterned)
-                and novelty(before, m[0]) >= threshold):
-            found.append((start, 3, end))
+    sensitive = [m.span() for m in SENSITIVE.finditer(text)]
+    if not sensitive:
+        return [(KINDS[kind], start, end) for start, kind, end in sorted(found)]
+
+    def add(start: int, end: int, sure: bool = False) -> None:
+        """Add the parts of a string that no span covers yet and that are new to the text before them."""
+        parts, at = [], start
+        for s, _, e in sorted(x for x in found if x[0] < end and start < x[2]):
+            parts += [(at, s)] if at < s and text[s - 1] != "=" else []
+            at = max(at, e)
+        cut = at > start
+        for a, b in parts + [(at, end)]:
+            if any(c.isalnum() for c in text[a:b]) and (
+                    sure and cut or b - a >= 6 and novelty(text[max(0, a - context_chars):a], text[a:b]) >= threshold):
+                found.append((a, 3, b))
+
+    for m in VALUE.finditer(text):
+        add(*m.span(m.lastgroup), sure=True)
+    searched = 0
+    for begin, finish in sensitive:
+        for m in CANDIDATE.finditer(text, max(searched, begin - context_chars)):
+            start, end = m.span()
+            if start > begin + context_chars:
+                break
+            searched = end
+            quoted = QUOTED.match(text, start)
+            if quoted and not ADDRESS.search(quoted[0]):
+                searched = end = quoted.end()
+            if (end <= begin or start >= finish) and unlike_word(text[start:end]) and not ADDRESS.search(text[start:end]):
+                add(start, end)
     return [(KINDS[kind], start, end) for start, kind, end in sorted(found)]
 
 
