@@ -46,8 +46,17 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item."""
-    return _without(docs, find_benchmark_items(docs, read_table(spark, data_dir, "benchmark")).select("doc_id"))
+    """Drop documents that hold a benchmark item.
+
+    An item under 40 characters that more than ten documents and one in a thousand
+    hold is a common phrase, for which none is dropped.
+    """
+    benchmark = read_table(spark, data_dir, "benchmark")
+    hits = write_table(find_benchmark_items(docs, benchmark), fresh_dir(spark, "benchmark_hits"))
+    short = benchmark.where(F.char_length(F.trim(F.regexp_replace("text", r"\s+", " "))) < 40).select("item_id").distinct()
+    common = (hits.join(short, "item_id", "left_semi").groupBy("item_id").count()
+              .where(F.col("count") > max(10, docs.count() // 1000)))
+    return _without(docs, hits.join(common, "item_id", "left_anti").select("doc_id"))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -3,7 +3,8 @@
 If an item occurs with at most k edits, then at least one of any k + 1 pieces of
 it occurs unchanged.  All pieces of all items are searched in one pass over each
 text, and each hit is verified by the edit distance between the item and the text
-around the hit, computed with Myers' bit-parallel method.
+around the hit, computed with Myers' bit-parallel method.  Short items must occur
+unchanged and as whole words.
 """
 
 from __future__ import annotations
@@ -48,6 +49,11 @@ def best_distance(masks: dict[str, int], length: int, text: str) -> int:
     return best
 
 
+def whole_words(text: str, start: int, end: int) -> bool:
+    """Whether a part of a text neither starts nor ends within a word."""
+    return not any(0 < at < len(text) and text[at - 1].isalnum() and text[at].isalnum() for at in (start, end))
+
+
 def pieces(text: str, budget: int) -> list[tuple[str, int]]:
     """``budget`` + 1 nearly equal pieces that cover a text, with their positions."""
     cuts = [len(text) * i // (budget + 1) for i in range(budget + 2)]
@@ -55,12 +61,13 @@ def pieces(text: str, budget: int) -> list[tuple[str, int]]:
 
 
 class ItemSearch:
-    """Finds items in texts within their edit budgets."""
+    """Finds items in texts within their edit budgets; items under ``min_chars`` have none."""
 
-    def __init__(self, items: list[tuple], edit_rate: float):
+    def __init__(self, items: list[tuple], edit_rate: float, min_chars: int):
         import ahocorasick
 
-        self.items = [(key, text, int(len(text) * edit_rate)) for key, text in items]
+        self.min_chars = min_chars
+        self.items = [(key, text, int(len(text) * edit_rate) if len(text) >= min_chars else 0) for key, text in items]
         places: dict[str, list[tuple[int, int]]] = {}
         self.masks: list[dict[str, int]] = []
         for number, (_, text, budget) in enumerate(self.items):
@@ -86,7 +93,8 @@ class ItemSearch:
                 _, item, budget = self.items[number]
                 start = end + 1 - length - at
                 if start >= 0 and text.startswith(item, start):
-                    found[number] = 0
+                    if len(item) >= self.min_chars or whole_words(text, start, start + len(item)):
+                        found[number] = 0
                 elif tried.get(number) != start and budget:
                     tried[number] = start  # further pieces at the same place add nothing
                     near = text[max(0, start - budget):start + len(item) + budget]
@@ -103,14 +111,14 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "d
 
     Texts are compared in lower case with single spaces.  An item may differ by
     ``edit_rate`` edits per character.  Items shorter than ``min_chars``, which
-    ordinary text would hold by chance, and null texts match nothing.  Equal rows of
-    either table give equal rows here.
+    ordinary text would resemble by chance, match only unchanged and as whole words.
+    Null and empty texts match nothing.  Equal rows of either table give equal rows here.
 
     Items reach the executors in blocks of about ``block_chars`` characters, each
     with its own pass over the documents, so memory is bounded for any benchmark.
     """
     items = (benchmark.select(F.col(item_col).alias("item"), F.col(item_text_col).cast("string").alias("text"))
-             .where(F.char_length("text") >= min_chars))
+             .where(F.char_length("text") > 0))
     total = items.agg(F.sum(F.char_length("text").cast("long"))).first()[0] or 0
     blocks = max(1, -(-total // block_chars))
     chosen = docs.select(F.col(id_col), F.col(text_col).cast("string").alias("text"))
@@ -120,10 +128,10 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "d
     def search(block: int) -> DataFrame:
         rows = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).collect()
         texts = [(row.item, normalise(row.text)) for row in rows]
-        shared = docs.sparkSession.sparkContext.broadcast([x for x in texts if len(x[1]) >= min_chars])
+        shared = docs.sparkSession.sparkContext.broadcast([x for x in texts if x[1]])
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            searcher = ItemSearch(shared.value, edit_rate)
+            searcher = ItemSearch(shared.value, edit_rate, min_chars)
             for whole in batches:
                 for batch in slices(whole):
                     hits = [(row, searcher.items[number][0], edits)
