@@ -52,7 +52,7 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     hold is a common phrase, for which none is dropped.
     """
     benchmark = read_table(spark, data_dir, "benchmark")
-    hits = write_table(find_benchmark_items(docs, benchmark), fresh_dir(spark, "benchmark_hits"))
+    hits = find_benchmark_items(docs, benchmark)
     short = benchmark.where(F.char_length(F.trim(F.regexp_replace("text", r"\s+", " "))) < 40).select("item_id").distinct()
     common = (hits.join(short, "item_id", "left_semi").groupBy("item_id").count()
               .where(F.col("count") > max(10, docs.count() // 1000)))

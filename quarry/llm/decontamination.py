@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.batches import slices
+from quarry.session import fresh_dir
+from quarry.sources.files import write_table
 from quarry.sources.tables import read_table
 
 
@@ -115,7 +117,8 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "d
     Null and empty texts match nothing.  Equal rows of either table give equal rows here.
 
     Items reach the executors in blocks of about ``block_chars`` characters, each
-    with its own pass over the documents, so memory is bounded for any benchmark.
+    with its own pass over the documents.  A block's hits are stored and its items
+    released before the next one is read, so memory is bounded for any benchmark.
     """
     items = (benchmark.select(F.col(item_col).alias("item"), F.col(item_text_col).cast("string").alias("text"))
              .where(F.char_length("text") > 0))
@@ -143,7 +146,10 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "d
                             [batch.column(0).take(pa.array(rows)), pa.array(keys), pa.array(edits, pa.int64())],
                             names=["id", "item", "edits"])
 
-        return chosen.mapInArrow(scan, f"`{id_col}` {id_type}, `{item_col}` {item_type}, edits bigint")
+        hits = chosen.mapInArrow(scan, f"`{id_col}` {id_type}, `{item_col}` {item_type}, edits bigint")
+        stored = write_table(hits, fresh_dir(docs.sparkSession, "benchmark_hits"))
+        shared.destroy()
+        return stored
 
     found = search(0)
     for block in range(1, blocks):
