@@ -1,15 +1,17 @@
 """Descriptive statistics, correlations, standardisation and principal components.
 
-Every statistic is one aggregate over the data: partial aggregates are combined
-map-side, so the work is a single pass whatever the row count, and only one
-small row reaches the driver.
+Statistics per column are one aggregate over the data: partial aggregates are
+combined map-side, so the work is a single pass whatever the row count, and only
+one small row reaches the driver.  Statistics of all pairs of columns come from
+one matrix of centred cross-products, in a second pass after that of the means.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -45,23 +47,85 @@ def target_correlations(df: DataFrame, target: str, features: Sequence[str]) ->
     return wide.select(F.inline(rows))
 
 
+# What is kept of each pair (a, b) of columns, over the rows where both have a value.
+_PAIR_SUMS = ["n", "sum_a", "sum_b", "square_a", "square_b", "product"]
+_PAIR_RANGES = ["low_a", "high_a", "low_b", "high_b"]
+
+
+def pair_moments(df: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Centred sums of every pair of columns: (a, b, n, cov, var_a, var_b), a and b being positions with a <= b.
+
+    Each pair counts the rows where both columns have a value; a null or NaN is none.
+    ``cov`` and the variances have the divisor n - 1 and are null below two rows; a
+    variance is exactly 0 if all values are equal.  The columns' means are taken off
+    first, so a large common offset costs no precision, and sums around the same
+    centre can simply be added.  Each task multiplies its rows as a matrix and ships
+    one row per pair.  ``df`` is read twice; persist it if it is costly.
+    """
+    values = df.select(*[_d(c).alias(f"c{i}") for i, c in enumerate(features)])
+    means = values.agg(*[F.avg(F.when(~F.isnan(c), F.col(c))) for c in values.columns]).first()
+    centre = np.array([0.0 if m is None else m for m in means])
+    width = len(features)
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = [np.zeros((width, width)) for _ in range(4)]
+        low, high = np.full((width, width), np.inf), np.full((width, width), -np.inf)
+        for batch in batches:
+            x = np.column_stack([c.to_numpy(zero_copy_only=False).astype(float) for c in batch.columns])
+            seen = ~np.isnan(x)
+            # Columns that lack the same rows share their partners' ranges.
+            for rows in np.unique(seen, axis=1).T:
+                alike = (seen == rows[:, None]).all(axis=0)
+                both = seen & rows[:, None]
+                low[:, alike] = np.minimum(low[:, alike], np.where(both, x, np.inf).min(axis=0, initial=np.inf)[:, None])
+                high[:, alike] = np.maximum(high[:, alike], np.where(both, x, -np.inf).max(axis=0, initial=-np.inf)[:, None])
+            x, present = np.where(seen, x - centre, 0.0), seen.astype(float)
+            for total, part in zip(sums, (present.T @ present, x.T @ present, (x * x).T @ present, x.T @ x)):
+                total += part
+        a, b = np.triu_indices(width)
+        n, first, second, product = sums
+        columns = [n[a, b], first[a, b], first[b, a], second[a, b], second[b, a], product[a, b],
+                   low[a, b], high[a, b], low[b, a], high[b, a]]
+        yield pa.RecordBatch.from_arrays([pa.array(a.astype(np.int32)), pa.array(b.astype(np.int32)), *map(pa.array, columns)],
+                                         names=["a", "b", *_PAIR_SUMS, *_PAIR_RANGES])
+
+    schema = "a int, b int, " + ", ".join(f"{c} double" for c in _PAIR_SUMS + _PAIR_RANGES)
+    merged = values.mapInArrow(multiply, schema).groupBy("a", "b").agg(
+        *[F.sum(c).alias(c) for c in _PAIR_SUMS],
+        *[(F.min if c.startswith("low") else F.max)(c).alias(c) for c in _PAIR_RANGES])
+
+    def shared(sum_of_products: str, x: str, y: str) -> Column:
+        rest = F.col(sum_of_products) - F.col(x) * F.col(y) / F.col("n")
+        return F.when(F.col("n") > 1, rest / (F.col("n") - 1))
+
+    def variance(side: str) -> Column:
+        varied = F.greatest(shared(f"square_{side}", f"sum_{side}", f"sum_{side}"), F.lit(0.0))
+        return F.when(F.col(f"high_{side}") > F.col(f"low_{side}"), varied).when(F.col("n") > 1, 0.0)
+
+    return merged.select("a", "b", F.col("n").cast("bigint").alias("n"), shared("product", "sum_a", "sum_b").alias("cov"),
+                         variance("a").alias("var_a"), variance("b").alias("var_b"))
+
+
+def pair_correlations(df: DataFrame, features: Sequence[str]) -> DataFrame:
+    """(a, b, n, corr) for every two columns by position, a < b; ``corr`` is null if either doesn't vary.
+
+    Every pair has a row, also in an empty table.
+    """
+    spread = F.sqrt("var_a") * F.sqrt("var_b")
+    corr = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.try_divide("cov", spread)))
+    found = pair_moments(df, features).where("a < b").select("a", "b", "n", F.when(spread > 0, corr).alias("corr"))
+    places = df.sparkSession.range(len(features)).select(F.col("id").cast("int").alias("a"))
+    every = places.select("a", F.explode(F.sequence(F.col("a") + 1, F.lit(len(features)))).alias("b")).where(
+        F.col("b").between(F.col("a") + 1, len(features) - 1))
+    return every.join(found, ["a", "b"], "left").select("a", "b", F.coalesce("n", F.lit(0)).alias("n"), "corr")
+
+
 def correlation_matrix(df: DataFrame, features: Sequence[str]) -> DataFrame:
     """All ordered pairs (feature_a, feature_b, corr); the diagonal is 1."""
-    pairs = [(a, b) for i, a in enumerate(features) for b in features[i + 1:]]
-    wide = df.agg(*[guarded_corr(a, b).alias(f"{a}__{b}") for a, b in pairs])
-    items = []
-    for a in features:
-        for b in features:
-            if a == b:
-                expr = F.lit(1.0)
-            elif (a, b) in pairs:
-                expr = F.col(f"{a}__{b}")
-            else:
-                expr = F.col(f"{b}__{a}")
-            items.append((a, b, expr))
-    arr = F.array(*[F.struct(F.lit(a).alias("feature_a"), F.lit(b).alias("feature_b"),
-                             e.alias("corr")) for a, b, e in items])
-    return wide.select(F.inline(arr))
+    name = lambda c: F.get(F.array(*map(F.lit, features)), F.col(c))
+    both = F.array(*[F.struct(name(x).alias("feature_a"), name(y).alias("feature_b"), "corr") for x, y in (("a", "b"), ("b", "a"))])
+    same = df.sparkSession.createDataFrame([(f, f, 1.0) for f in features], "feature_a string, feature_b string, corr double")
+    return pair_correlations(df, features).select(F.inline(both)).union(same)
 
 
 def summary_stats(df: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -119,20 +183,10 @@ def standardize(df: DataFrame, features: Sequence[str], suffix: str = "_z",
 
 
 def covariance_matrix(df: DataFrame, features: Sequence[str]) -> np.ndarray:
-    """Sample covariance matrix of the features, from one aggregate.
-
-    The matrix is quadratic in the number of features, not in the rows; the
-    aggregate itself is distributed with map-side partial results.
-    """
-    n = len(features)
-    exprs = [F.covar_samp(_d(features[i]), _d(features[j])).alias(f"c_{i}_{j}")
-             for i in range(n) for j in range(i, n)]
-    row = df.agg(*exprs).first()
-    cov = np.zeros((n, n))
-    for i in range(n):
-        for j in range(i, n):
-            v = row[f"c_{i}_{j}"]
-            cov[i, j] = cov[j, i] = float("nan") if v is None else v
+    """Sample covariance matrix of the features, which is as small as their number squared; see ``pair_moments``."""
+    cov = np.full((len(features), len(features)), np.nan)
+    for r in pair_moments(df, features).where("cov is not null").select("a", "b", "cov").collect():
+        cov[r.a, r.b] = cov[r.b, r.a] = r.cov
     return cov
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark import StorageLevel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +12,7 @@ from pyspark.sql import functions as F
 from quarry.functions.numeric import parse_number
 from quarry.functions.recode import indicator
 from quarry.operators import stats
-from quarry.operators.features import assemble, keyed_split
+from quarry.operators.features import assemble, keyed_split, stratified_split
 from quarry.operators.metrics import confusion_matrix
 from quarry.operators.relational import keep_valid
 from quarry.session import fresh_dir
@@ -23,6 +25,7 @@ FEATURES = ["age", "balance", "single", "married", "divorced", "primary", "secon
 COLUMNS = ["record_id", "outcome", "age", "single", "married", "divorced", "primary", "secondary",
            "tertiary", "credit_default", "balance", "loan"]
 RAW = ["record_id", "age", "marital", "education", "credit_default", "balance", "loan", "y"]
+SIDES = {"train": 0.7, "validation": 0.15, "test": 0.15}
 # Fields of a campaign export, in file order.
 CAMPAIGN_FIELDS = {
     "record_id": "bigint", "age": "bigint", "job": "string", "marital": "string", "education": "string",
@@ -79,6 +82,12 @@ def bank_outcome_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.target_correlations(load_features(spark, data_dir), "outcome", FEATURES)
 
 
+def bank_stratified_split(spark: SparkSession, data_dir: str, weights: Mapping[str, float] = SIDES, seed: int = 42) -> DataFrame:
+    """Training, validation and test records with the same share of positive responses on each side."""
+    records = read_table(spark, data_dir, "bank_campaign").select("record_id", indicator("y", "yes").alias("outcome"))
+    return stratified_split(records, "record_id", "outcome", weights, seed)
+
+
 def components_frame(spark: SparkSession, comps, features=FEATURES) -> DataFrame:
     rows = [(i, f, float(vec[j]), value)
             for i, (value, vec) in enumerate(comps, start=1) for j, f in enumerate(features)]
@@ -104,7 +113,9 @@ def bank_pca_forest(spark: SparkSession, data_dir: str, seed: int = 42,
         train, test = keyed_split(features, ["record_id"], seed, train_fraction)
         comps = stats.principal_components(train, FEATURES, 3)
         pcs = ["pc1", "pc2", "pc3"]
-        train_x = assemble(stats.project(train, FEATURES, comps), pcs)
+        parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        ordered = train.repartition(parts, "record_id").sortWithinPartitions("record_id")    # reruns draw the same samples
+        train_x = assemble(stats.project(ordered, FEATURES, comps), pcs)
         test_x = assemble(stats.project(test, FEATURES, comps), pcs)
         model = RandomForestClassifier(numTrees=20, maxDepth=5, seed=seed,
                                        labelCol="outcome").fit(train_x)

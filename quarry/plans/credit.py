@@ -63,10 +63,13 @@ def parse_accounts(raw: DataFrame) -> DataFrame:
 
     Junk export rows (ids starting ``aaaaa``) and null ids are skipped.
     """
-    rows = filter_not_prefix(raw, "custid", JUNK_ID_PREFIX)
+    return _typed(filter_not_prefix(raw, "custid", JUNK_ID_PREFIX))
+
+
+def _typed(rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     sex_text = F.trim(F.col("sex"))
     typed = rows.select(
-        F.struct(*raw.columns).alias("raw_row"),
+        *keep, F.struct(*[c for c in rows.columns if c not in keep]).alias("raw_row"),
         parse_integer(F.trim("custid"), "bigint").alias("custid"),
         *[parse_number(c).alias(c) for c in NUMERIC_FIELDS if c != "custid"],
         F.when(sex_text == "M", 1.0).when(sex_text == "F", 2.0)
@@ -79,7 +82,7 @@ def parse_accounts(raw: DataFrame) -> DataFrame:
     avg_bill = F.abs(_mean(BILL))
     avg_paid = F.abs(_mean(PAID))
     return typed.select(
-        ok.alias("ok"), F.when(~F.coalesce(ok, F.lit(False)), F.to_json("raw_row")).alias("raw_record"),
+        *keep, ok.alias("ok"), F.when(~F.coalesce(ok, F.lit(False)), F.to_json("raw_row")).alias("raw_record"),
         F.col("custid").alias("cust_id"), "limit_bal", "sex", "education",
         "marriage", bucket_nearest("age", 10).alias("age"),
         round_half_up(_mean(PAY, F.abs)).cast("double").alias("avg_pay_dur"),
@@ -123,6 +126,20 @@ def credit_profile(raw: DataFrame) -> DataFrame:
     return _finish(decode_lookups(valid, lookup_tables(raw.sparkSession)))
 
 
+# What becomes of a raw account row.
+JUNK_ID, UNPARSEABLE, UNLISTED_CODE, STORED = ACCOUNT_FATES = ("junk id", "unparseable", "unlisted code", "stored")
+
+
+def account_fates(raw: DataFrame) -> DataFrame:
+    """Every raw row with its ``fate``, the first that applies: profile columns, raw_record (if unparseable), fate."""
+    junk = F.coalesce(F.col("custid").startswith(JUNK_ID_PREFIX), F.lit(True))
+    decoded = decode_lookups(_typed(raw.withColumn("junk", junk), keep=("junk",)), lookup_tables(raw.sparkSession), how="left")
+    listed = F.col("sex_name").isNotNull() & F.col("edu_name").isNotNull() & F.col("marriage_name").isNotNull()
+    fate = (F.when(F.col("junk"), JUNK_ID).when(~F.coalesce("ok", F.lit(False)), UNPARSEABLE)
+            .when(~listed, UNLISTED_CODE).otherwise(STORED))
+    return _finish(decoded.withColumn("fate", fate), extra=("raw_record", "fate"))
+
+
 def load_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return credit_profile(read_table(spark, data_dir, "card_accounts"))
 
@@ -326,3 +343,16 @@ CREDIT_LIMIT_BY_DEFAULT_SQL = f"""
 WITH profile AS ({CREDIT_PROFILE_SQL})
 SELECT defaulted, count(*)::BIGINT AS n, avg(limit_bal) AS mean_limit, stddev_samp(limit_bal) AS stddev_limit
 FROM profile GROUP BY defaulted"""
+
+CREDIT_LOAD_AUDIT_SQL = f"""
+WITH p AS (SELECT custid IS NULL OR starts_with(custid, '{JUNK_ID_PREFIX}') AS junk,
+                  {', '.join(f"{_num(c)} AS {c}" for c in NUMERIC_FIELDS)},
+                  CASE WHEN trim(sex) = 'M' THEN 1.0 WHEN trim(sex) = 'F' THEN 2.0 ELSE {_num('sex')} END AS sex
+           FROM card_accounts),
+f AS (SELECT CASE WHEN junk THEN 'junk id'
+                  WHEN NOT ({' AND '.join(f"{c} IS NOT NULL" for c in NUMERIC_FIELDS + ['sex'])}) THEN 'unparseable'
+                  WHEN sex IN (1, 2) AND education IN (1, 2, 3, 4) AND marriage IN (1, 2, 3) THEN 'stored'
+                  ELSE 'unlisted code' END AS fate FROM p)
+SELECT fate, count(f.fate)::BIGINT AS n
+FROM (VALUES ('junk id'), ('unparseable'), ('unlisted code'), ('stored')) AS every(fate) LEFT JOIN f USING (fate)
+GROUP BY fate"""

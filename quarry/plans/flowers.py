@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.feature import IndexToString, StringIndexer
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.numeric import round_half_up
@@ -12,6 +12,8 @@ from quarry.functions.recode import recode_contains
 from quarry.operators import stats
 from quarry.operators.features import assemble, keyed_split
 from quarry.operators.metrics import confusion_matrix
+from quarry.operators.partitioning import number_in_order
+from quarry.operators.trees import RULES_SCHEMA, tree_rules
 from quarry.sources.tables import read_table
 
 MEASURES = ["sepal_length", "sepal_width", "petal_length", "petal_width"]
@@ -70,13 +72,10 @@ def flower_round_upper(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def label_index(df: DataFrame, column: str) -> DataFrame:
-    """(label, n, label_index): most frequent first, ties in code-point order.
-
-    The window runs over one aggregated row per distinct label.
-    """
+    """(label, n, label_index): most frequent first, ties in code-point order."""
     counts = df.groupBy(column).agg(F.count(F.lit(1)).alias("n"))
-    order = Window.orderBy(F.col("n").desc(), F.col(column).asc())
-    return counts.withColumn("label_index", (F.row_number().over(order) - 1).cast("double"))
+    numbered = number_in_order(counts, [F.col("n").desc(), F.col(column).asc()], "label_index")
+    return numbered.withColumn("label_index", (F.col("label_index") - 1).cast("double"))
 
 
 def flower_label_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,6 +104,17 @@ def flower_tree_classifier(spark: SparkSession, data_dir: str, seed: int = 42,
     return confusion_matrix(decode.transform(tree.transform(test)), "species", "predicted")
 
 
+def flower_tree_rules(spark: SparkSession, data_dir: str, max_depth: int = 4, seed: int = 42) -> DataFrame:
+    """The nodes of a species tree on three measurements of all samples, with their rules and sample counts."""
+    features = [m for m in MEASURES if m != "sepal_width"]
+    flowers = load_flowers(spark, data_dir)
+    if flowers.isEmpty():
+        return spark.createDataFrame([], RULES_SCHEMA).withColumnRenamed("label", "species")
+    indexed = StringIndexer(inputCol="species", outputCol="label").fit(flowers).transform(flowers)
+    tree = DecisionTreeClassifier(impurity="gini", maxDepth=max_depth, maxBins=32, seed=seed).fit(assemble(indexed, features))
+    return tree_rules(tree, features, flowers, "species").withColumnRenamed("label", "species")
+
+
 _PAIRS = [(a, b) for a in MEASURES for b in MEASURES]
 
 FLOWER_SPECIES_CODE_SQL = """

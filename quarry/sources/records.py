@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.numeric import parse_integer
+from quarry.functions.numeric import INTEGER_PATTERN, parse_integer
 from quarry.session import fresh_dir
 from quarry.sources.files import write_with_quarantine
 
 _RECORD = "_record"
+# A number as programs write it, with an optional exponent.
+NUMBER_PATTERN = r"^[-+]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?\z"
 
 
 def load_untyped(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
@@ -20,6 +22,32 @@ def load_untyped(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
             .option("escape", '"').option("lineSep", "\n").csv(path))
 
 
+def inferred_types(untyped: DataFrame) -> dict[str, str]:
+    """``bigint``, ``double`` or ``string`` for every column of a table of texts, from all its rows.
+
+    A column is ``bigint`` if all values are 64-bit whole numbers, else ``double`` if
+    all are numbers, an exponent allowed.  A value with a needless leading zero, such
+    as 007, is a code, which makes the column ``string``.  Nulls and empty values
+    don't count.
+    """
+    def kind(c: str) -> Column:
+        text = F.nullif(F.col(f"`{c}`"), F.lit(""))
+        whole = text.rlike(INTEGER_PATTERN) & text.try_cast("bigint").isNotNull()
+        return F.when(text.rlike(r"^[-+]?0[0-9]"), 2).when(whole, 0).when(text.rlike(NUMBER_PATTERN), 1).when(text.isNotNull(), 2)
+
+    worst = untyped.agg(*[F.max(kind(c)).alias(f"k{i}") for i, c in enumerate(untyped.columns)]).first()
+    return {c: ("bigint", "double", "string")[k or 0] for c, k in zip(untyped.columns, worst)}
+
+
+def load_inferred(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
+    """Delimited files with a header line each, typed by ``inferred_types``; empty fields are null."""
+    untyped = load_untyped(spark, path, sep)
+    if not untyped.columns:
+        return untyped
+    return untyped.select(*[F.nullif(F.col(f"`{c}`"), F.lit("")).cast(kind).alias(c)
+                            for c, kind in inferred_types(untyped).items()])
+
+
 def load_delimited(spark: SparkSession, path: str, columns: Mapping[str, str], header: bool, sep: str = ",",
                    required: Sequence[str] = (), target: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Load delimited files into a typed table; return (good, quarantined).

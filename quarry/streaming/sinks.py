@@ -9,20 +9,23 @@
   current value of a key is its row from the highest batch id.  The first batch
   of an epoch stores the current value of every key, so readers need only the last
   two epochs: the last one's first batch may still be under way.
+* Loads sort each batch into tables by a ``fate`` column and count the rows of every
+  fate while they are written, in folders of the batch that a replay replaces.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StructType
+from pyspark.sql.types import LongType, StringType, StructType
 
-EPOCH_COLUMN, BATCH_COLUMN = "epoch", "batch_id"
+EPOCH_COLUMN, BATCH_COLUMN, FATE_COLUMN = "epoch", "batch_id", "fate"
+COUNTS_SCHEMA = f"{FATE_COLUMN} string, n bigint"
 
 
 def append_files(stream: DataFrame, path: str, checkpoint: str, available_now: bool = True
@@ -53,6 +56,40 @@ def update_versions(stream: DataFrame, path: str, checkpoint: str, available_now
     return writer.start()
 
 
+def load_batches(stream: DataFrame, path: str, checkpoint: str, available_now: bool = True, *,
+                 sort_out: Callable[[DataFrame], DataFrame], fates: Sequence[str], stored: Sequence[str]) -> StreamingQuery:
+    """Start a load of micro-batches; see ``read_loaded`` and ``read_counts`` for its results.
+
+    ``sort_out`` turns a batch into rows with a column ``fate``, one of ``fates``.
+    Rows whose fate is in ``stored`` go to the table of that name.  The rows of every
+    fate are counted while they pass, so a batch is read once.
+    """
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        counts = Observation()
+        rows = sort_out(batch).observe(counts, *[F.count_if(F.col(FATE_COLUMN) == f).alias(f"n{i}") for i, f in enumerate(fates)])
+        (rows.where(F.col(FATE_COLUMN).isin(*stored)).write.mode("overwrite").partitionBy(FATE_COLUMN)
+         .parquet(f"{path}/rows/{BATCH_COLUMN}={batch_id}"))
+        (batch.sparkSession.createDataFrame([(f, counts.get[f"n{i}"]) for i, f in enumerate(fates)], COUNTS_SCHEMA).coalesce(1)
+         .write.mode("overwrite").parquet(f"{path}/counts/{BATCH_COLUMN}={batch_id}"))
+
+    writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
+
+
+def read_loaded(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The rows that ``load_batches`` has stored, with ``fate`` and ``batch_id``; a filter on ``fate`` reads one table."""
+    kept = StructType([f for f in schema if f.name != FATE_COLUMN]).add(FATE_COLUMN, StringType())
+    return read_appended(spark, f"{path}/rows", kept.add(BATCH_COLUMN, LongType()))
+
+
+def read_counts(spark: SparkSession, path: str) -> DataFrame:
+    """(fate, n, batch_id): how many rows of every batch met each fate."""
+    schema = spark.createDataFrame([], f"{COUNTS_SCHEMA}, {BATCH_COLUMN} bigint").schema
+    return read_appended(spark, f"{path}/counts", schema)
+
+
 def _versions(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     stored = StructType(list(schema.fields)).add(EPOCH_COLUMN, LongType()).add(BATCH_COLUMN, LongType())
     return spark.read.schema(stored).parquet(path)
@@ -74,7 +111,7 @@ def _missing(error: AnalysisException) -> bool:
 
 
 def read_appended(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The committed rows of an append sink (empty when nothing arrived yet)."""
+    """The rows stored below ``path``, none when nothing has arrived yet."""
     try:
         return spark.read.schema(schema).parquet(path)
     except AnalysisException as error:

@@ -22,10 +22,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quarry.functions.text import space_words
+from quarry.operators.partitioning import write_in_order
 from quarry.operators.relational import top_k_per_group
 from quarry.plans.sms import load_messages, spam_scores, store_spam_filter
 from quarry.session import fresh_dir
-from quarry.sources.tables import table_path
+from quarry.sources.tables import read_table, table_path
 from quarry.streaming.sinks import append_files, read_appended, read_latest, update_versions
 from quarry.streaming.source import stream_table
 
@@ -114,6 +115,12 @@ def tweet_stream_ingest(spark: SparkSession, data_dir: str | None, **run) -> Dat
     return job.append(job.posts().select("tweet_id", "ts", "author", "value"))
 
 
+def tweet_author_files(spark: SparkSession, data_dir: str, n_files: int = 20, target: str | None = None) -> DataFrame:
+    """Store the posts in files sorted by author, and report the rows and authors of each file."""
+    written = write_in_order(read_table(spark, data_dir, TABLE), "author", n_files, target or fresh_dir(spark, "author_files"))
+    return written.select("file_no", "n_rows", F.col("first_key").alias("first_author"), F.col("last_key").alias("last_author"))
+
+
 def tweet_stream_tokens(spark: SparkSession, data_dir: str | None, **run) -> DataFrame:
     """One row per word of every post: (tweet_id, ts, pos, word)."""
     job = StreamRun(spark, data_dir, "tweet_tokens", **run)

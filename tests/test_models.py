@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+import duckdb
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from quarry.operators import stats
 from quarry.operators.features import keyed_split, keyed_split_flag
 from quarry.plans import bank, flowers, mpg, ratings, staff
-from tests.conftest import assert_matches_sql, duck
+from tests.conftest import assert_frames_match, assert_matches_sql, assert_same_bag, duck
 
 
 def test_pca_matches_numpy(spark, sf_dir):
@@ -92,9 +93,10 @@ def test_every_user_gets_the_best_unrated_items(spark, tmp_path):
     spark.createDataFrame(rows, "user_id bigint, item_id bigint, rating double").write.parquet(path)
     got = ratings.rating_user_recommendations(spark, str(tmp_path)).toPandas()
     items = {i for _, i in rated}
-    model = ratings.factorise(spark.read.parquet(path), blocks=3)  # as many blocks as 8 shuffle partitions give
-    users = {r.id: np.array(r.features) for r in model.userFactors.collect()}
-    factors = {r.id: np.array(r.features) for r in model.itemFactors.collect()}
+    model = ratings.factorise(ratings.with_codes(spark.read.parquet(path))[0], blocks=3)  # as 8 shuffle partitions give
+    user_ids, item_ids = sorted({u for u, _ in rated}), sorted(items)
+    users = {user_ids[r.id]: np.array(r.features) for r in model.userFactors.collect()}
+    factors = {item_ids[r.id]: np.array(r.features) for r in model.itemFactors.collect()}
     for user in {u for u, _ in rated}:
         mine = got[got.user_id == user].sort_values("rank")
         left = items - {i for u, i in rated if u == user}
@@ -105,6 +107,43 @@ def test_every_user_gets_the_best_unrated_items(spark, tmp_path):
         assert np.allclose(mine.prediction, [scores[i] for i in mine.item_id], atol=1e-3)
 
 
+def test_factorisations_take_and_return_ids_beyond_32_bits(spark, tmp_path):
+    large, rng = 3_000_000_000, np.random.default_rng(8)
+    rows = [(u, i, float(1 + (u * i) % 10)) for u in range(40) for i in range(30) if rng.random() < 0.7]
+    for name, shift in (("small", 0), ("large", large)):
+        spark.createDataFrame([(u + shift, i + 2 * shift, r) for u, i, r in rows], "user_id bigint, item_id bigint, rating double").coalesce(
+            1).write.parquet(str(tmp_path / name / "user_ratings.parquet"))
+    small, wide = str(tmp_path / "small"), str(tmp_path / "large")
+    held_out = ratings.rating_recommendations(spark, wide).collect()
+    assert held_out and {(r.user_id - large, r.item_id - 2 * large, r.rating) for r in held_out} <= set(rows)
+    assert ratings.rating_model_tuning(spark, wide).where("n > 0 and rmse is not null").count() == 3
+    got, want = [sorted((r.user_id - shift, r["rank"], r.item_id - 2 * shift) for r in ratings.rating_user_recommendations(spark, path).collect())
+                 for path, shift in ((wide, large), (small, 0))]
+    assert got == want and len(got) > 300
+
+
+def test_equal_predictions_at_the_end_of_a_list_go_to_the_lowest_ids(spark, tmp_path):
+    # Items 100 to 159 have one rater each way, alike, so their factors and predictions are exactly equal.
+    rows = [(1, i, 5.0) for i in range(100, 160)] + [(2, 1, 5.0), (2, 100, 5.0), (1, 1, 5.0)]
+    spark.createDataFrame(rows, "user_id bigint, item_id bigint, rating double").write.parquet(str(tmp_path / "user_ratings.parquet"))
+    got = ratings.rating_user_recommendations(spark, str(tmp_path)).where("user_id = 2").orderBy("rank").collect()
+    assert len({r.prediction for r in got}) == 1 and [r.item_id for r in got] == list(range(101, 111))
+
+
+@pytest.mark.parametrize("chunk", [2, 256])
+def test_similar_items_equal_sql_whatever_the_chunks(spark, sf_dir, odd_dir, chunk, tmp_path):
+    rows = [(u, i, float((u * i) % 4)) for u in range(8) for i in range(12) if (u + i) % 3] + [(0, 50, 1.0), (99, 60, 0.0), (1, 1, 3.0)]
+    spark.createDataFrame(rows, "user_id bigint, item_id bigint, rating double").write.parquet(str(tmp_path / "user_ratings.parquet"))
+    for data in [str(tmp_path)] if chunk == 2 else [sf_dir, odd_dir]:
+        got = ratings.rating_similar_items(spark, data, chunk=chunk)
+        if chunk == 2:
+            con = duckdb.connect()
+            con.execute(f"CREATE VIEW user_ratings AS SELECT * FROM read_parquet('{data}/user_ratings.parquet/*.parquet')")
+            assert_frames_match(got.toPandas(), con.execute(ratings.RATING_SIMILAR_ITEMS_SQL).df())
+        else:
+            assert_same_bag(got, ratings.RATING_SIMILAR_ITEMS_SQL, data, round_cols=("similarity",), digits=8)
+
+
 def test_penalties_are_compared_on_the_same_held_out_ratings(spark, sf_dir):
     got = ratings.rating_model_tuning(spark, sf_dir).orderBy("penalty").toPandas()
     pred = ratings.rating_recommendations(spark, sf_dir).toPandas()
