@@ -15,6 +15,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SHINGLE = 5
+# Characters of scripts that put no spaces between words; each counts as a word.
+UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])"
 _NOT_WORD = re.compile(r"[\W_]+")
 _MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9,
                          0x27D4EB2F165667C5, 0xD6E8FEB86659FD93], dtype=np.uint64)
@@ -48,10 +50,11 @@ def split_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[str]]:
 def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct five-word shingles of each text: (document, 48-bit hash, count), sorted.
 
-    Words are compared in lower case without punctuation.  A text of one to four
+    Words are compared in lower case without punctuation; characters of scripts that
+    are written without spaces are words of their own.  A text of one to four
     words has one shingle, its whole word sequence; a text without words has none.
     """
-    doc, codes, words = split_words(texts)
+    doc, codes, words = split_words(pc.replace_substring_regex(texts.cast(pa.string()), UNSPACED, r" \1 "))
     plain = [_NOT_WORD.sub("", w.lower()) for w in words]
     keep = np.array([bool(w) for w in plain], dtype=bool)
     hashes = pd.util.hash_array(np.array(plain, dtype=object), categorize=False) if plain else np.empty(0, np.uint64)

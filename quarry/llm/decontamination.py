@@ -4,13 +4,14 @@ If an item occurs with at most k edits, then at least one of any k + 1 pieces of
 it occurs unchanged.  All pieces of all items are searched in one pass over each
 text, and each hit is verified by the edit distance between the item and the text
 around the hit, computed with Myers' bit-parallel method.  Short items must occur
-unchanged and as whole words.
+as whole words.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,8 @@ from quarry.session import fresh_dir
 from quarry.sources.files import write_table
 from quarry.sources.tables import read_table
 
+GRAM, GRAM_SLOTS = 8, 1 << 20
+
 
 def normalise(text: str | None) -> str:
     """Lower case, with single spaces between words."""
@@ -56,27 +59,56 @@ def whole_words(text: str, start: int, end: int) -> bool:
     return not any(0 < at < len(text) and text[at - 1].isalnum() and text[at].isalnum() for at in (start, end))
 
 
-def pieces(text: str, budget: int) -> list[tuple[str, int]]:
-    """``budget`` + 1 nearly equal pieces that cover a text, with their positions."""
-    cuts = [len(text) * i // (budget + 1) for i in range(budget + 2)]
+def gram_slots(text: str) -> np.ndarray:
+    """Hash slot of the eight characters from each position of a text on; a shorter text has one."""
+    codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype=np.uint32).astype(np.uint64)
+    total = np.zeros(max(1, len(codes) - GRAM + 1), dtype=np.uint64)
+    for i in range(min(GRAM, len(codes))):
+        total = total * np.uint64(0x9E3779B97F4A7C15) + codes[i:i + len(total)] + np.uint64(1)
+    return (total ^ (total >> np.uint64(32))) % np.uint64(GRAM_SLOTS)
+
+
+def pieces(text: str, budget: int, weights: np.ndarray) -> list[tuple[str, int]]:
+    """``budget`` + 1 pieces that cover a text, with their positions.
+
+    Each has about the same share of the positions' ``weights``, and at least eight
+    characters where the text is long enough.
+    """
+    parts = budget + 1
+    least = min(GRAM, len(text) // parts)
+    shares = np.cumsum(weights)
+    cuts = [0]
+    for i, cut in enumerate(np.searchsorted(shares, shares[-1] * np.arange(1, parts) / parts), 1):
+        cuts.append(min(max(int(cut) + 1, cuts[-1] + least), len(text) - (parts - i) * least))
+    cuts.append(len(text))
     return [(text[a:b], a) for a, b in zip(cuts, cuts[1:])]
 
 
 class ItemSearch:
-    """Finds items in texts within their edit budgets; items under ``min_chars`` have none."""
+    """Finds items in texts within their edit budgets; items under ``min_chars`` must be whole words.
+
+    Many items may open with the same words, which then occur in many texts.  So the
+    cuts between pieces follow how rare the characters are among all items: common
+    wording shares a piece with rarer text.
+    """
 
     def __init__(self, items: list[tuple], edit_rate: float, min_chars: int):
         import ahocorasick
 
         self.min_chars = min_chars
-        self.items = [(key, text, int(len(text) * edit_rate) if len(text) >= min_chars else 0) for key, text in items]
+        self.items = [(key, text, int(len(text) * edit_rate)) for key, text in items]
+        slots = [gram_slots(text) for _, text, _ in self.items]
+        holders = np.zeros(GRAM_SLOTS, dtype=np.int64)
+        for own in slots:
+            holders[np.unique(own)] += 1
         places: dict[str, list[tuple[int, int]]] = {}
         self.masks: list[dict[str, int]] = []
         for number, (_, text, budget) in enumerate(self.items):
-            for piece, at in pieces(text, budget):
+            rarity = 1 / holders[slots[number]] + 0.01
+            for piece, at in pieces(text, budget, np.append(rarity, np.full(len(text) - len(rarity), rarity[-1]))):
                 places.setdefault(piece, []).append((number, at))
             masks: dict[str, int] = {}
-            for i, ch in enumerate(text):
+            for i, ch in enumerate(self._framed(text, text)):
                 masks[ch] = masks.get(ch, 0) | 1 << i
             self.masks.append(masks)
         self.automaton = ahocorasick.Automaton()
@@ -84,6 +116,10 @@ class ItemSearch:
             self.automaton.add_word(piece, (len(piece), found))
         self.automaton.make_automaton()
 
+    def _framed(self, item: str, text: str) -> str:
+        """The text, between spaces for a short item, which must start and end with a word."""
+        return f" {text} " if len(item) < self.min_chars else text
+
     def find(self, text: str) -> dict[int, int]:
         """Fewest edits of every item that occurs in ``text``, by the item's number."""
         found: dict[int, int] = {}
@@ -94,17 +130,24 @@ class ItemSearch:
                     continue
                 _, item, budget = self.items[number]
                 start = end + 1 - length - at
-                if start >= 0 and text.startswith(item, start):
-                    if len(item) >= self.min_chars or whole_words(text, start, start + len(item)):
-                        found[number] = 0
+                if start >= 0 and text.startswith(item, start) and (
+                        len(item) >= self.min_chars or whole_words(text, start, start + len(item))):
+                    found[number] = 0
                 elif tried.get(number) != start and budget:
                     tried[number] = start  # further pieces at the same place add nothing
-                    near = text[max(0, start - budget):start + len(item) + budget]
-                    edits = best_distance(self.masks[number], len(item), near)
-                    if edits <= budget:
+                    pattern, around = self._framed(item, item), self._framed(item, text)
+                    near = around[max(0, start - budget):max(0, start + len(pattern) + budget)]
+                    edits = best_distance(self.masks[number], len(pattern), near)
+                    if edits <= budget and (pattern == item or edits == self._inner_distance(number, near)):
                         found[number] = min(edits, found.get(number, edits))
         return found
 
+    def _inner_distance(self, number: int, near: str) -> int:
+        """Fewest edits of a short item without the spaces around it; it is fewer where one of these was edited."""
+        length = len(self.items[number][1])
+        masks = {ch: mask >> 1 & (1 << length) - 1 for ch, mask in self.masks[number].items()}
+        return best_distance(masks, length, near)
+
 
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                          item_col: str = "item_id", item_text_col: str = "text", edit_rate: float = 0.05,
@@ -112,8 +155,9 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "d
     """Documents that hold a benchmark item: one row (id, item, edits) per document and item.
 
     Texts are compared in lower case with single spaces.  An item may differ by
-    ``edit_rate`` edits per character.  Items shorter than ``min_chars``, which
-    ordinary text would resemble by chance, match only unchanged and as whole words.
+    ``edit_rate`` edits per character, so one under 20 characters must be unchanged.
+    Items shorter than ``min_chars``, which ordinary text holds by chance within longer
+    words, match only as whole words.
     Null and empty texts match nothing.  Equal rows of either table give equal rows here.
 
     Items reach the executors in blocks of about ``block_chars`` characters, each

@@ -1,11 +1,11 @@
-"""Main text of web pages by their markup or a maximum-scoring subsequence.
+"""Main text of web pages by a maximum-scoring subsequence.
 
 Elements whose tag or class says that they are not part of an article (menus,
-adverts, forms, notices, reader comments and the like) are left out first.  Where
-the markup names the article, all the rest of it is the main text.  Any other page
-is read as a sequence of words and tags.  Words score positive, tags negative, and
-one linear scan finds the contiguous region with the highest sum.  The scores are
-fitted on pages whose markup names the article.
+adverts, forms, notices, reader comments and the like) are left out first.  The rest
+of a page is read as a sequence of words and tags.  Words score positive, tags
+negative, and one linear scan finds the contiguous region with the highest sum.
+Where the markup names an element around that region as an article, the region is
+widened to all of it.  The scores are fitted on pages whose markup names the article.
 """
 
 from __future__ import annotations
@@ -24,10 +24,12 @@ from quarry.llm.batches import slices
 from quarry.sources.tables import read_table
 
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)
-    |<(?P<raw>script|style|noscript|template|svg|iframe|textarea|select)\b[^>]*(?<!/)>.*?</(?P=raw)\s*>
     |<(?P<close>/?)(?P<tag>[a-z][^\s/>]*)(?P<attrs>(?:[^>"']|"[^"]*"|'[^']*')*+)>
     |<[/!?a-z][^>]*>
     |(?P<text>[^<]+|<)""", re.IGNORECASE | re.DOTALL | re.VERBOSE)
+# Elements whose contents are no text of the page.
+RAW_END = {tag: re.compile(rf"</{tag}\s*>", re.IGNORECASE) for tag in (
+    "script", "style", "noscript", "template", "svg", "iframe", "textarea", "select")}
 _HINTS = re.compile(r"""\b(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.IGNORECASE)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:[\s=/]|$)|display\s*:\s*none""", re.IGNORECASE)
 
@@ -84,6 +86,28 @@ def _unwanted(tag: str, attrs: str, around: str, use_hints: bool) -> bool:
     return any(_known_unwanted(n) and not (n == "comment" and tag in INLINE) for n in names)
 
 
+def markup(page: str) -> Iterator[dict[str, str | None]]:
+    """The tags and text runs of a page in order, without comments, scripts and the like.
+
+    Takes time in proportion to the page: the end of an element that was never closed
+    is looked for once.
+    """
+    at, last, unclosed = 0, page.rfind(">"), set()
+    while at <= last:
+        found = _TOKEN.match(page, at)
+        at, tag = found.end(), (found["tag"] or "").lower()
+        if tag in RAW_END and not found["close"] and tag not in unclosed and not found["attrs"].endswith("/"):
+            end = RAW_END[tag].search(page, at)
+            if end:
+                at = end.end()
+                continue
+            unclosed.add(tag)
+        yield found.groupdict()
+    rest = page[at:].partition("<!--")[0]
+    if rest:
+        yield {"text": rest, "tag": None}
+
+
 def page_tokens(page: str, skip: bool = True, use_hints: bool = True) -> Iterator[tuple[str, str, int]]:
     """(kind, text, container) of every tag and text run of a page.
 
@@ -93,7 +117,7 @@ def page_tokens(page: str, skip: bool = True, use_hints: bool = True) -> Iterato
     skipped, nested, links, containers, opened = "", 0, 0, [], 0
     kinds: list[str] = []  # of the containers that are open
     lists = inner = 0      # open inside the skipped element: lists like its own, and containers
-    for m in _TOKEN.finditer(page):
+    for m in markup(page):
         if m["text"]:
             if not skipped:
                 yield ("linked" if links else "word"), m["text"], (containers[0] if containers else 0)
@@ -172,20 +196,19 @@ def best_region(tokens: list[tuple[str, str, int]], weights: dict[str, float]) -
 def main_text(page: str | None, weights: dict[str, float]) -> str:
     """Words of a page's article, joined by single spaces.
 
-    That is the whole of the largest ``article`` or ``main`` element, linked text
-    included, or the best region of a page that has none.
+    The best region says where the article is.  If it lies in an ``article`` or
+    ``main`` element for the most part, the text is all of that element, linked text
+    at its ends included.
     """
     for use_hints in (True, False):
         tokens = list(page_tokens(page or "", use_hints=use_hints))
+        region = tokens[slice(*best_region(tokens, weights))]
         sizes: Counter = Counter()
-        for kind, text, container in tokens:
-            if container and text.strip():
-                sizes[container] += len(text)
-        if sizes:
-            largest = sizes.most_common(1)[0][0]
-            region = [t for t in tokens if t[2] == largest]
-        else:
-            region = tokens[slice(*best_region(tokens, weights))]
+        for _, text, container in region:
+            sizes[container] += len(text.split())
+        around = max(sizes, key=lambda c: (sizes[c], c), default=0)
+        if around:
+            region = [t for t in tokens if t[2] == around]
         found = " ".join(html.unescape("".join(t[1] for t in region)).split())
         if found:
             return found

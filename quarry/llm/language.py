@@ -28,7 +28,8 @@ _NO_LETTER = re.compile(r"[\W\d_]+")
 
 def letters(word: str) -> str:
     """A word's letters in lower case; digits and marks say nothing about its language."""
-    return _NO_LETTER.sub("", word.lower())
+    form = _NO_LETTER.sub("", word.lower())
+    return form if form.isalpha() else "".join(filter(str.isalpha, form))    # fractions and the like count as digits
 
 
 def suffix_automaton(text: str) -> list[dict[str, int]]:
@@ -111,11 +112,14 @@ def identify_language(docs: DataFrame, samples: dict[str, str], id_col: str = "d
     chosen = docs.select(F.col(id_col), F.col(text_col).cast("string").alias("text"))
     id_type = chosen.schema[0].dataType.simpleString()
     languages = sorted(samples)
-    shared = docs.sparkSession.sparkContext.broadcast([samples[x] for x in languages])
+    shared = docs.sparkSession.sparkContext.broadcast({"texts": [samples[x] for x in languages]})
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automata = [suffix_automaton(text) for text in shared.value]
-        bits = np.array([math.log2(len(text) + 1) for text in shared.value])
+        built = shared.value    # lives as long as the worker process, so later tasks find the automata in it
+        if "automata" not in built:
+            built["automata"] = [suffix_automaton(text) for text in built["texts"]]
+        automata = built["automata"]
+        bits = np.array([math.log2(len(text) + 1) for text in built["texts"]])
         known: dict[str, tuple[int, ...]] = {}
         for whole in batches:
             for batch in slices(whole):

@@ -11,6 +11,7 @@ few bytes; random strings add almost as many bytes as they have characters.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -21,6 +22,7 @@ from quarry.llm.batches import slices
 from quarry.sources.tables import read_table
 
 KINDS = ("assign", "access", "hex", "novel")
+STRETCH = 1024
 SPAN_TYPE = "array<struct<kind:string,start:bigint,end:bigint>>"
 
 ASSIGNMENT = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
@@ -87,10 +89,17 @@ def find_spans(text: str, novelty: Callable[[str, str], float], context_chars: i
     if not sensitive:
         return [(KINDS[kind], start, end) for start, kind, end in sorted(found)]
 
+    near: dict[int, set[tuple]] = defaultdict(set)    # spans by the stretches of text that they touch
+
+    def place(span: tuple) -> None:
+        for stretch in range(span[0] // STRETCH, span[2] // STRETCH + 1):
+            near[stretch].add(span)
+
     def add(start: int, end: int, sure: bool = False) -> None:
         """Add the parts of a string that no span covers yet and that are new to the text before them."""
         parts, at = [], start
-        for s, _, e in sorted(x for x in found if x[0] < end and start < x[2]):
+        touching = {x for stretch in range(start // STRETCH, end // STRETCH + 1) for x in near[stretch]}
+        for s, _, e in sorted(x for x in touching if x[0] < end and start < x[2]):
             parts += [(at, s)] if at < s and text[s - 1] != "=" else []
             at = max(at, e)
         cut = at > start
@@ -98,16 +107,23 @@ def find_spans(text: str, novelty: Callable[[str, str], float], context_chars: i
             if any(c.isalnum() for c in text[a:b]) and (
                     sure and cut or b - a >= 6 and novelty(text[max(0, a - context_chars):a], text[a:b]) >= threshold):
                 found.append((a, 3, b))
+                place(found[-1])
 
+    for span in found:
+        place(span)
     for m in VALUE.finditer(text):
         add(*m.span(m.lastgroup), sure=True)
-    searched = 0
+    searched, following = 0, CANDIDATE.search(text)
     for begin, finish in sensitive:
-        for m in CANDIDATE.finditer(text, max(searched, begin - context_chars)):
-            start, end = m.span()
+        at = max(searched, begin - context_chars)
+        while following:
+            if following.start() < at:
+                following = CANDIDATE.search(text, at)
+                continue
+            start, end = following.span()
             if start > begin + context_chars:
                 break
-            searched = end
+            searched = at = end
             quoted = QUOTED.match(text, start)
             if quoted and not ADDRESS.search(quoted[0]):
                 searched = end = quoted.end()
