@@ -21,42 +21,38 @@ from quarry.sources.tables import read_table
 
 
 def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """Documents whose ``doc_id`` is not in the only column of ``ids``; null ids stay."""
-    listed = ids.toDF("listed_id").distinct()
+    """Documents whose ``doc_id`` is not in the only column of ``ids``; null ids stay.
+
+    The ids are stored first, so that Spark knows their size and moves them, not the
+    texts, where they are few.
+    """
+    listed = write_table(ids.toDF("listed_id").distinct(), fresh_dir(docs.sparkSession, "dropped_ids"))
     return docs.join(listed, docs["doc_id"] == listed["listed_id"], "left_anti")
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that the quality rules reject; rows that share an id are kept or dropped together."""
-    kept = rate_documents(docs).where("kept").select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")
+    """Drop documents that the quality rules reject, each row by its own text."""
+    whole = docs.select(F.struct(*docs.columns).alias("record"), "text")
+    return rate_documents(whole, id_col="record").where("kept").select("record.*")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the lowest id of every group of near duplicates.
 
-    Rows that repeat an id are copies too, so one row of each id stays.  Rows
-    without an id stay.
+    Rows that repeat an id are copies too, so one row of each id stays, the lowest by
+    its columns.  Rows without an id stay.
     """
     groups = near_duplicate_groups(docs)
     single = _without(docs, groups.where(F.col("doc_id") != F.col("group_id")).select("doc_id"))
     if docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").isEmpty():
         return single
-    return single.where("doc_id is not null").dropDuplicates(["doc_id"]).union(single.where("doc_id is null"))
+    row = F.min(F.struct(*docs.columns)).alias("record")
+    return single.where("doc_id is not null").groupBy("doc_id").agg(row).select("record.*").union(single.where("doc_id is null"))
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item.
-
-    An item under 40 characters that more than ten documents and one in a thousand
-    hold is a common phrase, for which none is dropped.
-    """
-    benchmark = read_table(spark, data_dir, "benchmark")
-    hits = find_benchmark_items(docs, benchmark)
-    short = benchmark.where(F.char_length(F.trim(F.regexp_replace("text", r"\s+", " "))) < 40).select("item_id").distinct()
-    common = (hits.join(short, "item_id", "left_semi").groupBy("item_id").count()
-              .where(F.col("count") > max(10, docs.count() // 1000)))
-    return _without(docs, hits.join(common, "item_id", "left_anti").select("doc_id"))
+    """Drop every document that holds a benchmark item, however many others hold it."""
+    return _without(docs, find_benchmark_items(docs, read_table(spark, data_dir, "benchmark")).select("doc_id"))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
