@@ -54,7 +54,10 @@ def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     are written without spaces are words of their own.  A text of one to four
     words has one shingle, its whole word sequence; a text without words has none.
     """
-    doc, codes, words = split_words(pc.replace_substring_regex(texts.cast(pa.string()), UNSPACED, r" \1 "))
+    texts = texts.cast(pa.string())
+    if pc.any(pc.match_substring_regex(texts, UNSPACED)).as_py():
+        texts = pc.replace_substring_regex(texts, UNSPACED, r" \1 ")
+    doc, codes, words = split_words(texts)
     plain = [_NOT_WORD.sub("", w.lower()) for w in words]
     keep = np.array([bool(w) for w in plain], dtype=bool)
     hashes = pd.util.hash_array(np.array(plain, dtype=object), categorize=False) if plain else np.empty(0, np.uint64)
