@@ -10,6 +10,7 @@ order of all records, which is cut into shards of equal length.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -46,22 +47,27 @@ def shuffled_shards(records: DataFrame, n_shards: int, seed: int = 0, bucket_byt
     scattered = records.select(F.struct(*[F.col(f"`{c}`") for c in records.columns]).alias("record"), draw.alias("draw"))
     scattered = scattered.withColumn("bucket", F.pmod(F.xxhash64("draw"), F.lit(n_buckets)).cast("int"))
 
-    def shuffle(bucket: pa.Table) -> pa.Table:
-        arrival_free = np.argsort(bucket["draw"].to_numpy())
-        number = bucket["bucket"][0].as_py()
-        order = np.random.default_rng([seed, number]).permutation(arrival_free)
-        rows = bucket.select(["record"])
-        parts = [rows.take(pa.array(order[at:at + ROWS_PER_BATCH])) for at in range(0, len(order), ROWS_PER_BATCH)]
-        return (pa.concat_tables(parts).append_column("bucket", pa.array(np.full(len(order), number, np.int32)))
-                .append_column("place", pa.array(np.arange(len(order)))))
+    def shuffle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(received).combine_chunks() if (received := list(batches)) else None
+        buckets = rows["bucket"].to_numpy() if rows else np.empty(0, np.int32)
+        for number in np.unique(buckets):
+            own = np.flatnonzero(buckets == number)
+            arrival_free = own[np.argsort(rows["draw"].to_numpy()[own])]
+            order = np.random.default_rng([seed, number]).permutation(arrival_free)    # a Fisher-Yates shuffle
+            for at in range(0, len(order), ROWS_PER_BATCH):
+                chosen = order[at:at + ROWS_PER_BATCH]
+                yield pa.RecordBatch.from_arrays(
+                    [rows["record"].take(pa.array(chosen)).combine_chunks(), pa.array(np.full(len(chosen), number, np.int32)),
+                     pa.array(np.arange(at, at + len(chosen)))], names=["record", "bucket", "place"])
 
     schema = scattered.select("record", "bucket", F.lit(0).cast("bigint").alias("place")).schema
-    stored = write_table(scattered.groupBy("bucket").applyInArrow(shuffle, schema), target or fresh_dir(spark, "shuffled"))
+    stored = write_table(scattered.repartitionById(n_buckets, F.col("bucket")).mapInArrow(shuffle, schema),
+                         target or fresh_dir(spark, "shuffled"))
 
-    buckets = stored.groupBy("bucket").agg(F.count("*").alias("n"))
+    counts = stored.groupBy("bucket").agg(F.count("*").alias("n"))
     length, longer = divmod(stored.count(), n_shards)    # the first shards hold one record more
     before = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    starts = buckets.select("bucket", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
+    starts = counts.select("bucket", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
     at, edge = F.col("at"), longer * (length + 1)
     shard = F.when(at < edge, F.floor(at / (length + 1))).otherwise(longer + F.floor((at - edge) / max(length, 1)))
     first = F.col("shard") * length + F.least("shard", F.lit(longer))
