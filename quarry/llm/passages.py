@@ -3,10 +3,9 @@
 A gear hash rolls over each text.  A chunk ends where the hash is lowest within
 ``radius`` characters on both sides, so boundaries depend on nearby text alone:
 after an insertion, or in another document, the same passage is cut at the same
-places again.  Chunks are compared by digest, alone and as phrases: as many
-consecutive chunks as make up the least length of a passage.  A common line may
-stand in any number of documents, but a phrase points to those that share the
-passage.  Neighbouring repeated chunks are joined to passages.
+places again.  Digests of short runs of chunks lead to the documents that share
+them.  From there the two texts are compared outward, so a passage is reported
+from its first to its last common character, and only then judged by its length.
 """
 
 from __future__ import annotations
@@ -15,22 +14,24 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.batches import mix, slices
 from quarry.sources.tables import read_table
 
-GEAR_CHARS = 16
+GEAR_CHARS = 8
+BLOCK = 4096     # characters of text that are looked up at once
+REACH = 255      # characters compared beyond each end of a repeated run of chunks
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
 def gear_hashes(chars: np.ndarray) -> np.ndarray:
-    """Rolling hash of the last 16 characters at every position; character 0 adds nothing."""
+    """Rolling hash of the last eight characters at every position; character 0 adds nothing."""
     rolled = np.where(chars > 0, mix(chars.astype(np.uint64) * _FACTOR) >> np.uint64(32), 0).astype(np.uint32)
     width = 1
     while width < GEAR_CHARS:
-        earlier = rolled[:-width] << np.uint32(2 * width)
+        earlier = rolled[:-width] << np.uint32(32 // GEAR_CHARS * width)
         rolled[width:] = rolled[width:] + earlier
         width *= 2
     return rolled
@@ -77,7 +78,7 @@ def chunk(texts: list[str], radius: int) -> tuple[np.ndarray, np.ndarray, np.nda
     return owner, starts - begins[owner], ends - starts, digests
 
 
-def phrases(owner: np.ndarray, start: np.ndarray, length: np.ndarray, digest: np.ndarray,
+def phrases(owner: np.ndarray, length: np.ndarray, digest: np.ndarray,
             min_chars: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Shortest runs of chunks of one text with ``min_chars`` characters: (first chunk, last chunk, digest)."""
     if not len(owner):
@@ -93,12 +94,11 @@ def phrases(owner: np.ndarray, start: np.ndarray, length: np.ndarray, digest: np
     return first, last, mix((sums[last + 1] - sums[first]) * np.multiply.accumulate(inverse)[first] + np.uint64(1))
 
 
-def chunk_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", radius: int = 20,
-                min_chars: int = 120) -> DataFrame:
-    """Chunks and phrases of every text: (id, number, last, start, length, digest).
+def text_phrases(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", radius: int = 16,
+                 phrase_chars: int = 35) -> DataFrame:
+    """Runs of chunks with at least ``phrase_chars`` characters, one from each chunk on: (id, start, length, digest).
 
-    A phrase has the number of its first chunk, and in ``last`` that of its last
-    one, which is -1 for a chunk.  Null and empty texts have neither.
+    Null texts and texts shorter than that have none.
     """
     chosen = docs.select(F.col(id_col), F.col(text_col).cast("string").alias("text"))
     id_type = chosen.schema[0].dataType.simpleString()
@@ -107,64 +107,112 @@ def chunk_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         for whole in batches:
             for batch in slices(whole, 512):
                 owner, start, length, digest = chunk([t or "" for t in batch.column(1).to_pylist()], radius)
-                number = np.arange(len(owner)) - np.searchsorted(owner, owner)
-                first, last, joint = phrases(owner, start, length, digest, min_chars)
-                for at, until, key in ((slice(None), np.full(len(owner), -1), digest), (first, number[last], joint)):
-                    yield pa.RecordBatch.from_arrays(
-                        [batch.column(0).take(pa.array(owner[at])), pa.array(number[at].astype(np.int32)),
-                         pa.array(until.astype(np.int32)), pa.array(start[at].astype(np.int32)),
-                         pa.array(length[at].astype(np.int32)), pa.array(key.view(np.int64))],
-                        names=["id", "number", "last", "start", "length", "digest"])
+                first, last, joint = phrases(owner, length, digest, phrase_chars)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(pa.array(owner[first])), pa.array(start[first].astype(np.int32)),
+                     pa.array((start[last] + length[last] - start[first]).astype(np.int32)), pa.array(joint.view(np.int64))],
+                    names=["id", "start", "length", "digest"])
 
-    return chosen.mapInArrow(cut, f"`{id_col}` {id_type}, number int, last int, start int, length int, digest bigint")
+    return (chosen.mapInArrow(cut, f"`{id_col}` {id_type}, start int, length int, digest bigint")
+            .withColumnRenamed(id_col, "id"))
+
+
+def text_blocks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Texts in blocks of ``BLOCK`` characters: (id, block, part), each with ``REACH`` more on both sides."""
+    chosen = docs.select(F.col(id_col), F.col(text_col).cast("string").alias("text"))
+    id_type = chosen.schema[0].dataType.simpleString()
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for batch in slices(whole, 512):
+                texts = [t or "" for t in batch.column(1).to_pylist()]
+                places = [(i, n) for i, text in enumerate(texts) for n in range(len(text) // BLOCK + 1)]
+                parts = [texts[i][max(n * BLOCK - REACH, 0):(n + 1) * BLOCK + REACH] for i, n in places]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(pa.array([i for i, _ in places], pa.int64())),
+                     pa.array([n for _, n in places], pa.int32()), pa.array(parts, pa.string())],
+                    names=["id", "block", "part"])
+
+    return chosen.mapInArrow(cut, f"`{id_col}` {id_type}, block int, part string").withColumnRenamed(id_col, "id")
+
+
+def _beyond(place: str) -> Column:
+    """Text of a block from ``place`` on, or back from there, nearest character first."""
+    at = F.col(place) - F.greatest(F.col("block") * BLOCK - REACH, F.lit(0))
+    back = F.reverse(F.substring("part", F.greatest(at - REACH, F.lit(0)) + 1, F.least(at, F.lit(REACH))))
+    return F.when(F.col("back"), back).otherwise(F.substring("part", at + 1, F.lit(REACH)))
+
+
+def _common_prefix(a: str, b: str) -> Column:
+    """Number of leading characters that two strings of at most ``REACH`` characters share."""
+    shortest = F.least(F.length(a), F.length(b))
+
+    def longer(have: Column, step: Column) -> Column:
+        size = have + step
+        same = F.substring(a, F.lit(1), size) == F.substring(b, F.lit(1), size)
+        return F.when((size <= shortest) & same, size).otherwise(have)
+
+    return F.aggregate(F.array(*[F.lit(1 << i) for i in reversed(range(REACH.bit_length()))]), F.lit(0), longer)
+
+
+def _widened(runs: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Move both ends of every run (id, start, end, first_id, shift) outward while the two texts agree."""
+    ends = runs.withColumn("back", F.explode(F.array(F.lit(True), F.lit(False))))
+    ends = ends.withColumn("place", F.when(F.col("back"), F.col("start")).otherwise(F.col("end")))
+    ends = ends.withColumn("first_place", F.col("place") - F.col("shift"))
+    for key, place, text in (("id", "place", "here"), ("first_id", "first_place", "there")):
+        parts = blocks.withColumnRenamed("id", "holder")
+        ends = (ends.join(parts, (F.col(key) == F.col("holder")) & ((F.col(place) / BLOCK).cast("int") == F.col("block")))
+                .withColumn(text, _beyond(place)).drop("holder", "block", "part"))
+    more = ends.withColumn("more", _common_prefix("here", "there")).drop("here", "there")
+    return (more.groupBy("id", "first_id", "shift", "start", "end")
+            .agg(F.max(F.when(F.col("back"), F.col("more"))).alias("before"),
+                 F.max(F.when(~F.col("back"), F.col("more"))).alias("after"))
+            .select("id", "first_id", "shift", (F.col("start") - F.col("before")).alias("start"),
+                    (F.col("end") + F.col("after")).alias("end")))
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_chars: int = 120,
-                      radius: int = 20, bridge: int = 3) -> DataFrame:
+                      radius: int = 16, phrase_chars: int = 35, bridge: int = 100) -> DataFrame:
     """Passages that occur in two or more documents, one row per document and passage.
 
-    Returns (id, start, n_chars, first_id, kept): the part of the text, the lowest id
-    that holds it, and whether this is that document.  Removing all rows with
-    ``kept`` false leaves one document with each passage.  Chunk boundaries settle
-    within a few dozen characters of a passage's ends, so up to about 100
-    characters at either end are not part of the span.
-
-    Every repeated phrase counts, whichever other documents hold its chunks.  So do
-    chunks outside such phrases, as in a passage with many edits, if the same
-    document is the first to hold them: with at most ``bridge`` other chunks between
-    them they are one passage, of which ``min_chars`` must be repeated; those other
-    chunks stay out of the result.  Rows with a null id are left out.
+    Returns (id, start, n_chars, first_id, kept): the part of the text, the document
+    that it was found in, and whether this is that document, which is the lowest id
+    that holds one of the passage's runs of chunks.  Removing all rows with ``kept``
+    false leaves one document with each passage.
+
+    Spans end where the two texts begin to differ.  Spans that both documents share
+    with at most ``bridge`` other characters between them are one edited passage, of
+    which ``min_chars`` must be repeated; the other characters stay out of the
+    result.  Rows with a null id are left out.
     """
-    chunks = (chunk_texts(docs.where(F.col(id_col).isNotNull()), id_col, text_col, radius, min_chars)
-              .withColumnRenamed(id_col, "id"))
-    shared = (chunks.groupBy("digest").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
-              .where(F.col("first_id") != F.col("last_id")).select("digest", "first_id"))
-    is_chunk = F.col("last") < 0
-    covered = F.when(is_chunk, F.array("number")).otherwise(F.sequence("number", "last"))
-    found = (chunks.join(shared, "digest").repartition("id")
-             .select("id", F.explode(covered).alias("number"), "first_id", "start", "length", is_chunk.alias("is_chunk"))
-             .groupBy("id", "number")
-             .agg(*[F.min(F.when(F.col("is_chunk"), F.col(c))).alias(c) for c in ("first_id", "start", "length")],
-                  F.min(F.when(~F.col("is_chunk"), F.col("first_id"))).alias("phrase_id")))
-    alone = Window.partitionBy("id", "first_id").orderBy("number")
-    apart = F.col("number") - F.lag("number", 1, -bridge - 2).over(alone) > bridge + 1
-    together = F.sum("length").over(Window.partitionBy("id", "first_id", "passage"))
-    chosen = (found.withColumn("apart", apart.cast("int")).withColumn("passage", F.sum("apart").over(alone))
-              .withColumn("long", together >= min_chars).where(F.col("long") | F.col("phrase_id").isNotNull())
-              .withColumn("holder", F.coalesce("phrase_id", "first_id")))
-    order = Window.partitionBy("id", "holder").orderBy("number")
-    gap = F.col("number") - F.lag("number", 1, -2).over(order) > 1
-    runs = (chosen.withColumn("gap", gap.cast("int")).withColumn("run", F.sum("gap").over(order))
-            .groupBy("id", "holder", "run")
-            .agg(F.min("start").cast("long").alias("start"), F.sum("length").alias("n_chars"), F.max("long").alias("long"),
-                 F.min("number").alias("first"), F.max("number").alias("last")))
-    # two documents may agree by chance on a chunk at a passage's end that its first holder cuts otherwise
-    place = Window.partitionBy("id").orderBy("first")
-    inner = (F.lag("last").over(place) == F.col("first") - 1) & (F.lead("first").over(place) == F.col("last") + 1)
-    return (runs.withColumn("inner", F.coalesce(inner, F.lit(False)))
-            .where(F.col("long") | F.col("inner") | (F.col("n_chars") >= min_chars))
-            .select(F.col("id").alias(id_col), "start", "n_chars", F.col("holder").alias("first_id"),
-                    (F.col("id") == F.col("holder")).alias("kept")))
+    docs = docs.where(F.col(id_col).isNotNull())
+    found = text_phrases(docs, id_col, text_col, radius, phrase_chars)
+    shared = (found.groupBy("digest").agg(F.min(F.struct("id", "start")).alias("first"), F.max("id").alias("last_id"))
+              .where(F.col("first.id") != F.col("last_id"))
+              .select("digest", F.col("first.id").alias("first_id"), F.col("first.start").alias("first_start")))
+    line = Window.partitionBy("id", "first_id", "shift").orderBy("start")
+    runs = (found.join(shared, "digest").where(F.col("id") != F.col("first_id"))
+            .select("id", "first_id", (F.col("start") - F.col("first_start")).alias("shift"), "start",
+                    (F.col("start") + F.col("length")).alias("end")).repartition("id")
+            .withColumn("apart", F.coalesce(F.col("start") > F.lag("end").over(line), F.lit(True)).cast("int"))
+            .withColumn("run", F.sum("apart").over(line))
+            .groupBy("id", "first_id", "shift", "run").agg(F.min("start").alias("start"), F.max("end").alias("end")).drop("run"))
+    order = Window.partitionBy("id", "first_id").orderBy("start", F.desc("end"))
+    reached = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    whole = F.sum("fresh").over(Window.partitionBy("id", "first_id", "passage"))
+    spans = (_widened(runs, text_blocks(docs, id_col, text_col)).withColumn("reached", F.coalesce(reached, F.lit(-bridge - 1)))
+             .withColumn("fresh", F.greatest(F.col("end") - F.greatest("start", "reached"), F.lit(0)))
+             .withColumn("passage", F.sum((F.col("start") - F.col("reached") > bridge).cast("int")).over(order))
+             .withColumn("whole", whole).where(F.col("whole") >= min_chars))
+    first = F.struct(F.col("first_id").alias("id"), (F.col("start") - F.col("shift")).alias("start"),
+                     (F.col("end") - F.col("shift")).alias("end"))
+    return (spans.select("first_id", F.explode(F.array(F.struct("id", "start", "end"), first)).alias("s"))
+            .select("s.*", "first_id").distinct()
+            .withColumn("reached", F.coalesce(reached, F.lit(-1))).where(F.col("end") > F.col("reached"))
+            .select(F.col("id").alias(id_col), F.col("start").cast("long").alias("start"),
+                    (F.col("end") - F.col("start")).cast("long").alias("n_chars"), "first_id",
+                    (F.col("id") == F.col("first_id")).alias("kept")))
 
 
 def document_passages(spark: SparkSession, data_dir: str) -> DataFrame:
