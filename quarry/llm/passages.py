@@ -184,7 +184,11 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     Spans end where the two texts begin to differ.  Spans that both documents share
     with at most ``bridge`` other characters between them are one edited passage, of
     which ``min_chars`` must be repeated; the other characters stay out of the
-    result.  Rows with a null id are left out.
+    result.  Rows with a null id are left out; null and empty texts have no passages.
+
+    A text is compared with one other document for each run of chunks, the lowest
+    that holds it.  A short passage is missed if all its runs also stand in lower
+    documents that do not hold the rest of it.
     """
     docs = docs.where(F.col(id_col).isNotNull())
     found = text_phrases(docs, id_col, text_col, radius, phrase_chars)
