@@ -3,33 +3,28 @@
 For each labelled language a suffix automaton is built over a sample of its
 text.  A new text is parsed greedily into the longest phrases that occur in
 that sample; text of the same language needs few long phrases, text of another
-language many short ones.  Phrases end at word ends, so each distinct word of
-a batch is parsed once however often it occurs.
+language many short ones.  Phrases run on across word ends, so they also tell
+which words follow each other.  The texts of a batch are parsed side by side,
+one letter of each at a time.
 """
 
 from __future__ import annotations
 
-import math
-import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.llm.batches import slices, split_words
+from quarry.llm.batches import slices
 from quarry.sources.tables import read_table
 
 UNDETERMINED = "und"
-_CACHE_WORDS = 400_000
-_NO_LETTER = re.compile(r"[\W\d_]+")
-
-
-def letters(word: str) -> str:
-    """A word's letters in lower case; digits and marks say nothing about its language."""
-    form = _NO_LETTER.sub("", word.lower())
-    return form if form.isalpha() else "".join(filter(str.isalpha, form))    # fractions and the like count as digits
+STRETCH = 1024    # letters that are parsed in a row; a longer text is cut, which costs it a phrase at most for each cut
+_DROPPED, _SPACE, _UNKNOWN = range(3)
+_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
 def suffix_automaton(text: str) -> list[dict[str, int]]:
@@ -62,19 +57,95 @@ def suffix_automaton(text: str) -> list[dict[str, int]]:
     return moves
 
 
-def count_phrases(moves: list[dict[str, int]], text: str) -> int:
-    """Number of phrases in the greedy longest-match parse of ``text``.
+def running_letters(text: str) -> str:
+    """A text's words in lower case, letters only; digits and marks say nothing about its language."""
+    return " ".join("".join(c for c in text.lower() if c.isalpha() or c.isspace()).split())
+
 
-    A character that the sample lacks is a phrase of its own.
+class CrossParser:
+    """Greedy longest-match parses of many texts by the suffix automata of several samples.
+
+    The transitions of all automata lie in one open-addressing hash table, so that a
+    step of every parse is a few NumPy operations.  State 0 has no transitions.
+    Samples consist of letters and single spaces.
     """
-    phrases, state = 0, 0
-    for ch in text:
-        following = moves[state].get(ch) if state else None
-        if following is None:
-            phrases += 1
-            following = moves[0].get(ch, 0)
-        state = following
-    return phrases
+
+    def __init__(self, samples: list[str]):
+        signs = np.arange(0x110000, dtype=np.uint32).view("U1")
+        self.codes = np.where(np.strings.isalpha(signs), _UNKNOWN, np.where(np.strings.isspace(signs), _SPACE, _DROPPED))
+        known = sorted({ord(c) for sample in samples for c in sample if c.isalpha()})
+        self.codes[known] = np.arange(len(known)) + _UNKNOWN + 1
+        self.alphabet = len(known) + _UNKNOWN + 1
+        self.first = np.zeros((len(samples), self.alphabet), dtype=np.int64)
+        keys, targets, offset = [np.empty(0, np.int64)], [np.empty(0, np.int64)], 1
+        for first, sample in zip(self.first, samples):
+            moves = suffix_automaton(sample)
+            state = np.repeat(np.arange(len(moves)), [len(m) for m in moves])
+            letter = self.codes[np.fromiter(map(ord, chain.from_iterable(moves)), np.int64, len(state))]
+            target = np.fromiter(chain.from_iterable(m.values() for m in moves), np.int64, len(state)) + offset
+            first[letter[state == 0]] = target[state == 0]
+            keys.append((state + offset) * self.alphabet + letter)
+            targets.append(target)
+            offset += len(moves)
+        self._store(np.concatenate(keys), np.concatenate(targets))
+
+    def _place(self, keys: np.ndarray) -> np.ndarray:
+        return ((keys.view(np.uint64) * _FACTOR) >> self.shift).view(np.int64)
+
+    def _store(self, keys: np.ndarray, targets: np.ndarray) -> None:
+        bits = (4 * len(keys) + 1).bit_length()
+        self.shift, self.last = np.uint64(64 - bits), (1 << bits) - 1
+        self.keys, self.targets = np.full(1 << bits, -1), np.zeros(1 << bits, dtype=np.int32)
+        place = self._place(keys)
+        while len(keys):
+            free = self.keys[place] < 0
+            self.keys[place[free]] = keys[free]
+            done = self.keys[place] == keys
+            self.targets[place[done]] = targets[done]
+            keys, targets, place = keys[~done], targets[~done], (place[~done] + 1) & self.last
+
+    def _follow(self, keys: np.ndarray) -> np.ndarray:
+        """The state that each (state, letter) key leads to, 0 where there is none."""
+        place = self._place(keys)
+        held = self.keys[place]
+        other = np.flatnonzero((held != keys) & (held >= 0))
+        while len(other):
+            place[other] = (place[other] + 1) & self.last
+            held[other] = self.keys[place[other]]
+            other = other[(held[other] != keys[other]) & (held[other] >= 0)]
+        return np.where(held == keys, self.targets[place], 0)
+
+    def parse(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """(whether each text has a letter, its number of phrases by each sample).
+
+        A letter that a sample lacks is a phrase of its own.
+        """
+        padded = [f" {(text or '').lower()} " for text in texts]
+        points = np.frombuffer("".join(padded).encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
+        letters = self.codes[points]
+        owner = np.repeat(np.arange(len(texts)), [len(text) for text in padded])
+        owner, letters = owner[letters != _DROPPED], letters[letters != _DROPPED]
+        single = np.ones(len(letters), dtype=bool)    # of several spaces in a row the first one stays
+        single[1:] = (letters[1:] != _SPACE) | (letters[:-1] != _SPACE) | (owner[1:] != owner[:-1])
+        owner, letters = owner[single], letters[single]
+        has_letter = np.bincount(owner[letters != _SPACE], minlength=len(texts)) > 0
+
+        lengths = np.bincount(owner, minlength=len(texts))
+        cuts = -(-lengths // STRETCH)
+        text = np.repeat(np.arange(len(texts)), cuts)
+        begin = (np.arange(len(text)) - np.repeat(np.cumsum(cuts) - cuts, cuts)) * STRETCH
+        size = np.minimum(lengths[text] - begin, STRETCH)
+        order = np.argsort(-size, kind="stable")
+        text, size, begin = text[order], size[order], (begin + (np.cumsum(lengths) - lengths)[text])[order]
+        state = np.zeros((len(self.first), len(text)), dtype=np.int64)
+        phrases = np.zeros(state.shape, dtype=np.int64)
+        for step, active in enumerate(np.searchsorted(-size, -np.arange(size.max(initial=0)), side="left")):
+            letter = letters[begin[:active] + step]
+            following = self._follow((state[:, :active] * self.alphabet + letter).reshape(-1)).reshape(-1, active)
+            ended = following == 0
+            phrases[:, :active] += ended
+            state[:, :active] = np.where(ended, self.first[:, letter], following)
+        return has_letter, np.stack([np.bincount(text, row, len(texts)) for row in phrases], axis=1)
 
 
 def language_samples(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
@@ -94,8 +165,8 @@ def language_samples(labelled: DataFrame, id_col: str = "doc_id", text_col: str
                     F.substring(text_col, 1, chars_per_language).alias("text")).collect()) if ids else []
     samples: dict[str, list[str]] = {}
     for row in sorted(rows, key=lambda r: (r.lang, str(r.id), r.text or "")):
-        samples.setdefault(row.lang, []).extend(filter(None, map(letters, (row.text or "").split())))
-    joined = {lang: f" {' '.join(words)} "[:chars_per_language] for lang, words in samples.items()}
+        samples.setdefault(row.lang, []).append(running_letters(row.text or ""))
+    joined = {lang: f" {' '.join(filter(None, texts))} "[:chars_per_language] for lang, texts in samples.items()}
     return {lang: text for lang, text in joined.items() if text.strip()}
 
 
@@ -116,29 +187,17 @@ def identify_language(docs: DataFrame, samples: dict[str, str], id_col: str = "d
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         built = shared.value    # lives as long as the worker process, so later tasks find the automata in it
-        if "automata" not in built:
-            built["automata"] = [suffix_automaton(text) for text in built["texts"]]
-        automata = built["automata"]
-        bits = np.array([math.log2(len(text) + 1) for text in built["texts"]])
-        known: dict[str, tuple[int, ...]] = {}
+        if "parser" not in built:
+            built["parser"] = CrossParser(built["texts"])
+        bits = np.log2([len(text) + 1 for text in built["texts"]])
         for whole in batches:
-            for batch in slices(whole):
-                doc, codes, words = split_words(batch.column(1))
-                if len(known) > _CACHE_WORDS:
-                    known.clear()
-                for word in words:
-                    if word not in known:
-                        form = letters(word)
-                        known[word] = (bool(form), *(count_phrases(a, f" {form} ") if form else 0 for a in automata))
-                table = np.array([known[w] for w in words], dtype=float).reshape(len(words), len(automata) + 1)
-                sums = np.stack([np.bincount(doc, table[codes, i], batch.num_rows)
-                                 for i in range(table.shape[1])], axis=1)
+            for batch in slices(whole, 1024):
                 names, scores = [UNDETERMINED] * batch.num_rows, np.zeros(batch.num_rows)
-                if automata:
-                    cost = sums[:, 1:] * bits
+                if languages:
+                    has_letter, phrases = built["parser"].parse(batch.column(1).to_pylist())
+                    cost = phrases * bits
                     best = cost.argmin(axis=1)
                     share = 1 / np.exp2(np.maximum(cost.min(axis=1, keepdims=True) - cost, -60)).sum(axis=1)
-                    has_letter = sums[:, 0] > 0
                     names = [languages[b] if ok else UNDETERMINED for b, ok in zip(best, has_letter)]
                     scores = np.where(has_letter, share, 0.0)
                 yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(names, pa.string()), pa.array(scores)],
