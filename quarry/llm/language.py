@@ -152,17 +152,21 @@ def language_samples(labelled: DataFrame, id_col: str = "doc_id", text_col: str
                      texts_per_language: int = 150, chars_per_language: int = 100_000) -> dict[str, str]:
     """A bounded sample of lower-cased text per language, chosen by a hash of the id.
 
-    Rows without a language or text are left out.  At most ``texts_per_language``
-    texts and ``chars_per_language`` characters of each language are kept.
+    Rows without a language or text are left out.  Of each language at most
+    ``texts_per_language`` texts are fetched, and no more once they have
+    ``chars_per_language`` characters; of rows that repeat an id the lowest text counts.
     """
     order = Window.partitionBy("lang").orderBy("h", "id")
     ids = (labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
-           .select(F.col(lang_col).alias("lang"), F.col(id_col).alias("id"), F.xxhash64(F.col(id_col)).alias("h"))
+           .select(F.col(lang_col).alias("lang"), F.col(id_col).alias("id"), F.xxhash64(F.col(id_col)).alias("h"),
+                   F.char_length(text_col).alias("size"))
            .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= texts_per_language)
-           .select("id").collect())
+           .withColumn("before", F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, -1)))
+           .where(F.coalesce("before", F.lit(0)) < chars_per_language).select("id").collect())
     rows = (labelled.where(F.col(id_col).isin([r.id for r in ids]) & F.col(lang_col).isNotNull())
             .select(F.col(lang_col).alias("lang"), F.col(id_col).alias("id"),
-                    F.substring(text_col, 1, chars_per_language).alias("text")).collect()) if ids else []
+                    F.substring(text_col, 1, chars_per_language).alias("text"))
+            .groupBy("lang", "id").agg(F.min("text").alias("text")).collect()) if ids else []
     samples: dict[str, list[str]] = {}
     for row in sorted(rows, key=lambda r: (r.lang, str(r.id), r.text or "")):
         samples.setdefault(row.lang, []).append(running_letters(row.text or ""))
