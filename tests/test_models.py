@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import stats
 from quarry.operators.features import keyed_split, keyed_split_flag
+from quarry.operators.similarity import nearest_candidates
 from quarry.plans import bank, flowers, mpg, ratings, staff
 from tests.conftest import assert_frames_match, assert_matches_sql, assert_same_bag, duck
 
@@ -144,6 +145,13 @@ def test_similar_items_equal_sql_whatever_the_chunks(spark, sf_dir, odd_dir, chu
             assert_same_bag(got, ratings.RATING_SIMILAR_ITEMS_SQL, data, round_cols=("similarity",), digits=8)
 
 
+def test_pairs_of_items_that_one_user_connects_are_not_stored(spark):
+    rows = [(i, 0, 1.0 + i % 9) for i in range(600)] + [(i, 1 + i % 50, 2.0) for i in range(600)]
+    entries = spark.createDataFrame(rows, "id bigint, column bigint, value double")
+    candidates = nearest_candidates(entries, 10, 100).groupBy("id").count().collect()
+    assert len(candidates) == 600 and {r["count"] for r in candidates} == {10}
+
+
 def test_penalties_are_compared_on_the_same_held_out_ratings(spark, sf_dir):
     got = ratings.rating_model_tuning(spark, sf_dir).orderBy("penalty").toPandas()
     pred = ratings.rating_recommendations(spark, sf_dir).toPandas()
