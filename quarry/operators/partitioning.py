@@ -84,8 +84,8 @@ def write_in_order(df: DataFrame, key: str, n_files: int, path: str) -> DataFram
     A search for one key then opens only the files whose range holds it.  A key's
     place in the order follows from the counts of lower keys; the rows of a key that
     fills more than a file are dealt out over the files it spans by a hash of their
-    position.  So rows are shuffled once, and no task holds more than a file and its
-    chance deviation, however frequent a key is.  ``df`` must be a stored table,
+    position.  So rows are shuffled once, and each file has a task of its own, which
+    holds no more than its chance deviation beyond that, however frequent a key is.  ``df`` must be a stored table,
     because it is read twice, and is stored partitioned by ``file_no``.
 
     Returns (file_no, n_rows, first_key, last_key) for the files with rows.
@@ -97,7 +97,7 @@ def write_in_order(df: DataFrame, key: str, n_files: int, path: str) -> DataFram
     placed = (df.withColumn("_draw", F.xxhash64(F.monotonically_increasing_id()))
               .join(starts, F.col(key).eqNullSafe(F.col("_key")))
               .select(*df.columns, (F.floor(place / length) + 1).cast("int").alias("file_no")))
-    stored = placed.repartition(n_files, "file_no").sortWithinPartitions("file_no", key)
+    stored = placed.repartitionById(n_files, F.col("file_no") - 1).sortWithinPartitions("file_no", key)
     stored.write.mode("errorifexists").partitionBy("file_no").parquet(path)
     return df.sparkSession.read.schema(placed.schema).parquet(path).groupBy("file_no").agg(
         F.count("*").alias("n_rows"), F.min(key).alias("first_key"), F.max(key).alias("last_key"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import glob
+import os
 from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
@@ -85,6 +86,13 @@ def test_author_files_are_sorted_even_and_complete(spark, sf_dir, odd_dir, which
     assert sum(opened.values()) / len(opened) < 1.5
 
 
+def test_every_file_is_written_by_a_task_of_its_own(spark, tmp_path):
+    spark.range(4000).write.parquet(str(tmp_path / "rows"))
+    write_in_order(spark.read.parquet(str(tmp_path / "rows")), "id", 20, str(tmp_path / "files"))
+    tasks = [os.path.basename(f).split("-")[1] for f in glob.glob(f"{tmp_path}/files/file_no=*/*.parquet")]
+    assert len(tasks) == len(set(tasks)) == 20
+
+
 def test_few_rows_and_null_keys_are_stored(spark, tmp_path):
     for n in (0, 3):
         frame = spark.createDataFrame([(None, 1), ("b", 2), ("b", 3)][:n], "k string, v int").coalesce(1)
