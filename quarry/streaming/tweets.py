@@ -33,8 +33,10 @@ from quarry.streaming.source import stream_table
 TABLE = "tweet_stream"
 STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
 CHANGELOG_KEY = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
+ROW_TOTALS_KEY = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
 # Keeps streaming state in RocksDB on local disk rather than in the JVM heap;
 # each batch then checkpoints only its changes instead of a full snapshot.
+# State rows are not counted, because that costs a lookup for every row written.
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -77,10 +79,11 @@ class StreamRun:
         restarted query keeps the ones recorded in its checkpoint), so the
         session's own settings are put back right after the start.
         """
-        previous = {key: self.spark.conf.get(key, None) for key in (STATE_PROVIDER_KEY, CHANGELOG_KEY)}
+        previous = {key: self.spark.conf.get(key, None) for key in (STATE_PROVIDER_KEY, CHANGELOG_KEY, ROW_TOTALS_KEY)}
         if self.state_provider:
             self.spark.conf.set(STATE_PROVIDER_KEY, self.state_provider)
             self.spark.conf.set(CHANGELOG_KEY, "true")
+            self.spark.conf.set(ROW_TOTALS_KEY, "false")
         try:
             return sink(stream, self.target, self.checkpoint)
         finally:

@@ -154,3 +154,10 @@ def test_posts_are_flagged_by_a_stored_filter(spark, odd_dir, tmp_path):
     assert flagged.columns == ["tweet_id", "spam_probability", "prediction"]
     assert flagged.count() == spark.read.parquet(f"{odd_dir}/tweet_stream.parquet").where("value is not null").count()
     assert flagged.where("spam_probability is null or (spam_probability > 0.5) != (prediction = 1)").count() == 0
+
+
+def test_state_rows_are_not_counted_while_a_job_runs(spark, tmp_path):
+    before = spark.conf.get(tweets.ROW_TOTALS_KEY, None)
+    run = tweets.StreamRun(spark, None, "counts", source="unused", target=str(tmp_path), checkpoint=str(tmp_path))
+    assert run._start(lambda *_: spark.conf.get(tweets.ROW_TOTALS_KEY, None), None) == "false"
+    assert spark.conf.get(tweets.ROW_TOTALS_KEY, None) == before
