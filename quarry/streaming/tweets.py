@@ -146,10 +146,11 @@ def sliding_from_panes(panes: DataFrame, pane_seconds: int, panes_per_window: in
     pane count is added to the windows that start at it and at the panes
     before it.  The stream then keeps one count per pane instead of one per
     window, and each word occurrence is counted once rather than once per
-    overlapping window.
+    overlapping window.  Panes are shuffled by key before they are repeated for
+    their windows, so the repeated rows stay where they are.
     """
     step = F.explode(F.sequence(F.lit(0), F.lit(panes_per_window - 1))).alias("_k")
-    shifted = panes.select(*by, "n", "window_start", step).select(
+    shifted = panes.repartition(*by).select(*by, "n", "window_start", step).select(
         *by, "n", F.timestamp_micros(F.unix_micros("window_start")
                                      - F.col("_k") * F.lit(pane_seconds * 1_000_000)).alias("window_start"))
     length = pane_seconds * panes_per_window * 1_000_000

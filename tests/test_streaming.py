@@ -161,3 +161,9 @@ def test_state_rows_are_not_counted_while_a_job_runs(spark, tmp_path):
     run = tweets.StreamRun(spark, None, "counts", source="unused", target=str(tmp_path), checkpoint=str(tmp_path))
     assert run._start(lambda *_: spark.conf.get(tweets.ROW_TOTALS_KEY, None), None) == "false"
     assert spark.conf.get(tweets.ROW_TOTALS_KEY, None) == before
+
+
+def test_panes_are_shuffled_before_they_are_repeated(spark):
+    panes = spark.range(100).selectExpr("timestamp_seconds(id * 3) AS window_start", "string(id % 7) AS word", "1L AS n")
+    plan = tweets.sliding_from_panes(panes, 3, 5)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and plan.index("Generate") < plan.index("Exchange")
